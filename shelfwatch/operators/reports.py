@@ -187,3 +187,26 @@ def daily_inventory_value(history: DataFrame) -> DataFrame:
         .cast("decimal(38,4)")
         .alias("liability"),
     )
+
+
+def days_of_cover(history: DataFrame, window_days: int = 28) -> DataFrame:
+    """Days the latest stock lasts at the average daily sales of the last ``window_days`` dates.
+
+    The window ends at the latest date of the whole history, found with a
+    scalar subquery.
+    """
+    collapsed = series.by_variant(series.collapse_snapshot(history))
+    sales = series.daily_sales(series.daily_close(collapsed))
+    last_date = history.agg(F.max(F.to_date(STAMP))).scalar()
+    recent = sales.where(F.col("close_date") >= F.date_sub(last_date, window_days - 1))
+    rate = recent.groupBy(*KEY).agg(
+        (F.sum("qty_sold") / F.lit(float(window_days))).cast("double").alias("avg_daily_sold")
+    )
+    latest = series.latest_quantity(collapsed)
+    q, r = F.col("Variant_Qty"), F.col("avg_daily_sold")
+    return rate.join(latest, list(KEY), "inner").select(
+        *KEY,
+        "Variant_Qty",
+        "avg_daily_sold",
+        F.when((q > 0) & (r > 0), q / r).cast("double").alias("days_of_cover"),
+    )

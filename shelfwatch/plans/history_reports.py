@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import reports, series
+from shelfwatch.operators import approx, intervals, quality, reports, series
 from shelfwatch.schemas import KEY, STAMP
 from shelfwatch.sources.tables import read_history
 
@@ -133,3 +133,89 @@ def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     latest = history.agg(F.max(STAMP).alias("latest_stamp"))
     return history.join(latest, history[STAMP] == latest["latest_stamp"], "left_semi")
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants that appear or vanish between consecutive runs."""
+    return intervals.catalog_changes(read_history(spark, data_dir))
+
+
+def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change of a variant with old and new price."""
+    return intervals.price_change_log(read_history(spark, data_dir))
+
+
+def restock_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rise in a variant's stock between consecutive snapshots."""
+    collapsed = series.by_variant(series.collapse_snapshot(read_history(spark, data_dir)))
+    return intervals.restock_events(series.stock_movements(collapsed))
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a variant was out of stock."""
+    return intervals.stockout_periods(read_history(spark, data_dir))
+
+
+def variant_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals during which a variant's price, titles and flags stayed the same."""
+    return intervals.variant_attribute_history(read_history(spark, data_dir))
+
+
+def variant_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sighting of each variant and whether it is still listed."""
+    return intervals.variant_lifecycle(read_history(spark, data_dir))
+
+
+def stock_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants whose latest state shows negative stock or availability without stock."""
+    return intervals.stock_exceptions(read_history(spark, data_dir))
+
+
+def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than a day between consecutive runs."""
+    return intervals.missed_runs(read_history(spark, data_dir))
+
+
+def variant_rename_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant title linked to the first title of its rename chain."""
+    return intervals.variant_rename_links(read_history(spark, data_dir))
+
+
+def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: row counts, null keys, unreadable quantities, repeats and copies."""
+    return quality.snapshot_quality_report(read_history(spark, data_dir))
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products listed more than once in the same run."""
+    return quality.duplicate_listings(read_history(spark, data_dir))
+
+
+def id_handle_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids with several handles and handles with several ids."""
+    return quality.id_handle_conflicts(read_history(spark, data_dir))
+
+
+def price_range_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows priced outside their product's stated price range."""
+    return quality.price_range_mismatch(read_history(spark, data_dir))
+
+
+def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each variant's latest stock lasts at its recent sales rate."""
+    return reports.days_of_cover(read_history(spark, data_dir))
+
+
+def approx_distinct_variants_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct variants and products per day."""
+    return approx.approx_distinct_variants_daily(read_history(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile price per run."""
+    return approx.approx_price_quantiles(read_history(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with at least one percent of all units sold."""
+    return approx.top_products(read_history(spark, data_dir))

@@ -1,7 +1,7 @@
 -- Shared prefix: key-complete rows collapsed to one row per variant and stamp.
 -- Quantities are summed (all-null gives 0); other columns keep their last
 -- non-null value by row_seq.
-WITH keyed AS (
+WITH RECURSIVE keyed AS (
     SELECT * FROM stock_history
     WHERE Product_ID IS NOT NULL AND Variant_Title IS NOT NULL
       AND Variant_Title <> '' AND Snapshot_Timestamp IS NOT NULL
