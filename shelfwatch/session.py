@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,19 +10,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and state below it so
-    that they survive the loss of an executor.  The setting must come from the
-    session; a job never invents a machine-local folder on its own.
+    that they survive the loss of an executor, and ``DataFrame.checkpoint``
+    cuts lineage into it.  On a cluster the setting must be given; only a
+    local session without one gets a fresh folder of its own.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at storage shared by the cluster"
-        )
-    return root.rstrip("/")
+        if not _is_local(spark):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at storage shared by the cluster")
+        root = tempfile.mkdtemp(prefix="shelfwatch-")
+        spark.conf.set(CHECKPOINT_CONF, root)
+    root = root.rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{root}/lineage")
+    return root
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -30,20 +40,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` where none is set.
-
-    Only local tools and tests call this; on a cluster the setting is given.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def local_session(app: str = "shelfwatch", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
@@ -54,6 +50,7 @@ def local_session(app: str = "shelfwatch", cores: str = "*", partitions: int = 8
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
