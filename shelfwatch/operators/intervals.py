@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import series
+from shelfwatch.operators.graph import follow_links
 from shelfwatch.schemas import KEY, STAMP
 
 
@@ -205,10 +206,9 @@ def variant_rename_links(history: DataFrame) -> DataFrame:
     Within a product, title A is renamed to B when A's last run is directly
     followed (next run in which the product has rows) by B's first run, and
     no other title of the product ends at A's last run or starts at B's
-    first run.  Chains are followed with a recursive query; each step joins
-    the frontier with the (small, per-product) link table.
+    first run.  Chains are followed step by step; each step joins the
+    frontier with the link table.
     """
-    spark = history.sparkSession
     collapsed = series.collapse_snapshot(history, attributes=())
     spans = collapsed.groupBy(*KEY).agg(F.min(STAMP).alias("first_seen"), F.max(STAMP).alias("last_seen"))
     product_runs = collapsed.select("Product_ID", STAMP).distinct()
@@ -233,18 +233,14 @@ def variant_rename_links(history: DataFrame) -> DataFrame:
         links.select("Product_ID", F.col("to_title").alias("Variant_Title")),
         list(KEY),
         "left_anti",
-    ).select(*KEY)
-    return spark.sql(
-        """
-        WITH RECURSIVE chain(Product_ID, Variant_Title, root_title, chain_pos) AS (
-            SELECT Product_ID, Variant_Title, Variant_Title, 1 FROM {roots}
-            UNION ALL
-            SELECT c.Product_ID, l.to_title, c.root_title, c.chain_pos + 1
-            FROM chain c JOIN {links} l
-              ON c.Product_ID = l.Product_ID AND c.Variant_Title = l.from_title
-        )
-        SELECT Product_ID, Variant_Title, root_title, CAST(chain_pos AS INT) AS chain_pos FROM chain
-        """,
-        roots=roots,
-        links=links,
-    )
+    ).select(*KEY, F.col("Variant_Title").alias("root_title"))
+    walked = follow_links(
+        roots,
+        links.withColumnRenamed("from_title", "Variant_Title"),
+        keys=["Product_ID"],
+        node="Variant_Title",
+        next_node="to_title",
+        seq="chain_pos",
+        stop_on_revisit=False,
+    )
+    return walked.select(*KEY, "root_title", F.col("chain_pos").cast("int").alias("chain_pos"))
