@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import approx, intervals, quality, reports, series
+from shelfwatch.operators import approx, intervals, learning, quality, reports, series
 from shelfwatch.schemas import KEY, STAMP
 from shelfwatch.sources.tables import read_history
 
@@ -219,3 +219,19 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with at least one percent of all units sold."""
     return approx.top_products(read_history(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per day for the fourteen days after the history ends, per active variant."""
+    return learning.demand_forecast(read_history(spark, data_dir))
+
+
+def restock_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a restock within seven days after the history ends, per active variant."""
+    predictions, _ = learning.restock_prediction(read_history(spark, data_dir))
+    return predictions
+
+
+def stock_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock changes that look like feed errors: large jumps undone at the next snapshot."""
+    return learning.stock_anomalies(read_history(spark, data_dir)).where("is_anomaly")
