@@ -21,11 +21,12 @@ from shelfwatch.schemas import (
 )
 
 
-def variant_totals(movements: DataFrame) -> DataFrame:
+def variant_totals(movements: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """All-time sales and restocks per variant, with its latest state.
 
     The latest quantity is taken with ``max_by`` inside the same aggregation,
-    so no separate "latest row" join is needed.
+    so no separate "latest row" join is needed.  ``extra`` columns are carried
+    as their last non-null value.
     """
     return movements.groupBy(*KEY).agg(
         F.sum("units_sold").cast("long").alias("Total_Sales"),
@@ -34,10 +35,11 @@ def variant_totals(movements: DataFrame) -> DataFrame:
         last_non_null("Product_Handle", STAMP).alias("Product_Handle"),
         last_non_null("Product_Title_HE", STAMP).alias("Product_Title_HE"),
         F.max_by("Variant_Qty", STAMP).alias("Variant_Qty"),
+        *[last_non_null(c, STAMP).alias(c) for c in extra],
     )
 
 
-def valuation(totals: DataFrame) -> DataFrame:
+def valuation(totals: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Revenue at the latest price, stock value and refund liability.
 
     The price is rounded half-even to cents first; a null price leaves the
@@ -56,7 +58,7 @@ def valuation(totals: DataFrame) -> DataFrame:
             "Refund_Liability",
             refund_liability("Variant_Qty", "Variant_Price").cast(REPORT_MONEY),
         )
-        .select(*INVENTORY_REPORT_COLUMNS)
+        .select(*INVENTORY_REPORT_COLUMNS, *extra)
     )
 
 
@@ -66,14 +68,37 @@ def inventory_changes(history: DataFrame) -> DataFrame:
     return valuation(variant_totals(series.stock_movements(collapsed)))
 
 
+PERIOD_ATTRIBUTES = ("Product_Handle", "Product_Title_HE", "Product_Available", "Variant_Available")
+
+
 def sales_by_period(history: DataFrame) -> DataFrame:
-    """Units sold per variant on each observed weekday and in each observed month."""
+    """Units sold per variant on each observed weekday and in each observed month.
+
+    One pass after the variant exchange: the latest attributes are a window
+    over the variant's daily closes, and both period types come from one
+    aggregation, so the history is scanned once and shuffled twice.
+    """
     collapsed = series.collapse_snapshot(history)
     daily = series.daily_close(series.by_variant(collapsed))
     sales = series.daily_sales(daily)
-    attrs = series.latest_attributes(daily)
-    periods = series.period_sales(sales)
-    return attrs.join(periods, list(KEY), "inner").select(
+    whole = Window.partitionBy(*KEY)
+    for c in PERIOD_ATTRIBUTES:
+        sales = sales.withColumn(c, last_non_null(c, "close_date").over(whole))
+    periods = F.explode(
+        F.array(
+            F.struct(F.lit("Weekday").alias("Type"), F.col("Weekday").alias("Time_Dimension")),
+            F.struct(F.lit("Month").alias("Type"), F.col("Month").alias("Time_Dimension")),
+        )
+    )
+    totals = (
+        sales.select(*KEY, *PERIOD_ATTRIBUTES, "qty_sold", periods.alias("p"))
+        .groupBy(*KEY, "p.Type", "p.Time_Dimension")
+        .agg(
+            F.sum("qty_sold").cast("long").alias("qty_sold_total"),
+            *[F.any_value(c).alias(c) for c in PERIOD_ATTRIBUTES],
+        )
+    )
+    return totals.select(
         variant_key("Product_ID", "Variant_Title").alias("Product_Variant_ID"),
         "Product_ID",
         "Variant_Title",
@@ -107,24 +132,20 @@ def product_sales_rollup(report: DataFrame) -> DataFrame:
     )
 
 
-def variant_tags(history: DataFrame) -> DataFrame:
-    """Each variant's distinct tags from its latest stamp that has a tag list."""
-    collapsed = series.collapse_snapshot(history, attributes=(), extra=("Tags_List",))
-    return (
-        collapsed.groupBy(*KEY)
-        .agg(last_non_null("Tags_List", STAMP).alias("Tags_List"))
-        .where(F.col("Tags_List").isNotNull())
-        .select(*KEY, F.array_distinct("Tags_List").alias("tags"))
-    )
-
-
 def tag_sales(history: DataFrame) -> DataFrame:
-    """Units sold and revenue per tag; each variant counts once in each of its tags."""
-    report = inventory_changes(history)
-    tags = variant_tags(history)
+    """Units sold and revenue per tag; each variant counts once in each of its tags.
+
+    The latest tag list travels with the inventory totals (last non-null per
+    stamp, then per variant), so tags and totals come from one pass; the
+    per-tag aggregation combines partially before its shuffle, so a tag that
+    nearly every variant carries costs no more than a rare one.
+    """
+    collapsed = series.by_variant(series.collapse_snapshot(history, extra=("Tags_List",)))
+    moves = series.stock_movements(collapsed)
+    report = valuation(variant_totals(moves, extra=("Tags_List",)), extra=("Tags_List",))
     return (
-        tags.join(report.select(*KEY, "Total_Sales", "Revenue"), list(KEY), "inner")
-        .select(F.explode("tags").alias("tag"), "Total_Sales", "Revenue")
+        report.where(F.col("Tags_List").isNotNull())
+        .select(F.explode(F.array_distinct("Tags_List")).alias("tag"), "Total_Sales", "Revenue")
         .groupBy("tag")
         .agg(
             F.count(F.lit(1)).alias("n_variants"),
@@ -195,16 +216,20 @@ def days_of_cover(history: DataFrame, window_days: int = 28) -> DataFrame:
     The window ends at the latest date of the whole history, found with a
     scalar subquery.
     """
-    collapsed = series.by_variant(series.collapse_snapshot(history))
-    sales = series.daily_sales(series.daily_close(collapsed))
+    collapsed = series.by_variant(series.collapse_snapshot(history, attributes=()))
+    sales = series.daily_sales(series.daily_close(collapsed, attributes=()))
     last_date = history.agg(F.max(F.to_date(STAMP))).scalar()
-    recent = sales.where(F.col("close_date") >= F.date_sub(last_date, window_days - 1))
-    rate = recent.groupBy(*KEY).agg(
-        (F.sum("qty_sold") / F.lit(float(window_days))).cast("double").alias("avg_daily_sold")
+    start = F.date_sub(last_date, window_days - 1)
+    in_window = F.col("close_date") >= start
+    per_variant = sales.groupBy(*KEY).agg(
+        F.max_by("Variant_Qty", "close_date").alias("Variant_Qty"),
+        (F.sum(F.when(in_window, F.col("qty_sold")).otherwise(0)) / F.lit(float(window_days)))
+        .cast("double")
+        .alias("avg_daily_sold"),
+        F.max(in_window).alias("_recent"),
     )
-    latest = series.latest_quantity(collapsed)
     q, r = F.col("Variant_Qty"), F.col("avg_daily_sold")
-    return rate.join(latest, list(KEY), "inner").select(
+    return per_variant.where("_recent").select(
         *KEY,
         "Variant_Qty",
         "avg_daily_sold",
