@@ -41,11 +41,10 @@ RUN = "run_at"
 def _attr(tag: Column, name: str) -> Column:
     """Value of attribute ``name`` in an HTML start tag (any quoting, any case); null if absent."""
     pattern = rf"""(?is)[\s/]{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    present = tag.rlike(pattern)
-    value = F.concat(
-        F.regexp_extract(tag, pattern, 1), F.regexp_extract(tag, pattern, 2), F.regexp_extract(tag, pattern, 3)
+    match = F.regexp_substr(tag, F.lit(pattern))
+    return F.concat(
+        F.regexp_extract(match, pattern, 1), F.regexp_extract(match, pattern, 2), F.regexp_extract(match, pattern, 3)
     )
-    return F.when(present, value)
 
 
 def without_comments(html: Column) -> Column:
@@ -151,18 +150,27 @@ def has_product_block(html: Column) -> Column:
 
 
 def product_blocks(pages: DataFrame) -> DataFrame:
-    """Embedded product objects of every fetched page, in page order."""
-    handles = F.regexp_extract_all(F.col("html"), F.lit(_BLOCK), 1)
-    blocks = F.regexp_extract_all(F.col("html"), F.lit(_BLOCK), 2)
+    """Embedded product objects of every fetched page, in page order.
+
+    The page is scanned once; handle and object are then cut from each match.
+    """
+    matches = F.regexp_extract_all(F.col("html"), F.lit(_BLOCK), 0)
     return (
         pages.where(F.col("html").isNotNull())
-        .select(RUN, "url", F.posexplode(F.arrays_zip(handles.alias("handle"), blocks.alias("block"))).alias("pos", "b"))
-        .select(RUN, "url", (F.col("pos") + 1).cast("int").alias("block_seq"), "b.handle", "b.block")
+        .select(RUN, "url", F.posexplode(matches).alias("pos", "m"))
+        .select(
+            RUN,
+            "url",
+            (F.col("pos") + 1).cast("int").alias("block_seq"),
+            F.regexp_extract("m", _BLOCK, 1).alias("handle"),
+            F.regexp_extract("m", _BLOCK, 2).alias("block"),
+        )
     )
 
 
 def _first(block: Column, pattern: str, group: int = 1) -> Column:
-    return F.when(block.rlike(pattern), F.regexp_extract(block, pattern, group))
+    """Group ``group`` of the first match of ``pattern``; null when there is none."""
+    return F.regexp_extract(F.regexp_substr(block, F.lit(pattern)), pattern, group)
 
 
 _AVAILABLE = r"(?U)availableForSale\s*:\s*(true|false)"
@@ -215,23 +223,26 @@ def variant_rows(blocks: DataFrame, after_variants_only: bool = False) -> DataFr
     text = F.col("block")
     if after_variants_only:
         text = F.regexp_extract(text, r"(?s)variants\s*:(.*)$", 1)
-    groups = [F.regexp_extract_all(text, F.lit(_VARIANT), i) for i in range(1, 6)]
-    names = ["flag", "qty", "price", "currency", "title"]
-    zipped = F.arrays_zip(*[g.alias(n) for n, g in zip(names, groups)])
-    return blocks.select(
+    matches = F.regexp_extract_all(text, F.lit(_VARIANT), 0)
+    exploded = blocks.select(
         RUN, "url", "block_seq", F.col("handle").alias("Product_Handle"),
-        F.posexplode(zipped).alias("pos", "v"),
-    ).select(
+        F.posexplode(matches).alias("pos", "m"),
+    )
+
+    def group(i: int) -> Column:
+        return F.regexp_extract(F.col("m"), _VARIANT, i)
+
+    return exploded.select(
         RUN,
         "url",
         "block_seq",
         (F.col("pos") + 1).cast("int").alias("variant_seq"),
         "Product_Handle",
-        F.col("v.title").alias("Variant_Title"),
-        parse_flag(F.col("v.flag")).alias("Variant_Available"),
-        parse_quantity(F.col("v.qty")).alias("Variant_Qty"),
-        clean_price(F.col("v.price")).alias("Variant_Price"),
-        F.col("v.currency").alias("Variant_Currency"),
+        group(5).alias("Variant_Title"),
+        parse_flag(group(1)).alias("Variant_Available"),
+        parse_quantity(group(2)).alias("Variant_Qty"),
+        clean_price(group(3)).alias("Variant_Price"),
+        group(4).alias("Variant_Currency"),
     )
 
 

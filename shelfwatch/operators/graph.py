@@ -41,21 +41,22 @@ def follow_links(
     frontier = starts.withColumn(seq, F.lit(1)).withColumn("_visited", F.array(F.col(node)))
     frontier = frontier.checkpoint(eager=True)
     steps = [frontier]
-    edge = links.select(*keys, F.col(node).alias("_from"), F.col(next_node).alias("_to"))
+    # The link table is derived once (for page chains that means one regex
+    # pass over the HTML) and stored, so the steps only read it.
+    edge = links.select(*keys, F.col(node).alias("_from"), F.col(next_node).alias("_to")).checkpoint(eager=True)
+    e = edge.alias("e")
     while True:
-        joined = frontier.join(
-            edge,
-            [frontier[k].eqNullSafe(edge[k]) for k in keys] + [frontier[node] == edge["_from"]],
-            "inner",
-        )
+        f = frontier.alias("f")
+        cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys] + [F.col(f"f.{node}") == F.col("e._from")]
+        joined = f.join(e, cond, "inner")
         if stop_on_revisit:
-            joined = joined.where(~F.array_contains(frontier["_visited"], edge["_to"]))
+            joined = joined.where(~F.array_contains(F.col("f._visited"), F.col("e._to")))
         nxt = joined.select(
-            *[frontier[k] for k in keys],
-            edge["_to"].alias(node),
-            *[frontier[c] for c in carry],
-            (frontier[seq] + 1).alias(seq),
-            F.array_append(frontier["_visited"], edge["_to"]).alias("_visited"),
+            *[F.col(f"f.{k}").alias(k) for k in keys],
+            F.col("e._to").alias(node),
+            *[F.col(f"f.{c}").alias(c) for c in carry],
+            (F.col(f"f.{seq}") + 1).alias(seq),
+            F.array_append(F.col("f._visited"), F.col("e._to")).alias("_visited"),
         ).checkpoint(eager=True)
         if nxt.isEmpty():
             break
