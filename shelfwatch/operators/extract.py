@@ -263,7 +263,8 @@ def failed_links(cards: DataFrame, pages: DataFrame) -> DataFrame:
     """Cards whose product page is missing, failed, or holds no product object."""
     paired = card_pages(cards, pages)
     failed = F.col("html").isNull() | ~has_product_block(F.col("html"))
-    return paired.where(failed).select(RUN, "Product_Handle", "Product_Link", F.col("fetch_error").alias("Error"))
+    error = F.when(F.col("html").isNull(), F.col("fetch_error"))
+    return paired.where(failed).select(RUN, "Product_Handle", "Product_Link", error.alias("Error"))
 
 
 def crawl_fetch_summary(pages: DataFrame) -> DataFrame:

@@ -184,3 +184,25 @@ def landing_batches(landed: DataFrame, n_batches: int) -> list:
 def up_to(landed: DataFrame, cutoff_micros: int) -> DataFrame:
     """Landings visible at a cut-off given in microseconds since the epoch."""
     return landed.where(F.unix_micros(F.col("landed_at").cast("timestamp")) <= F.lit(cutoff_micros))
+
+
+def attribute_dimension(spark: SparkSession, root: str):
+    """The variant attribute dimension (one row per interval of unchanged price,
+    titles, handle and flags) kept below ``root``.
+
+    ``handle_batch(rows, batch_id)`` merges a batch of history rows: the
+    variants it touches get their intervals recomputed from every stored row,
+    which closes the previous current interval (its ``valid_to`` and
+    ``is_current`` change) and opens the new ones.  Changed and withdrawn
+    intervals are logged per batch.
+    """
+    from shelfwatch.operators import intervals, series
+    from shelfwatch.streaming.recompute import GroupRecompute
+
+    def compute(history: DataFrame) -> DataFrame:
+        return intervals.attribute_intervals(series.by_variant(series.collapse_snapshot(history)))
+
+    schema = compute(spark.createDataFrame([], HISTORY_SCHEMA)).schema
+    return GroupRecompute(
+        spark, root, KEY, HISTORY_SCHEMA, compute, schema, track_changes=True, result_key=[*KEY, "valid_from"]
+    )

@@ -22,3 +22,24 @@ def test_batches_equal_one_pass_and_replays_change_nothing(spark, sf0001, scratc
     assert store.apply(landed, 99) is None
     assert spark_rows(store.history()) == want
     assert store.quarantine().count() > 0
+
+
+def test_attribute_dimension_merges_batches_like_a_full_rebuild(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from shelfwatch.operators import intervals
+    from shelfwatch.plans.incremental import attribute_dimension
+
+    hist = read_history(spark, sf0001)
+    dim = attribute_dimension(spark, f"{scratch}/dim")
+    stamps = [r[0] for r in hist.select("Snapshot_Timestamp").distinct().orderBy("Snapshot_Timestamp").collect()]
+    a, b = stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]
+    ts = F.col("Snapshot_Timestamp")
+    # The middle slice arrives last, so its snapshots are late.
+    dim.handle_batch(hist.where(ts < a), 0)
+    dim.handle_batch(hist.where(ts >= b), 1)
+    dim.handle_batch(hist.where((ts >= a) & (ts < b)), 2)
+    dim.handle_batch(hist.where((ts >= a) & (ts < b)), 2)  # a replayed batch changes nothing
+    assert spark_rows(dim.result()) == spark_rows(intervals.variant_attribute_history(hist))
+    closed = dim.changes().where("batch_id = 2 and change = 'upsert'").count()
+    assert closed > 0
