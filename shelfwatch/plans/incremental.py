@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch.functions.expressions import STAMP_FORMAT
 from shelfwatch.operators import reports
 from shelfwatch.plans.history_build import as_history_rows
 from shelfwatch.schemas import HISTORY_SCHEMA, INVENTORY_REPORT_SCHEMA, KEY, STAMP
@@ -106,6 +107,19 @@ class HistoryStore:
             return
         sinks.write_history(base_history.select(*HISTORY_SCHEMA.fieldNames()), self.history_path)
 
+    def _rows_of_runs(self, stamps: DataFrame) -> DataFrame:
+        """Stored rows of the given runs, read through the run folder column so
+        that only those folders are scanned."""
+        if not _exists(self.spark, self.history_path):
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        schema = T.StructType(
+            HISTORY_SCHEMA.fields
+            + [T.StructField(sinks.DATE_PART, T.DateType()), T.StructField(sinks.STAMP_PART, T.StringType())]
+        )
+        raw = self.spark.read.schema(schema).parquet(self.history_path)
+        parts = stamps.select(F.date_format(STAMP, STAMP_FORMAT).alias(sinks.STAMP_PART)).distinct()
+        return raw.join(parts, sinks.STAMP_PART, "left_semi").select(*HISTORY_SCHEMA.fieldNames())
+
     def pending(self, landed: DataFrame) -> DataFrame:
         """Used landings (latest version of each accepted path) not yet applied."""
         decided = sf.snapshot_discovery(landed, self.prefix)
@@ -124,12 +138,12 @@ class HistoryStore:
             return None
         stamps = todo.select(STAMP).distinct()
         used = sf.used_files(landed, self.prefix)
-        rebuild = used.join(stamps, STAMP, "left_semi").drop(STAMP)
-        built = sf.build_history(rebuild, self.prefix)
-        new_rows = as_history_rows(built)
+        # The files of the touched runs are parsed once; every later step
+        # reads the stored result.
+        rebuild = used.join(stamps, STAMP, "left_semi").drop(STAMP).checkpoint(eager=True)
+        new_rows = as_history_rows(sf.build_history(rebuild, self.prefix)).checkpoint(eager=True)
 
-        old_keys = self.history().join(stamps, STAMP, "left_semi").select(*KEY)
-        changed = new_rows.select(*KEY).unionByName(old_keys).where(
+        changed = new_rows.select(*KEY).unionByName(self._rows_of_runs(stamps).select(*KEY)).where(
             F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
         ).distinct()
         changed = changed.checkpoint(eager=True)
@@ -146,9 +160,8 @@ class HistoryStore:
         history = self.history()
         if not _exists(self.spark, self.report_path):
             fresh = reports.inventory_changes(history)
-            fresh.withColumn(BUCKET, key_bucket(self.report_buckets)).write.mode("overwrite").partitionBy(
-                BUCKET
-            ).parquet(self.report_path)
+            bucketed = fresh.withColumn(BUCKET, key_bucket(self.report_buckets)).hint("rebalance", BUCKET)
+            bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(self.report_path)
             return
         if changed is None:
             return
@@ -160,7 +173,7 @@ class HistoryStore:
         merged = kept.unionByName(recomputed.withColumn(BUCKET, key_bucket(self.report_buckets)))
         # Materialise before overwriting the folders it was read from.
         merged = merged.checkpoint(eager=True)
-        _dynamic_write(merged.write.partitionBy(BUCKET), self.report_path)
+        _dynamic_write(merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET), self.report_path)
 
 
 def _dynamic_write(writer, path: str) -> None:

@@ -43,6 +43,16 @@ def _dynamic(writer):
     return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Group rows by their output folder before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks: small
+    folders are coalesced into one file and a very large folder (a whole run
+    at full scale) is split across several tasks instead of one.
+    """
+    return df.hint("rebalance", *cols)
+
+
 def write_history(history: DataFrame, path: str) -> bool:
     """Write history rows partitioned by run date and stamp.
 
@@ -51,7 +61,7 @@ def write_history(history: DataFrame, path: str) -> bool:
     """
     if history.isEmpty():
         return False
-    parted = with_partitions(history)
+    parted = rebalanced(with_partitions(history), DATE_PART, STAMP_PART)
     _dynamic(parted.write.partitionBy(DATE_PART, STAMP_PART)).parquet(path)
     return True
 
@@ -72,7 +82,7 @@ def read_history_table(spark, path: str, schema=None) -> DataFrame:
 def write_snapshot(snapshot: DataFrame, as_of, directory: str) -> None:
     """Store one crawl run's snapshot under its stamp; a rerun in the same minute replaces it."""
     stamped = snapshot.withColumn(STAMP, F.lit(as_of).cast("timestamp_ntz"))
-    parted = with_partitions(stamped).drop(STAMP)
+    parted = rebalanced(with_partitions(stamped).drop(STAMP), DATE_PART, STAMP_PART)
     _dynamic(parted.write.partitionBy(DATE_PART, STAMP_PART)).parquet(directory)
 
 
@@ -95,7 +105,7 @@ def write_quarantine(malformed: DataFrame, path: str) -> None:
     if malformed.isEmpty():
         return
     parted = malformed.withColumn("quarantine_file", F.regexp_replace("file_path", r"[/\\]", "_"))
-    _dynamic(parted.write.partitionBy("quarantine_file")).parquet(path)
+    _dynamic(rebalanced(parted, "quarantine_file").write.partitionBy("quarantine_file")).parquet(path)
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:

@@ -47,7 +47,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _overwrite_partitions(df: DataFrame, cols: Sequence[str], path: str) -> None:
-    df.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(*cols).parquet(path)
+    out = df.hint("rebalance", *cols)
+    out.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 class GroupRecompute:
