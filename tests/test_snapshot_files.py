@@ -157,3 +157,21 @@ def test_row_count_matches_python_csv(spark, sf001):
             total += sum(1 for x in recs[1:] if len(x) == len(recs[0]))
     assert sf.build_history(files).count() == total
     assert sf.build_history(files).where(F.col("Snapshot_Timestamp").isNull()).count() == 0
+
+
+def test_landing_folder_on_storage(spark, scratch):
+    import os
+
+    for folder, name, rows in [
+        ("a", "catalog_2025-06-28_09-00.csv", [FULL]),
+        ("b", "catalog_2025-06-28_09-00.csv", [FULL, FULL]),
+        ("a", "catalog_draft.csv", [FULL]),
+    ]:
+        os.makedirs(os.path.join(scratch, folder), exist_ok=True)
+        with open(os.path.join(scratch, folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(csv_text(SNAPSHOT_COLUMNS, rows))
+    landed = sf.read_landing_folder(spark, scratch)
+    assert landed.count() == 3
+    built = sf.build_history(landed)
+    assert built.count() == 3
+    assert {r.Variant_Title for r in built.collect()} == {"Red "}
