@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwatch.operators import reports, series
+from shelfwatch.operators import series
 from shelfwatch.plans.crawl import snapshot_rows
 from shelfwatch.schemas import (
     CRAWL_PAGES_SCHEMA,
@@ -28,7 +28,9 @@ from shelfwatch.session import scratch_path
 from shelfwatch.sources import snapshot_files as sf
 from shelfwatch.sources.sinks import write_quarantine
 from shelfwatch.sources.tables import read_crawl_seeds
+from shelfwatch.streaming.inventory_state import InventoryState
 from shelfwatch.streaming.recompute import GroupRecompute, run_available
+from shelfwatch.streaming.tail_state import TailState
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -84,52 +86,49 @@ def _schema_of(spark: SparkSession, compute, input_schema):
     return compute(spark.createDataFrame([], input_schema)).schema
 
 
-def maintain_history_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    compute,
-    purpose: str,
-    track_changes: bool = False,
-    result_key=None,
-) -> GroupRecompute:
-    root = scratch_path(spark, purpose)
-    keeper = GroupRecompute(
-        spark,
-        root,
-        KEY,
-        HISTORY_SCHEMA,
-        compute,
-        _schema_of(spark, compute, HISTORY_SCHEMA),
-        track_changes=track_changes,
-        result_key=result_key,
-    )
-    keyed = stream.where(F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull())
-    run_available(keyed, keeper.handle_batch, f"{root}/checkpoint")
-    return keeper
-
-
 def inventory_changes_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Inventory report maintained while history rows arrive as a stream."""
+    """Inventory report maintained while history rows arrive as a stream.
+
+    Each variant keeps running totals; in-order snapshots are folded into
+    them and only variants hit by a late or repeated snapshot are rebuilt
+    (see ``streaming.inventory_state``).
+    """
     stream = table_stream(spark, data_dir, "stock_history", HISTORY_SCHEMA, max_files)
-    keeper = maintain_history_stream(spark, stream, reports.inventory_changes, "inventory-stream")
-    return keeper.result().select(*INVENTORY_REPORT_SCHEMA.fieldNames())
+    root = scratch_path(spark, "inventory-stream")
+    state = InventoryState(spark, root)
+    run_available(stream, state.handle_batch, f"{root}/checkpoint")
+    return state.report().select(*INVENTORY_REPORT_SCHEMA.fieldNames())
+
+
+def daily_sales_keeper(spark: SparkSession, root: str) -> TailState:
+    """Daily sales per variant, advanced from each variant's last two observed days."""
+    return TailState(spark, root, daily_sales_rows, F.to_date, "close_date", [*KEY, "close_date"])
+
+
+def stockout_alerts_keeper(spark: SparkSession, root: str) -> TailState:
+    """Stock-out alerts per variant, advanced from each variant's last snapshots."""
+    return TailState(spark, root, stockout_alerts, lambda c: c, STAMP, [*KEY, STAMP])
 
 
 def daily_sales_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Daily sales maintained from the history stream; revised days are logged as changes."""
+    """Daily sales maintained from the history stream.
+
+    A late snapshot revises its day's close and the next observed day's
+    change; revised rows are logged per batch below ``changes/``.
+    """
     stream = table_stream(spark, data_dir, "stock_history", HISTORY_SCHEMA, max_files)
-    keeper = maintain_history_stream(
-        spark, stream, daily_sales_rows, "daily-sales-stream", track_changes=True, result_key=[*KEY, "close_date"]
-    )
+    root = scratch_path(spark, "daily-sales-stream")
+    keeper = daily_sales_keeper(spark, root)
+    run_available(stream, keeper.handle_batch, f"{root}/checkpoint")
     return keeper.result()
 
 
 def stockout_alerts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Stock-out alerts from the history stream; alerts a late snapshot invalidates are withdrawn."""
     stream = table_stream(spark, data_dir, "stock_history", HISTORY_SCHEMA, max_files)
-    keeper = maintain_history_stream(
-        spark, stream, stockout_alerts, "stockout-stream", track_changes=True, result_key=[*KEY, STAMP]
-    )
+    root = scratch_path(spark, "stockout-stream")
+    keeper = stockout_alerts_keeper(spark, root)
+    run_available(stream, keeper.handle_batch, f"{root}/checkpoint")
     return keeper.result()
 
 

@@ -67,3 +67,45 @@ def test_crawl_stream(spark, arriving):
     got = spark_rows(jobs.crawl_pages_stream_extract(spark, arriving, max_files=1))
     want = spark_rows(crawl.catalog_snapshot(spark, arriving))
     assert got == want
+
+
+def test_inventory_state_fast_and_rebuild_paths(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from shelfwatch.streaming.inventory_state import InventoryState
+
+    hist = history_reports.read_history(spark, sf0001)
+    stamps = [r[0] for r in hist.select("Snapshot_Timestamp").distinct().orderBy("Snapshot_Timestamp").collect()]
+    q = len(stamps) // 4
+    cuts = [stamps[0], stamps[q], stamps[2 * q], stamps[3 * q]]
+    ts = F.col("Snapshot_Timestamp")
+    chunk = [hist.where((ts >= cuts[i]) & (ts < cuts[i + 1])) for i in range(3)] + [hist.where(ts >= cuts[3])]
+    state = InventoryState(spark, f"{scratch}/inv")
+    state.handle_batch(chunk[0], 0)  # new variants
+    state.handle_batch(chunk[2], 1)  # in order on top of existing state
+    state.handle_batch(chunk[1], 2)  # late: rebuilt from stored rows
+    state.handle_batch(chunk[3], 3)  # in order again
+    state.handle_batch(chunk[3], 3)  # replayed batch: same rows, same state
+    assert spark_rows(state.report()) == spark_rows(history_reports.inventory_changes(spark, sf0001))
+
+
+def test_tail_state_fast_and_rebuild_paths(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    hist = history_reports.read_history(spark, sf0001)
+    stamps = [r[0] for r in hist.select("Snapshot_Timestamp").distinct().orderBy("Snapshot_Timestamp").collect()]
+    q = len(stamps) // 4
+    cuts = [stamps[0], stamps[q], stamps[2 * q], stamps[3 * q]]
+    ts = F.col("Snapshot_Timestamp")
+    chunk = [hist.where((ts >= cuts[i]) & (ts < cuts[i + 1])) for i in range(3)] + [hist.where(ts >= cuts[3])]
+    daily = jobs.daily_sales_keeper(spark, f"{scratch}/daily")
+    alerts = jobs.stockout_alerts_keeper(spark, f"{scratch}/alerts")
+    for keeper in (daily, alerts):
+        keeper.handle_batch(chunk[0], 0)
+        keeper.handle_batch(chunk[2], 1)  # in order on top of anchors
+        keeper.handle_batch(chunk[1], 2)  # late: rebuilt
+        keeper.handle_batch(chunk[3], 3)
+        keeper.handle_batch(chunk[3], 3)  # replay
+    assert spark_rows(daily.result()) == spark_rows(history_reports.daily_sales(spark, sf0001))
+    assert spark_rows(alerts.result()) == spark_rows(jobs.stockout_alerts(hist))
+    assert daily.changes().where("batch_id = 2").count() > 0
