@@ -82,3 +82,34 @@ def price_range_mismatch(history: DataFrame) -> DataFrame:
         & F.col("Price_Max").isNotNull()
         & ((p < F.col("Price_Min")) | (p > F.col("Price_Max")))
     ).select(STAMP, ORDER, "Product_ID", "Variant_Title", "Variant_Price", "Price_Min", "Price_Max")
+
+
+def shared_stock_groups(history: DataFrame, min_runs: int = 10) -> DataFrame:
+    """Products whose variant quantities match at every run (likely one stock listed twice).
+
+    Each product's series is summarised as: per run, the sorted multiset of its
+    variants' quantities; the runs are combined with an order-independent XOR
+    of their hashes.  Products with the same summary, at least ``min_runs``
+    runs and a series that changes at least once form a group.  Grouping by the
+    summary is one aggregation, so no pairs of products are ever formed.
+    """
+    from shelfwatch.operators import series
+
+    collapsed = series.collapse_snapshot(history, attributes=())
+    per_run = collapsed.groupBy("Product_ID", STAMP).agg(
+        F.array_sort(F.collect_list("Variant_Qty")).alias("qtys")
+    )
+    per_product = per_run.groupBy("Product_ID").agg(
+        F.bit_xor(F.xxhash64(STAMP, "qtys")).alias("signature"),
+        F.count(F.lit(1)).alias("n_runs"),
+        F.min(STAMP).alias("first_stamp"),
+        F.max(STAMP).alias("last_stamp"),
+        F.count_distinct(F.xxhash64("qtys")).alias("n_states"),
+    )
+    return (
+        per_product.where((F.col("n_runs") >= min_runs) & (F.col("n_states") > 1))
+        .groupBy("signature", "n_runs", "first_stamp", "last_stamp")
+        .agg(F.count(F.lit(1)).alias("n_products"), F.array_sort(F.collect_list("Product_ID")).alias("product_ids"))
+        .where(F.col("n_products") > 1)
+        .select("signature", "n_products", "product_ids", "n_runs", "first_stamp", "last_stamp")
+    )

@@ -39,6 +39,7 @@ HISTORY_JOBS = {
         "restock_prediction", "stock_anomaly_detection", "product_sales_rollup", "tag_sales",
         "top_selling_variants", "restock_events", "stockout_periods", "price_change_log",
         "revenue_at_sale_price", "daily_inventory_value", "catalog_changes", "variant_lifecycle", "days_of_cover",
+        "shared_stock_groups",
     )
 }
 

@@ -235,3 +235,8 @@ def restock_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock changes that look like feed errors: large jumps undone at the next snapshot."""
     return learning.stock_anomalies(read_history(spark, data_dir)).where("is_anomaly")
+
+
+def shared_stock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of products whose variant quantities match at every run."""
+    return quality.shared_stock_groups(read_history(spark, data_dir))

@@ -78,3 +78,26 @@ def test_repartitioning_keeps_results(spark):
     a = sorted(map(tuple, reports.inventory_changes(hist).collect()))
     b = sorted(map(tuple, reports.inventory_changes(hist.repartition(5, "row_seq")).collect()))
     assert a == b
+
+
+def test_shared_stock_groups(spark):
+    from fixtures import history_row
+
+    from shelfwatch.operators import quality
+    from shelfwatch.schemas import HISTORY_SCHEMA
+
+    rows, seq = [], 0
+    for run in range(12):
+        stamp = f"2025-06-{run + 1:02d} 09:00"
+        qty = 50 - 3 * run
+        for pid, titles in ((20000001, ("S", "M")), (20000002, ("Small", "Medium"))):
+            for j, t in enumerate(titles):
+                seq += 1
+                rows.append(history_row(seq, pid, t, stamp, qty + j, "10.00"))
+        seq += 1
+        rows.append(history_row(seq, 20000003, "One", stamp, qty + (run % 2), "10.00"))
+        for pid in (20000004, 20000005):
+            seq += 1
+            rows.append(history_row(seq, pid, "Flat", stamp, 0, "10.00"))
+    got = quality.shared_stock_groups(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()
+    assert [(r.product_ids, r.n_runs) for r in got] == [([20000001, 20000002], 12)]
