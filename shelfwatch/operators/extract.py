@@ -217,8 +217,9 @@ def variant_rows(blocks: DataFrame, after_variants_only: bool = False) -> DataFr
     """Typed variant lines of each embedded product object, in block order.
 
     By default matching starts at the object's own opening brace, so the first
-    variant takes the product-level availability flag, as the shop's feed has
-    always been read.  ``after_variants_only`` starts after ``variants:``.
+    variant takes the product-level availability flag; stored histories were
+    built that way, so the default keeps new rows comparable with them.
+    ``after_variants_only`` starts after ``variants:`` instead.
     """
     text = F.col("block")
     if after_variants_only:

@@ -34,7 +34,9 @@ def run_schedule(history: DataFrame) -> DataFrame:
 def missed_runs(history: DataFrame, max_gap_hours: float = 24.0) -> DataFrame:
     """Consecutive runs more than ``max_gap_hours`` apart."""
     sched = run_schedule(history)
-    hours = (F.unix_micros(F.col(STAMP).cast("timestamp")) - F.unix_micros(F.col("prev_stamp").cast("timestamp"))) / 3.6e9
+    # Stamps are naive wall-clock times: take their difference as such, not
+    # through the session time zone (which would shift it across DST changes).
+    hours = F.timestamp_diff("SECOND", F.col("prev_stamp"), F.col(STAMP)) / 3600.0
     return (
         sched.where(F.col("prev_stamp").isNotNull())
         .select(

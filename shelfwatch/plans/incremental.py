@@ -180,6 +180,11 @@ def _dynamic_write(writer, path: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
+def _naive_micros(ts):
+    """Microseconds of a naive timestamp since 1970-01-01 00:00, without time zones."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
 def landing_batches(landed: DataFrame, n_batches: int) -> list:
     """Cut-off landing times that split the landings into about ``n_batches`` runs.
 
@@ -187,7 +192,7 @@ def landing_batches(landed: DataFrame, n_batches: int) -> list:
     values reach the driver whatever the number of files.
     """
     probs = [i / n_batches for i in range(1, n_batches)] + [1.0]
-    micros = F.unix_micros(F.col("landed_at").cast("timestamp"))
+    micros = _naive_micros(F.col("landed_at"))
     row = landed.agg(F.percentile_approx(micros, probs, 10_000).alias("q")).first()
     if row is None or row["q"] is None:
         return []
@@ -196,7 +201,7 @@ def landing_batches(landed: DataFrame, n_batches: int) -> list:
 
 def up_to(landed: DataFrame, cutoff_micros: int) -> DataFrame:
     """Landings visible at a cut-off given in microseconds since the epoch."""
-    return landed.where(F.unix_micros(F.col("landed_at").cast("timestamp")) <= F.lit(cutoff_micros))
+    return landed.where(_naive_micros(F.col("landed_at")) <= F.lit(cutoff_micros))
 
 
 def attribute_dimension(spark: SparkSession, root: str):
