@@ -144,3 +144,78 @@ def test_blocks_match_python_re(spark, sf001):
         for i, (h, b) in enumerate(BLOCK.findall(p.html), 1):
             want.append((p.url, str(p.run_at), i, h, b))
     assert got == sorted(want)
+
+
+def render_product_page(handle, product, variants):
+    """A product page in the shop's embedded-script shape, built from history rows."""
+    tags = ", ".join('"' + t + '"' for t in product["tags"])
+    lines = [
+        "<html><body><div class='gallery'>images</div><script>",
+        f"  aco_allProducts.set(`{handle}`, {{",
+        f"    availableForSale: {str(product['available']).lower()},",
+        f'    id: "{product["id"]}",',
+        f"    priceRange: {{ maxVariantPrice: {{ amount: `{product['max']:,.2f}` }}, minVariantPrice: {{ amount: `{product['min']:,.2f}` }} }},",
+        f"    publishedAt: `{product['published']}`,",
+        f"    tags: [{tags}],",
+        f"    title: `{product['title']}`,",
+        "    variants: [",
+    ]
+    for v in variants:
+        lines.append(
+            f"      {{ availableForSale: {str(v['available']).lower()}, quantityAvailable: {v['qty']}, "
+            f"price: {{ amount: `{v['price']:,.2f}`, currencyCode: `{v['currency']}` }}, title: `{v['title']}` }},"
+        )
+    lines += ["    ]", "  });", "</script></body></html>"]
+    return "\n".join(lines)
+
+
+def test_rendered_pages_extract_back_to_their_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shelfwatch.sources.tables import read_history
+
+    hist = read_history(spark, sf001)
+    stamp = hist.agg(F.max("Snapshot_Timestamp")).first()[0]
+    rows = (
+        hist.where((F.col("Snapshot_Timestamp") == stamp) & F.col("Published_At").isNotNull() & F.col("Tags_List").isNotNull())
+        .where(F.col("Variant_Qty").isNotNull() & F.col("Variant_Price").isNotNull() & F.col("Product_ID").isNotNull())
+        .dropDuplicates(["Product_ID", "Variant_Title"])
+        .collect()
+    )
+    by_product = {}
+    for r in rows:
+        if "`" in (r.Variant_Title or "") or "`" in (r.Product_Title_HE or "") or not r.Variant_Title:
+            continue
+        by_product.setdefault(r.Product_ID, []).append(r)
+    pages = []
+    for pid, vs in sorted(by_product.items()):
+        vs.sort(key=lambda r: r.row_seq)
+        head = vs[0]
+        product = {
+            "available": head.Product_Available, "id": pid, "max": float(head.Price_Max), "min": float(head.Price_Min),
+            "published": head.Published_At.strftime("%Y-%m-%dT%H:%M:%SZ"), "tags": head.Tags_List,
+            "title": head.Product_Title_HE,
+        }
+        variants = [
+            {"available": v.Variant_Available, "qty": v.Variant_Qty, "price": float(v.Variant_Price),
+             "currency": v.Variant_Currency, "title": v.Variant_Title}
+            for v in vs
+        ]
+        pages.append((f"{BASE}/products/p{pid}", render_product_page(f"p{pid}", product, variants), None))
+    assert len(pages) >= 5
+    df = pages_df(spark, pages)
+    blocks = ex.product_blocks(df)
+    attrs = {r.Product_ID: r for r in ex.product_attributes(blocks).collect()}
+    got_variants = {(r.url, r.Variant_Title): r for r in ex.variant_rows(blocks, after_variants_only=True).collect()}
+    for pid, vs in by_product.items():
+        a = attrs[pid]
+        head = sorted(vs, key=lambda r: r.row_seq)[0]
+        assert a.Product_Title_HE == head.Product_Title_HE
+        assert a.Tags_List == head.Tags_List and a.Tags == ", ".join(head.Tags_List)
+        assert a.Price_Max == head.Price_Max and a.Price_Min == head.Price_Min
+        assert (a.Published_Date, a.Published_Time) == (head.Published_Date, head.Published_Time)
+        for v in vs:
+            g = got_variants[(f"{BASE}/products/p{pid}", v.Variant_Title)]
+            assert (g.Variant_Qty, g.Variant_Price, g.Variant_Currency, g.Variant_Available) == (
+                v.Variant_Qty, v.Variant_Price, v.Variant_Currency, v.Variant_Available,
+            )
