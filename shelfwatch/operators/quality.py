@@ -15,6 +15,8 @@ def _key_complete() -> F.Column:
 def snapshot_quality_report(history: DataFrame) -> DataFrame:
     """Per run: rows, null keys, unreadable quantities, repeated listings and copies.
 
+    ``n_variants`` counts distinct pairs whose id and title are both non-null;
+    ``n_repeat_key`` is the key-complete rows (non-empty title) minus that.
     Rows of one run that share ``row_seq`` are exact copies, so counting
     distinct ``row_seq`` per run gives the distinct rows without shuffling
     whole rows.
@@ -24,7 +26,9 @@ def snapshot_quality_report(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(~complete, F.lit(1))).alias("n_null_key"),
         F.count(F.when(F.col("Variant_Qty").isNull(), F.lit(1))).alias("n_null_qty"),
-        F.count_distinct(F.when(complete, F.struct(*KEY))).alias("n_variants"),
+        F.count_distinct(
+            F.when(F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull(), F.struct(*KEY))
+        ).alias("n_variants"),
         F.count(F.when(complete, F.lit(1))).alias("key_rows"),
         F.count_distinct(ORDER).alias("distinct_rows"),
     ).select(

@@ -194,19 +194,18 @@ def revenue_at_sale_price(history: DataFrame) -> DataFrame:
 
 
 def daily_inventory_value(history: DataFrame) -> DataFrame:
-    """Per day, stock value and back-order liability of the variants observed that day."""
+    """Per day, stock value and back-order liability of the variants observed that day.
+
+    Each amount sums the rows it covers; a day with no such row gives null.
+    """
     daily = series.daily_close(series.by_variant(series.collapse_snapshot(history)))
     q, p = F.col("Variant_Qty"), F.col("Variant_Price")
     amount = (q * p).cast("decimal(38,4)")
     return daily.groupBy("close_date").agg(
         F.count(F.lit(1)).alias("n_variants"),
         F.count(F.when(p.isNull(), F.lit(1))).alias("n_unpriced"),
-        F.coalesce(F.sum(F.when((q > 0) & p.isNotNull(), amount)), F.lit(0))
-        .cast("decimal(38,4)")
-        .alias("stock_value"),
-        F.coalesce(F.sum(F.when((q < 0) & p.isNotNull(), amount)), F.lit(0))
-        .cast("decimal(38,4)")
-        .alias("liability"),
+        F.sum(F.when((q > 0) & p.isNotNull(), amount)).cast("decimal(38,4)").alias("stock_value"),
+        F.sum(F.when((q < 0) & p.isNotNull(), amount)).cast("decimal(38,4)").alias("liability"),
     )
 
 
