@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import diff_report, duck, duck_rows, spark_rows
 
-from shelfwatch.plans import history_reports
+from shelfwatch.plans.catalog import JOBS
 from shelfwatch.plans.sql import available, statement
 
 NAMES = available()
@@ -30,7 +30,7 @@ def odd_folder(data_root):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb(spark, folder, con, name):
-    df = getattr(history_reports, name)(spark, folder)
+    df = JOBS[name](spark, folder)
     got = spark_rows(df)
     want = duck_rows(con, statement(name), df.columns)
     assert got == want, diff_report(got, want)
@@ -38,4 +38,4 @@ def test_matches_duckdb(spark, folder, con, name):
 
 def test_every_statement_has_a_job():
     for name in NAMES:
-        assert hasattr(history_reports, name)
+        assert name in JOBS
