@@ -5,15 +5,16 @@ Layout below one root folder on shared storage:
 * ``history/``     Parquet, partitioned by run date and run stamp
 * ``quarantine/``  malformed records, partitioned by source file
 * ``processed/``   log of landings already applied (path, landing time)
-* ``report/``      inventory report, partitioned by a hash bucket of the key
+* ``report/``      per-variant inventory state (see ``streaming.inventory_state``)
 
 A batch applies every landing not yet in the log.  The stamps it touches are
 rebuilt from *all* used files of those stamps (several folders may hold parts
 of one run) and replace their history folders with dynamic partition
 overwrite.  Only then is the batch logged, so a stop at any point is repaired
 by running again: a replayed batch rewrites the same folders with the same
-rows.  The report is upserted the same way: only the buckets of variants
-whose rows changed are recomputed and replaced.
+rows.  The inventory report is kept as per-variant running state: each batch's
+new rows are folded in, and only variants with late rows or replaced runs are
+rebuilt from the stored history.
 """
 
 from __future__ import annotations
@@ -42,6 +43,13 @@ LOG_SCHEMA = T.StructType(
 BUCKET = "key_bucket"
 
 
+@dataclass
+class AppliedBatch:
+    new_rows: DataFrame
+    changed: DataFrame
+    replaced: DataFrame
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,6 +84,12 @@ class HistoryStore:
     def report_path(self) -> str:
         return f"{self.root}/report"
 
+    def report_state(self):
+        """Inventory state whose rebuilds read this store's (already replaced) history."""
+        from shelfwatch.streaming.inventory_state import InventoryState
+
+        return InventoryState(self.spark, self.report_path, rows_source=self.history)
+
     # ------------------------------------------------------------ reads
 
     def history(self) -> DataFrame:
@@ -90,12 +104,6 @@ class HistoryStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def report(self) -> DataFrame:
-        if not _exists(self.spark, self.report_path):
-            return self.spark.createDataFrame([], INVENTORY_REPORT_SCHEMA)
-        schema = T.StructType(INVENTORY_REPORT_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.report_path).drop(BUCKET)
-
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path).drop("quarantine_file")
 
@@ -126,11 +134,11 @@ class HistoryStore:
         used = decided.where(F.col("accepted") & ~F.col("superseded")).select(*sf.FILE_KEY, STAMP)
         return used.join(self.processed().select(*sf.FILE_KEY), list(sf.FILE_KEY), "left_anti")
 
-    def apply(self, landed: DataFrame, batch_id: int) -> DataFrame | None:
+    def apply(self, landed: DataFrame, batch_id: int) -> AppliedBatch | None:
         """Apply every pending landing among ``landed`` (all landings seen so far).
 
-        Returns the distinct variant keys whose history changed, or None when
-        there was nothing to do.
+        Returns the new rows, the variant keys whose history changed and the
+        keys whose old rows were replaced, or None when there was nothing to do.
         """
         todo = self.pending(landed).cache()
         if todo.isEmpty():
@@ -143,38 +151,19 @@ class HistoryStore:
         rebuild = used.join(stamps, STAMP, "left_semi").drop(STAMP).checkpoint(eager=True)
         new_rows = as_history_rows(sf.build_history(rebuild, self.prefix)).checkpoint(eager=True)
 
-        changed = new_rows.select(*KEY).unionByName(self._rows_of_runs(stamps).select(*KEY)).where(
+        replaced = self._rows_of_runs(stamps).select(*KEY).where(
+            F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
+        ).distinct().checkpoint(eager=True)
+        changed = new_rows.select(*KEY).where(
             F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
-        ).distinct()
-        changed = changed.checkpoint(eager=True)
+        ).unionByName(replaced).distinct().checkpoint(eager=True)
 
         sinks.write_history(new_rows, self.history_path)
         sinks.write_quarantine(sf.malformed_records(rebuild, self.prefix), self.quarantine_path)
         log = todo.select(*sf.FILE_KEY, F.lit(batch_id).cast("long").alias("batch_id"))
         log.write.mode("append").parquet(self.log_path)
         todo.unpersist()
-        return changed
-
-    def refresh_report(self, changed: DataFrame | None) -> None:
-        """Upsert the report rows of ``changed`` variants (all of them on first use)."""
-        history = self.history()
-        if not _exists(self.spark, self.report_path):
-            fresh = reports.inventory_changes(history)
-            bucketed = fresh.withColumn(BUCKET, key_bucket(self.report_buckets)).hint("rebalance", BUCKET)
-            bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(self.report_path)
-            return
-        if changed is None:
-            return
-        recomputed = reports.inventory_changes(history.join(changed, list(KEY), "left_semi"))
-        buckets = changed.select(key_bucket(self.report_buckets).alias(BUCKET)).distinct()
-        schema = T.StructType(INVENTORY_REPORT_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
-        current = self.spark.read.schema(schema).parquet(self.report_path).join(buckets, BUCKET, "left_semi")
-        kept = current.join(changed, list(KEY), "left_anti")
-        merged = kept.unionByName(recomputed.withColumn(BUCKET, key_bucket(self.report_buckets)))
-        # Materialise before overwriting the folders it was read from.
-        merged = merged.checkpoint(eager=True)
-        _dynamic_write(merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET), self.report_path)
-
+        return AppliedBatch(new_rows=new_rows, changed=changed, replaced=replaced)
 
 def _dynamic_write(writer, path: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)

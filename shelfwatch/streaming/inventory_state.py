@@ -138,12 +138,18 @@ def report_from_state(state: DataFrame) -> DataFrame:
 
 
 class InventoryState:
-    """Per-variant inventory state below ``root``, advanced one micro-batch at a time."""
+    """Per-variant inventory state below ``root``, advanced one micro-batch at a time.
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 32) -> None:
+    With ``rows_source`` the rebuild path reads the variant's rows from that
+    table (for example a history store in which re-delivered runs have already
+    replaced their old rows) instead of keeping its own copy of every batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 32, rows_source=None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.n_buckets = n_buckets
+        self.rows_source = rows_source
         checkpoint_root(spark)
 
     @property
@@ -173,15 +179,25 @@ class InventoryState:
     def report(self) -> DataFrame:
         return report_from_state(self.state())
 
-    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def handle_batch(self, batch: DataFrame, batch_id: int, force_rebuild: DataFrame | None = None) -> None:
+        """Apply one batch of history rows.
+
+        ``force_rebuild`` lists variant keys to rebuild from their stored rows
+        even if the batch brings none of their rows (their old rows changed).
+        """
         rows = series.key_complete(batch.select(*HISTORY_SCHEMA.fieldNames()))
-        if rows.isEmpty():
+        forced = force_rebuild.select(*KEY).distinct() if force_rebuild is not None else None
+        if rows.isEmpty() and (forced is None or forced.isEmpty()):
             return
-        staged = rows.withColumn(BUCKET, self.bucket())
-        _overwrite(staged.withColumn(BATCH, F.lit(batch_id).cast("long")), [BUCKET, BATCH], self.rows_path)
+        if self.rows_source is None:
+            staged = rows.withColumn(BUCKET, self.bucket())
+            _overwrite(staged.withColumn(BATCH, F.lit(batch_id).cast("long")), [BUCKET, BATCH], self.rows_path)
 
         points = series.collapse_snapshot(rows).checkpoint(eager=True)
-        touched = points.select(*KEY).distinct().withColumn(BUCKET, self.bucket()).checkpoint(eager=True)
+        point_keys = points.select(*KEY)
+        if forced is not None:
+            point_keys = point_keys.unionByName(forced)
+        touched = point_keys.distinct().withColumn(BUCKET, self.bucket()).checkpoint(eager=True)
         buckets = touched.select(BUCKET).distinct()
         if _exists(self.spark, self.state_path):
             current = self._state().join(buckets, BUCKET, "left_semi").where(F.col(LIVE)).drop(LIVE, BUCKET)
@@ -191,20 +207,21 @@ class InventoryState:
         kept = current.join(touched.drop(BUCKET), list(KEY), "left_anti")
 
         # A snapshot at or before the variant's last stamp sends it to the rebuild path.
-        rebuild_keys = (
+        late = (
             points.join(old.select(*KEY, "last_stamp"), list(KEY), "inner")
             .where(F.col(STAMP) <= F.col("last_stamp"))
             .select(*KEY)
-            .distinct()
         )
+        rebuild_keys = (late.unionByName(forced) if forced is not None else late).distinct().checkpoint(eager=True)
         in_order = points.join(rebuild_keys, list(KEY), "left_anti")
         advanced = advance_state(old.join(rebuild_keys, list(KEY), "left_anti"), in_order)
-        stored = (
-            self._rows()
-            .join(rebuild_keys.withColumn(BUCKET, self.bucket()).select(BUCKET).distinct(), BUCKET, "left_semi")
-            .join(rebuild_keys, list(KEY), "left_semi")
-            .select(*HISTORY_SCHEMA.fieldNames())
-        )
+        if self.rows_source is None:
+            source = self._rows().join(
+                rebuild_keys.withColumn(BUCKET, self.bucket()).select(BUCKET).distinct(), BUCKET, "left_semi"
+            )
+        else:
+            source = self.rows_source()
+        stored = source.join(rebuild_keys, list(KEY), "left_semi").select(*HISTORY_SCHEMA.fieldNames())
         rebuilt = state_from_points(series.collapse_snapshot(stored))
 
         placeholders = buckets.select(

@@ -12,12 +12,15 @@ def test_batches_equal_one_pass_and_replays_change_nothing(spark, sf0001, scratc
     landed = read_snapshot_files(spark, sf0001)
     store = HistoryStore(spark, f"{scratch}/store")
     store.initialize(read_history(spark, sf0001))
-    store.refresh_report(None)
-    for i, cut in enumerate(landing_batches(landed, 3)):
-        store.refresh_report(store.apply(up_to(landed, cut), i))
+    state = store.report_state()
+    state.handle_batch(store.history(), 0)
+    for i, cut in enumerate(landing_batches(landed, 3), start=1):
+        applied = store.apply(up_to(landed, cut), i)
+        if applied is not None:
+            state.handle_batch(applied.new_rows, i, force_rebuild=applied.replaced)
     want = spark_rows(history_build.appended_history(spark, sf0001))
     assert spark_rows(store.history()) == want
-    assert spark_rows(store.report()) == spark_rows(reports.inventory_changes(history_build.appended_history(spark, sf0001)))
+    assert spark_rows(state.report()) == spark_rows(reports.inventory_changes(history_build.appended_history(spark, sf0001)))
     # Nothing new: no change, and the log says so.
     assert store.apply(landed, 99) is None
     assert spark_rows(store.history()) == want
