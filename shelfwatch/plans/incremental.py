@@ -58,7 +58,6 @@ class HistoryStore:
     spark: SparkSession
     root: str
     prefix: str = sf.PREFIX
-    report_buckets: int = 64
 
     @property
     def history_path(self) -> str:
