@@ -13,10 +13,7 @@ NAMES = available()
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
-    path = os.path.join(data_root, request.param)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
-    return path
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +21,6 @@ def con(folder):
     return duck(folder)
 
 
-def odd_folder(data_root):
-    return os.path.join(data_root, "odd")
-
-
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_duckdb(spark, folder, con, name):
     df = JOBS[name](spark, folder)
