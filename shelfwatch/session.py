@@ -22,14 +22,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     cuts lineage into it.  On a cluster the setting must be given; only a
     local session without one gets a fresh folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at storage shared by the cluster")
-        root = tempfile.mkdtemp(prefix="shelfwatch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; name storage shared by the cluster when the session is built"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-"))
+        root = sc.getCheckpointDir()
     root = root.rstrip("/")
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{root}/lineage")
     return root
