@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import chats, exact_copies, language, line_rules, mixing, near_copies, packing, quality
+from shelfwatch.llm import (
+    chats,
+    exact_copies,
+    language,
+    line_rules,
+    line_runs,
+    mixing,
+    near_copies,
+    packing,
+    passages,
+    quality,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +74,13 @@ def line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest log of every conversation, rendered as training text."""
     return chats.maximal_conversations(_table(spark, data_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that nearly repeat a passage of another document."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occurred earlier in the corpus."""
+    return line_runs.drop_repeated_lines(_table(spark, data_dir, "documents"))

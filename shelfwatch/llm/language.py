@@ -226,6 +226,24 @@ def _has_letter(text: str | None) -> bool:
     return any(c.isalpha() for c in text or "")
 
 
+def _judge(words: _WordScores, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the most probable language of each text, -1 for none, and its share."""
+    column = pc.fill_null(column, "")
+    texts = Texts(pc.utf8_lower(column))
+    starts, ends, owner = texts.runs(_LETTERS)
+    count = len(words.model.languages)
+    if not len(starts) or not count:
+        return np.full(texts.count, -1), np.zeros(texts.count)
+    each = words.look_up(texts, starts, ends)
+    logs = np.stack([np.bincount(owner, weights=each[:, k], minlength=texts.count) for k in range(count)], axis=1)
+    odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+    found = np.bincount(owner, minlength=texts.count) > 0
+    plain = np.bincount(owner, weights=texts.data[starts] < 128, minlength=texts.count) > 0
+    for i in np.flatnonzero(found & ~plain):
+        found[i] = _has_letter(column[int(i)].as_py())
+    return np.where(found, logs.argmax(axis=1), -1), np.where(found, 1.0 / odds.sum(axis=1), 0.0)
+
+
 def score_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per document: ``doc_id``, ``lang_pred`` and ``score``.
 
@@ -241,24 +259,7 @@ def score_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         words = _WordScores(shared.value)
         names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
         for batch in text_slices(batches):
-            column = pc.fill_null(batch.column("text"), "")
-            texts = Texts(pc.utf8_lower(column))
-            starts, ends, owner = texts.runs(_LETTERS)
-            total = np.zeros((texts.count, len(names)))
-            best = np.full(texts.count, len(names) - 1)
-            share = np.zeros(texts.count)
-            if len(starts) and len(names) > 1:
-                each = words.look_up(texts, starts, ends)
-                for k in range(each.shape[1]):
-                    total[:, k] = np.bincount(owner, weights=each[:, k], minlength=texts.count)
-                logs = total[:, :-1]
-                odds = np.exp(logs - logs.max(axis=1, keepdims=True))
-                plain = np.bincount(owner, weights=texts.data[starts] < 128, minlength=texts.count) > 0
-                found = np.bincount(owner, minlength=texts.count) > 0
-                for i in np.flatnonzero(found & ~plain):
-                    found[i] = _has_letter(column[int(i)].as_py())
-                best = np.where(found, logs.argmax(axis=1), best)
-                share = np.where(found, 1.0 / odds.sum(axis=1), 0.0)
+            best, share = _judge(words, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(share, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],
@@ -268,6 +269,19 @@ def score_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
+    """The documents, all columns kept, whose language is found with a score of at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _WordScores(shared.value)
+        for batch in text_slices(batches):
+            best, share = _judge(words, batch.column("text"))
+            yield batch.filter(pa.array((best >= 0) & (share >= least)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def default_pieces(folder: str | None = None) -> str:
     """Path of the piece vocabulary in a tokenizer folder (default: ``TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
