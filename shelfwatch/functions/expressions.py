@@ -43,12 +43,19 @@ _SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
 def _remove_dot_segments(path: Column) -> Column:
-    """Collapse ``/./`` and ``segment/../`` in a URL path (a few levels deep)."""
-    p = F.regexp_replace(path, r"/\.(?=/|$)", "")
-    for _ in range(4):
-        p = F.regexp_replace(p, r"/(?!\.\.(?:/|$))[^/]+/\.\.(?=/|$)", "")
-    p = F.regexp_replace(p, r"^(/\.\.)+(?=/|$)", "")
-    return F.when(p == "", F.lit("/")).otherwise(p)
+    """Follow the ``.`` and ``..`` segments of a URL path that starts with ``/``."""
+    segments = F.split(path, "/", -1)
+
+    def follow(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0))))
+            .when(segment == ".", kept)
+            .otherwise(F.array_append(kept, segment))
+        )
+
+    kept = F.aggregate(F.slice(segments, F.lit(2), F.size(segments)), F.array().cast("array<string>"), follow)
+    folder = F.when(F.element_at(segments, -1).isin(".", "..") & (F.size(kept) > 0), F.lit("/")).otherwise(F.lit(""))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"), folder)
 
 
 def resolve_url(base: str | Column, href: str | Column) -> Column:
@@ -58,7 +65,7 @@ def resolve_url(base: str | Column, href: str | Column) -> Column:
     fragment-only, empty and bare relative references.
     """
     b = col(base)
-    h = col(href)
+    h = F.regexp_replace(col(href), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     scheme = F.regexp_extract(b, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
     origin = F.regexp_extract(b, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1)
     base_no_frag = F.regexp_replace(b, r"#.*$", "")
@@ -80,7 +87,7 @@ def resolve_url(base: str | Column, href: str | Column) -> Column:
         F.when(h.isNull(), F.lit(None).cast("string"))
         .when(h.rlike(_SCHEME), h)
         .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
-        .when(h == "", base_no_frag)
+        .when(h == "", b)
         .when(h.startswith("#"), F.concat(base_no_frag, h))
         .when(h.startswith("?"), F.concat(base_no_query, h))
         .when(h.startswith("/"), rooted)
@@ -128,10 +135,18 @@ def parse_quantity(c: str | Column) -> Column:
 
 
 def parse_instant(c: str | Column) -> Column:
-    """An ISO-8601 instant; text without an offset is taken as UTC; null if invalid."""
+    """An ISO-8601 instant with a full date; without an offset it is taken as UTC; null if invalid."""
     v = F.regexp_replace(strip_ws(col(c)), " ", "T")
-    with_zone = F.when(v.rlike(r"(Z|[+\-]\d\d(:?\d\d)?)$"), v).otherwise(F.concat(v, F.lit("Z")))
-    return F.try_to_timestamp(with_zone)
+    timed = F.when(v.rlike(r"T.*(Z|[+\-]\d\d(:?\d\d)?)$"), v).otherwise(F.concat(v, F.lit("Z")))
+    return (
+        F.when(v.rlike(r"^\d{4}-\d\d-\d\d$"), F.try_to_timestamp(F.concat(v, F.lit("T00:00:00Z"))))
+        .when(v.rlike(r"^\d{4}-\d\d-\d\dT"), F.try_to_timestamp(timed))
+    )
+
+
+def parse_date(c: str | Column) -> Column:
+    """A full ISO date; null for anything shorter or invalid."""
+    return F.when(col(c).rlike(r"^\d{4}-\d\d-\d\d$"), col(c).try_cast("date"))
 
 
 def local_wall_clock(ts: str | Column, zone: str = SHOP_ZONE) -> Column:

@@ -32,8 +32,8 @@ from shelfwatch.functions.expressions import (
 )
 from shelfwatch.operators.graph import follow_links
 
-# Name of the script call that embeds one product object in a product page.
-PRODUCT_MARKER = "aco_allProducts.set("
+# The rest of a start tag: attributes whose quoted values may hold ``>``.
+_TAG_END = r"""(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 
 RUN = "run_at"
 
@@ -57,8 +57,14 @@ def site_bases(seeds: DataFrame) -> DataFrame:
 
 
 def with_base(pages: DataFrame, seeds: DataFrame, url_col: str = "url") -> DataFrame:
-    """Attach the site root that links on each page resolve against."""
-    return pages.withColumn("_origin", url_origin(url_col)).join(site_bases(seeds), "_origin", "inner").drop("_origin")
+    """Attach the site root that links on each page resolve against.
+
+    A page on a host that no seed names, such as a second domain of the shop,
+    takes the first site root.
+    """
+    first = seeds.select(F.min("base_url")).scalar()
+    known = pages.withColumn("_origin", url_origin(url_col)).join(site_bases(seeds), "_origin", "left").drop("_origin")
+    return known.withColumn("base_url", F.coalesce("base_url", first)).where(F.col("base_url").isNotNull())
 
 
 # ---------------------------------------------------------------- listings
@@ -72,7 +78,7 @@ def _is_next_link(tag: Column) -> Column:
 def next_page_link(pages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Absolute URL of the page each listing names in its first ``<link rel=next>``."""
     fetched = with_base(pages.where(F.col("html").isNotNull()), seeds)
-    tags = F.regexp_extract_all(without_comments(F.col("html")), F.lit(r"(?i)<link\b[^>]*>"), 0)
+    tags = F.regexp_extract_all(without_comments(F.col("html")), F.lit(r"(?i)<link" + _TAG_END), 0)
     first_next = F.get(F.filter(tags, _is_next_link), 0)
     href = decode_amp(_attr(first_next, "href"))
     return (
@@ -121,11 +127,11 @@ def product_cards(pages: DataFrame, seeds: DataFrame, chain: DataFrame | None =
     visited = chain.where("fetched").select(RUN, F.col("url")).distinct()
     listing = with_base(pages.join(visited, [RUN, "url"], "left_semi"), seeds)
     cards = F.regexp_extract_all(
-        without_comments(F.col("html")), F.lit(r"(?is)<product-card\b[^>]*>.*?</product-card>"), 0
+        without_comments(F.col("html")), F.lit(r"(?is)<product-card" + _TAG_END + r".*?</product-card\s*>"), 0
     )
     exploded = listing.select(RUN, F.col("url").alias("page_url"), "base_url", F.posexplode(cards).alias("pos", "card"))
-    open_tag = F.regexp_extract(F.col("card"), r"(?is)^<product-card\b[^>]*>", 0)
-    anchors = F.regexp_extract_all(F.col("card"), F.lit(r"(?i)<a\b[^>]*>"), 0)
+    open_tag = F.regexp_extract(F.col("card"), r"(?is)^<product-card" + _TAG_END, 0)
+    anchors = F.regexp_extract_all(F.col("card"), F.lit(r"(?i)<a" + _TAG_END), 0)
     first_anchor = F.get(F.filter(anchors, lambda a: _attr(a, "href").isNotNull()), 0)
     href = decode_amp(_attr(first_anchor, "href"))
     return (
@@ -180,7 +186,17 @@ _PRICE_RANGE = (
     r"minVariantPrice\s*:\s*\{\s*amount\s*:\s*`?([\d.,]+)`?"
 )
 _PUBLISHED = r"(?Ud)publishedAt\s*:\s*`(.*?)`"
-_TITLE = r"(?Ud)title\s*:\s*`(.*?)`[\s\S]*?variants\s*:"
+# One object of the variants list: text, quoted strings and objects one level down.
+_OBJECT = r"\{(?:[^{}`]++|`[^`]*+`|\{(?:[^{}`]++|`[^`]*+`)*+\})*+\}"
+
+
+def _named(part: Column, name: str, value: str) -> Column:
+    """Value of the first field called ``name`` in an object's text, quoted or not; null if absent."""
+    return _first(part, rf"(?U)\b{name}\s*:\s*`?({value})`?")
+
+
+def _before_variants(block: Column) -> Column:
+    return _first(block, r"(?s)^(.*)\bvariants\s*:")
 
 
 def product_attributes(blocks: DataFrame) -> DataFrame:
@@ -202,48 +218,33 @@ def product_attributes(blocks: DataFrame) -> DataFrame:
         published_time(published).alias("Published_Time"),
         tags.alias("Tags"),
         tags_array(tags).alias("Tags_List"),
-        _first(b, _TITLE).alias("Product_Title_HE"),
+        _named(_before_variants(b), "title", r"(?<=`)[^`\n]*(?=`)").alias("Product_Title_HE"),
     )
 
 
-_VARIANT = (
-    r"(?Us)\{\s*availableForSale\s*:\s*(true|false).*?quantityAvailable\s*:\s*(-?\d+)"
-    r".*?price\s*:\s*\{\s*amount\s*:\s*`?([\d.,]+)`,\s*currencyCode\s*:\s*`?(\w+)`"
-    r".*?title\s*:\s*`(.*?)`"
-)
-
-
-def variant_rows(blocks: DataFrame, after_variants_only: bool = False) -> DataFrame:
+def variant_rows(blocks: DataFrame) -> DataFrame:
     """Typed variant lines of each embedded product object, in block order.
 
-    By default matching starts at the object's own opening brace, so the first
-    variant takes the product-level availability flag; stored histories were
-    built that way, so the default keeps new rows comparable with them.
-    ``after_variants_only`` starts after ``variants:`` instead.
+    The list after ``variants:`` is cut into its objects and each field is read
+    by its name, so a field that an object lacks is null.
     """
-    text = F.col("block")
-    if after_variants_only:
-        text = F.regexp_extract(text, r"(?s)variants\s*:(.*)$", 1)
-    matches = F.regexp_extract_all(text, F.lit(_VARIANT), 0)
+    listed = F.regexp_extract(F.col("block"), r"(?s)\bvariants\s*:(.*)$", 1)
     exploded = blocks.select(
         RUN, "url", "block_seq", F.col("handle").alias("Product_Handle"),
-        F.posexplode(matches).alias("pos", "m"),
+        F.posexplode(F.regexp_extract_all(listed, F.lit(_OBJECT), 0)).alias("pos", "variant"),
     )
-
-    def group(i: int) -> Column:
-        return F.regexp_extract(F.col("m"), _VARIANT, i)
-
+    variant = F.col("variant")
     return exploded.select(
         RUN,
         "url",
         "block_seq",
         (F.col("pos") + 1).cast("int").alias("variant_seq"),
         "Product_Handle",
-        group(5).alias("Variant_Title"),
-        parse_flag(group(1)).alias("Variant_Available"),
-        parse_quantity(group(2)).alias("Variant_Qty"),
-        clean_price(group(3)).alias("Variant_Price"),
-        group(4).alias("Variant_Currency"),
+        _named(variant, "title", r"(?<=`)[^`]*(?=`)").alias("Variant_Title"),
+        parse_flag(_named(variant, "availableForSale", r"\w+")).alias("Variant_Available"),
+        parse_quantity(_named(variant, "quantityAvailable", r"-?\d+")).alias("Variant_Qty"),
+        clean_price(_named(variant, "amount", r"[\d.,]+")).alias("Variant_Price"),
+        _named(variant, "currencyCode", r"\w+").alias("Variant_Currency"),
     )
 
 

@@ -88,14 +88,14 @@ def price_range_mismatch(history: DataFrame) -> DataFrame:
     ).select(STAMP, ORDER, "Product_ID", "Variant_Title", "Variant_Price", "Price_Min", "Price_Max")
 
 
-def shared_stock_groups(history: DataFrame, min_runs: int = 10) -> DataFrame:
+def shared_stock_groups(history: DataFrame) -> DataFrame:
     """Products whose variant quantities match at every run (likely one stock listed twice).
 
     Each product's series is summarised as: per run, the sorted multiset of its
     variants' quantities; the runs are combined with an order-independent XOR
-    of their hashes.  Products with the same summary, at least ``min_runs``
-    runs and a series that changes at least once form a group.  Grouping by the
-    summary is one aggregation, so no pairs of products are ever formed.
+    of their hashes.  Products with the same summary and a series that
+    changes at least once form a group.  Returns one row per product with its
+    group's signature and size, so no group is gathered in one place.
     """
     from shelfwatch.operators import series
 
@@ -110,10 +110,8 @@ def shared_stock_groups(history: DataFrame, min_runs: int = 10) -> DataFrame:
         F.max(STAMP).alias("last_stamp"),
         F.count_distinct(F.xxhash64("qtys")).alias("n_states"),
     )
-    return (
-        per_product.where((F.col("n_runs") >= min_runs) & (F.col("n_states") > 1))
-        .groupBy("signature", "n_runs", "first_stamp", "last_stamp")
-        .agg(F.count(F.lit(1)).alias("n_products"), F.array_sort(F.collect_list("Product_ID")).alias("product_ids"))
-        .where(F.col("n_products") > 1)
-        .select("signature", "n_products", "product_ids", "n_runs", "first_stamp", "last_stamp")
+    changing = per_product.where("n_states > 1").drop("n_states")
+    groups = changing.groupBy("signature").agg(F.count("*").alias("n_products")).where("n_products > 1")
+    return changing.join(groups, "signature").select(
+        "signature", "n_products", "Product_ID", "n_runs", "first_stamp", "last_stamp"
     )

@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract as ex
 from shelfwatch.schemas import HISTORY_COLUMNS, SNAPSHOT_COLUMNS, STAMP
+from shelfwatch.session import checkpoint_root
 from shelfwatch.sources.tables import read_crawl_pages, read_crawl_seeds
 
 RUN = ex.RUN
 
-# row_seq packs the position of a variant line within its run as
-# page * 10^12 + card * 10^7 + block * 10^4 + variant, which orders lines the
-# way a sequential crawl would emit them without numbering a whole run in one
-# task.  Limits per run: 9 million listing pages, 100,000 cards per page,
-# 1,000 blocks per page and 10,000 variants per block.
-PAGE_WEIGHT = 10**12
-CARD_WEIGHT = 10**7
-BLOCK_WEIGHT = 10**4
-
-
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_crawl_pages(spark, data_dir), read_crawl_seeds(spark, data_dir)
 
@@ -104,34 +95,44 @@ def snapshot_rows(pages: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     chain = ex.pagination_chain(pages, seeds)
     cards = ex.product_cards(pages, seeds, chain)
-    page_rank = (
+    first_visits = (
         chain.where("fetched")
         .groupBy(RUN, "url")
         .agg(F.min(F.struct("seed_id", "page_seq")).alias("first_visit"))
         .select(
             RUN,
             F.col("url").alias("page_url"),
-            F.dense_rank().over(Window.partitionBy(RUN).orderBy("first_visit")).alias("page_rank"),
+            "first_visit",
         )
     )
-    linked = cards.join(page_rank, [RUN, "page_url"], "inner")
+    linked = cards.join(first_visits, [RUN, "page_url"], "inner")
     product_pages = pages.join(
         linked.select(RUN, F.col("Product_Link").alias("url")).distinct(), [RUN, "url"], "left_semi"
     )
     rows = typed_product_rows(product_pages)
     joined = linked.join(rows, (linked[RUN] == rows[RUN]) & (linked["Product_Link"] == rows["url"]), "inner")
-    row_seq = (
-        F.col("page_rank").cast("long") * PAGE_WEIGHT
-        + F.col("card_seq").cast("long") * CARD_WEIGHT
-        + F.col("block_seq").cast("long") * BLOCK_WEIGHT
-        + F.col("variant_seq").cast("long")
-    )
-    return joined.select(
+    on_page = Window.partitionBy(STAMP, "first_visit").orderBy("card_seq", "block_seq", "variant_seq")
+    lines = joined.select(
         F.col("Product_Link").alias("Product_Page"),
         *[rows[c] if c == "Product_Handle" else F.col(c) for c in SNAPSHOT_COLUMNS[1:]],
         linked[RUN].alias(STAMP),
-        row_seq.alias("row_seq"),
-    ).select(*HISTORY_COLUMNS)
+        "first_visit",
+        "card_seq",
+        "block_seq",
+        "variant_seq",
+    ).withColumn("line", F.row_number().over(on_page))
+    checkpoint_root(pages.sparkSession)
+    lines = lines.checkpoint()
+    # Lines are numbered per listing page; only the pages' totals are ordered over a whole run.
+    earlier = Window.partitionBy(STAMP).orderBy("first_visit").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(STAMP, "first_visit").agg(F.count("*").alias("lines")).select(
+        STAMP, "first_visit", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("start")
+    )
+    return (
+        lines.join(starts, [STAMP, "first_visit"])
+        .withColumn("row_seq", F.col("start") + F.col("line"))
+        .select(*HISTORY_COLUMNS)
+    )
 
 
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,10 +101,53 @@ def test_product_fields(shop):
     assert (a.Published_Date, a.Published_Time) == (dt.date(2025, 6, 3), "01:30:00")
     variants = sorted((r.variant_seq, r.Variant_Title, r.Variant_Qty, r.Variant_Price, r.Variant_Available)
                       for r in ex.variant_rows(blocks).collect())
-    # The first variant takes the product-level flag by default.
-    assert variants == [(1, "Red", -2, Decimal("99.90"), True), (2, "Blue", 4, Decimal("1250.00"), True)]
-    strict = sorted((r.Variant_Title, r.Variant_Available) for r in ex.variant_rows(blocks, after_variants_only=True).collect())
-    assert strict == [("Blue", True), ("Red", False)]
+    assert variants == [(1, "Red", -2, Decimal("99.90"), False), (2, "Blue", 4, Decimal("1250.00"), True)]
+
+
+def test_variant_fields_are_read_from_their_own_object(spark):
+    # An invented product block: the second variant lacks its quantity, the third its price.
+    block = """{ availableForSale: true, title: `Tent`, variants: [
+      { title: `A {x} price: 3`, quantityAvailable: 1, availableForSale: false, price: { amount: `5`, currencyCode: `ILS` } },
+      { availableForSale: true, price: { amount: `6.50`, currencyCode: `USD` }, title: `B` },
+      { availableForSale: false, quantityAvailable: -7, title: `` } ] }"""
+    page = f"<script>aco_allProducts.set(`tent`, {block});</script>"
+    blocks = ex.product_blocks(pages_df(spark, [(f"{BASE}/products/tent", page, None)]))
+    got = [tuple(r)[5:] for r in ex.variant_rows(blocks).orderBy("variant_seq").collect()]
+    assert got == [
+        ("A {x} price: 3", False, 1, Decimal("5"), "ILS"),
+        ("B", True, None, Decimal("6.50"), "USD"),
+        ("", False, -7, None, None),
+    ]
+    assert ex.product_attributes(blocks).first().Product_Title_HE == "Tent"
+
+
+def test_cards_in_wrappers_and_with_angle_brackets(spark):
+    listing = (
+        '<product-card-list><product-card data-t="a > b" handle="one"><a title="x > y" href="/products/one">1</a>'
+        "</product-card><PRODUCT-CARD handle='two'><a class=z></a><a href=products/two>2</a></PRODUCT-CARD></product-card-list>"
+    )
+    pages = pages_df(spark, [(f"{BASE}/all", listing, None)])
+    seeds = spark.createDataFrame([(1, f"{BASE}/all", BASE, dt.datetime(2025, 6, 1))], CRAWL_SEEDS_SCHEMA)
+    cards = ex.product_cards(pages, seeds).orderBy("card_seq").collect()
+    assert [(r.card_seq, r.Product_Handle, r.Product_Link) for r in cards] == [
+        (1, "one", f"{BASE}/products/one"), (2, "two", f"{BASE}/products/two")
+    ]
+
+
+def test_links_resolve_like_urljoin(spark):
+    from urllib.parse import urljoin
+
+    from shelfwatch.functions.expressions import resolve_url
+
+    bases = ["https://shop.example", "https://shop.example/", "https://shop.example/a/b/c/d?x=1#y"]
+    links = [
+        "", "p", "./p", "../p", "../../../../../../p", "/a/b/..", "/a/b/.", "/a/./b/../../c", "..", ".", "?q=1", "#top",
+        "//cdn.example/x", "http://other.example/y", "mailto:a@b.example", " /padded", "/products/%D7%AA?v=1&w=2#z",
+        "/" + "d/" * 12 + "../" * 9 + "end",
+    ]
+    df = spark.createDataFrame([(b, h) for b in bases for h in links], "base string, href string")
+    for row in df.select("base", "href", resolve_url("base", "href").alias("url")).collect():
+        assert row.url == urljoin(row.base, row.href.strip()), (row.base, row.href)
 
 
 def test_failures_summary_and_unlinked(shop):
@@ -206,7 +249,7 @@ def test_rendered_pages_extract_back_to_their_rows(spark, sf001):
     df = pages_df(spark, pages)
     blocks = ex.product_blocks(df)
     attrs = {r.Product_ID: r for r in ex.product_attributes(blocks).collect()}
-    got_variants = {(r.url, r.Variant_Title): r for r in ex.variant_rows(blocks, after_variants_only=True).collect()}
+    got_variants = {(r.url, r.Variant_Title): r for r in ex.variant_rows(blocks).collect()}
     for pid, vs in by_product.items():
         a = attrs[pid]
         head = sorted(vs, key=lambda r: r.row_seq)[0]

@@ -100,4 +100,5 @@ def test_shared_stock_groups(spark):
             seq += 1
             rows.append(history_row(seq, pid, "Flat", stamp, 0, "10.00"))
     got = quality.shared_stock_groups(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()
-    assert [(r.product_ids, r.n_runs) for r in got] == [([20000001, 20000002], 12)]
+    assert sorted((r.Product_ID, r.n_products, r.n_runs) for r in got) == [(20000001, 2, 12), (20000002, 2, 12)]
+    assert len({r.signature for r in got}) == 1

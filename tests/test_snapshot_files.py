@@ -175,3 +175,41 @@ def test_landing_folder_on_storage(spark, scratch):
     built = sf.build_history(landed)
     assert built.count() == 3
     assert {r.Variant_Title for r in built.collect()} == {"Red "}
+
+
+def test_hard_records_match_the_csv_module(spark):
+    csv.field_size_limit(10**7)
+    long_text, quotes = "x, \n" * 250_000, '"' * 10_000
+    rows = []
+    for title in (long_text, quotes, "plain"):
+        row = list(FULL)
+        row[2] = title
+        rows.append(row)
+    bare = ",".join(v if i != 9 else 'case 14" wide' for i, v in enumerate(["v"] * len(SNAPSHOT_COLUMNS)))
+    text = csv_text(SNAPSHOT_COLUMNS, rows) + bare + "\n" + csv_text(FULL, [])
+    for name, body in (("09-00", text), ("10-00", text.replace("\n", "\r\n"))):
+        files = landing(spark, [(f"in/catalog_2025-06-28_{name}.csv", "2025-06-28 21:10", body)])
+        got = {r.line_no: r for r in sf.build_history(files).collect()}
+        expected = list(csv.reader(io.StringIO(body, newline="")))[1:]
+        assert sorted(got) == list(range(1, len(expected) + 1))
+        for line_no, fields in enumerate(expected, 1):
+            assert (got[line_no].Product_Title_HE, got[line_no].Variant_Title) == (fields[2], fields[9])
+        assert got[1].Tags_List == ["Packs", "Sale \\u0026 More"]
+
+
+def test_partial_dates_and_escaped_tags(spark):
+    row = list(FULL)
+    row[7], row[14], row[16] = "2025", "2025", "['caf\\xe9\\xa0bar', 'back\\\\\\\\x41']"
+    header = csv_text(SNAPSHOT_COLUMNS, [row]).replace("\n", "\r\n")
+    files = landing(spark, [("in/catalog_2025-06-28_09-00.csv", "2025-06-28 09:10", header)])
+    got = sf.build_history(files).first()
+    assert (got.Published_At, got.Published_Date) == (None, None)
+    assert got.Tags_List == ["café\xa0bar", "back\\\\x41"]
+    assert sf.schema_layouts(files).first().header == ",".join(SNAPSHOT_COLUMNS)
+
+
+def test_date_only_instants_are_utc(spark):
+    from shelfwatch.functions.expressions import parse_instant
+
+    df = spark.createDataFrame([("2025-06-02",)], "v string")
+    assert df.select(F.unix_timestamp(parse_instant("v"))).first()[0] == 1748822400
