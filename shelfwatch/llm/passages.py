@@ -115,6 +115,21 @@ def _windows(docs: DataFrame, least: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
+def _dense_stretches(matched: np.ndarray, centre: int, share: float) -> list[tuple[int, int]]:
+    """The widest stretch around a place with at least this share of matches, and the one with most to spare."""
+    gain = np.concatenate([[0.0], np.cumsum(matched - share)])
+    before, after = gain[: centre + 1], gain[centre + 1 :]
+    best_after = np.maximum.accumulate(after[::-1])[::-1]
+    reach = np.searchsorted(-best_after, -before, side="right")
+    widest = int(np.where(reach > 0, reach - np.arange(len(before)), -len(gain)).argmax())
+    stretches = []
+    for start, end in ((widest, centre + int(reach[widest])), (int(before.argmin()), centre + 1 + int(after.argmax()))):
+        inside = np.flatnonzero(matched[start:end])
+        if len(inside):
+            stretches.append((start + int(inside[0]), start + int(inside[-1]) + 1))
+    return stretches
+
+
 def matching_passages(
     one: np.ndarray, two: np.ndarray, matches: np.ndarray, similarity: float, least: int
 ) -> list[tuple[int, int, int, int, float]]:
@@ -137,21 +152,20 @@ def matching_passages(
             continue
         low, high = max(first - shift - slack, 0), last - shift + slack + 1
         other = two[low:high]
-        gain = np.concatenate([[0.0], np.cumsum(np.isin(one[first : last + 1], other) - needed)])
-        at = centre - first
-        start, end = first + int(gain[: at + 1].argmin()), first + at + 1 + int(gain[at + 1 :].argmax())
-        places = np.flatnonzero(np.isin(other, one[start:end]))
-        if end - start < least or not len(places):
-            continue
-        near = places[np.abs(places + low + shift - np.clip(places + low + shift, start, end - 1)) <= slack]
-        if not len(near):
-            continue
-        begin, stop = low + int(near[0]), low + int(near[-1]) + 1
-        left, right = np.unique(one[start:end]), np.unique(two[begin:stop])
-        common = len(np.intersect1d(left, right, assume_unique=True))
-        share = common / (len(left) + len(right) - common)
-        if share >= similarity:
-            found.append((start, end, begin, stop, share))
+        matched = np.isin(one[first : last + 1], other)
+        for start, end in _dense_stretches(matched, centre - first, needed):
+            start, end = first + start, first + end
+            places = np.flatnonzero(np.isin(other, one[start:end])) + low
+            places = places[(places + shift >= start - slack) & (places + shift < end + slack)]
+            if end - start < least or not len(places):
+                continue
+            begin, stop = int(places[0]), int(places[-1]) + 1
+            left, right = np.unique(one[start:end]), np.unique(two[begin:stop])
+            common = len(np.intersect1d(left, right, assume_unique=True))
+            share = common / (len(left) + len(right) - common)
+            if share >= similarity:
+                found.append((start, end, begin, stop, share))
+                break
     return found
 
 

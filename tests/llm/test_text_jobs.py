@@ -27,6 +27,7 @@ def test_held_out_languages_are_found(spark, sf001):
 def test_word_chance_sums_all_segmentations():
     pieces = language.Pieces(["▁a", "▁", "a", "b", "ab", "ba", "▁ab"])
     chances = np.random.default_rng(0).random((pieces.size, 1)) / 10
+    chances[0] = 0.0
     known = {p: i for i, p in enumerate(sorted({"▁a", "▁", "a", "b", "ab", "ba", "▁ab"} - {"▁"}), 2)}
 
     def total(text):
