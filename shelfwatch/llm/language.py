@@ -33,7 +33,7 @@ _WORD_START = "▁"
 _LONGEST_RUN = 32
 _UNKNOWN = 1
 _UNKNOWN_PROBABILITY = 1e-7
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[ord("a") : ord("z") + 1] = True
@@ -214,8 +214,8 @@ class _WordScores:
             words = [raw[starts[i] : ends[i]].decode("utf-8", "replace") for i in first[missing]]
             parts, owner = _parts(words)
             scores = np.zeros((len(words), self.table.shape[1]))
-            for at in range(0, len(parts), 20_000):
-                block = slice(at, at + 20_000)
+            for at in range(0, len(parts), 4_000):
+                block = slice(at, at + 4_000)
                 np.add.at(scores, owner[block], self.model.pieces.lattice(parts[block]).word_chances(self.model.chances))
             self.rows.update(zip((listed[i] for i in missing), range(len(self.table), len(self.table) + len(missing))))
             self.table = np.concatenate([self.table, scores])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from shelfwatch.llm.textarrays import Texts
 
 #: Runs whose ids a process keeps.
-_KEPT_RUNS = 1_000_000
+_KEPT_RUNS = 400_000
 
 _LETTER, _DIGIT, _OTHER = 1, 2, 3
 _CLASS = np.full(256, _OTHER, dtype=np.uint8)
