@@ -79,16 +79,12 @@ def read_history_table(spark, path: str, schema=None) -> DataFrame:
     return reader.parquet(path).drop(DATE_PART, STAMP_PART)
 
 
-def write_snapshot(snapshot: DataFrame, as_of, directory: str) -> None:
-    """Store one crawl run's snapshot under its stamp; a rerun in the same minute replaces it."""
-    stamped = snapshot.withColumn(STAMP, F.lit(as_of).cast("timestamp_ntz"))
-    parted = rebalanced(with_partitions(stamped).drop(STAMP), DATE_PART, STAMP_PART)
-    _dynamic(parted.write.partitionBy(DATE_PART, STAMP_PART)).parquet(directory)
-
-
-def write_latest(snapshot: DataFrame, path: str) -> None:
-    """Replace the current-catalog copy."""
+def write_latest(snapshot: DataFrame, path: str) -> bool:
+    """Replace the current-catalog copy, unless the new one is empty."""
+    if snapshot.isEmpty():
+        return False
     snapshot.write.mode("overwrite").parquet(path)
+    return True
 
 
 def write_failures(failed: DataFrame, directory: str, stamp_col: str = "run_at") -> bool:
@@ -100,12 +96,13 @@ def write_failures(failed: DataFrame, directory: str, stamp_col: str = "run_at")
     return True
 
 
-def write_quarantine(malformed: DataFrame, path: str) -> None:
+def write_quarantine(malformed: DataFrame, path: str) -> bool:
     """Quarantined records, replaced per source file when a file is processed again."""
     if malformed.isEmpty():
-        return
+        return False
     parted = malformed.withColumn("quarantine_file", F.regexp_replace("file_path", r"[/\\]", "_"))
     _dynamic(rebalanced(parted, "quarantine_file").write.partitionBy("quarantine_file")).parquet(path)
+    return True
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
