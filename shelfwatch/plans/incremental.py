@@ -10,9 +10,10 @@ Layout below one root folder on shared storage:
 A batch applies every landing not yet in the log.  The stamps it touches are
 rebuilt from *all* used files of those stamps (several folders may hold parts
 of one run) and replace their history folders with dynamic partition
-overwrite.  Only then is the batch logged, so a stop at any point is repaired
-by running again: a replayed batch rewrites the same folders with the same
-rows.  The inventory report is kept as per-variant running state: each batch's
+overwrite.  A run or file left without rows gets a placeholder row instead,
+which readers skip, so that its old rows go too.  The batch is logged last,
+after the report if there is one, so a stop is repaired by running again: a
+replayed batch rewrites the same folders with the same rows.  The inventory report is kept as per-variant running state: each batch's
 new rows are folded in, and only variants with late rows or replaced runs are
 rebuilt from the stored history.
 """
@@ -86,9 +87,8 @@ class HistoryStore:
     def history(self) -> DataFrame:
         if not _exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return sinks.read_history_table(self.spark, self.history_path, HISTORY_SCHEMA).select(
-            *HISTORY_SCHEMA.fieldNames()
-        )
+        rows = sinks.read_history_table(self.spark, self.history_path, HISTORY_SCHEMA)
+        return rows.where(F.col("row_seq").isNotNull()).select(*HISTORY_SCHEMA.fieldNames())
 
     def processed(self) -> DataFrame:
         if not _exists(self.spark, self.log_path):
@@ -96,7 +96,7 @@ class HistoryStore:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).drop("quarantine_file")
+        return self.spark.read.parquet(self.quarantine_path).drop("quarantine_file").where(F.col("line_no").isNotNull())
 
     # ------------------------------------------------------------ writes
 
@@ -125,9 +125,12 @@ class HistoryStore:
         used = decided.where(F.col("accepted") & ~F.col("superseded")).select(*sf.FILE_KEY, STAMP)
         return used.join(self.processed().select(*sf.FILE_KEY), list(sf.FILE_KEY), "left_anti")
 
-    def apply(self, landed: DataFrame, batch_id: int) -> AppliedBatch | None:
+    def apply(self, landed: DataFrame, batch_id: int, report=None) -> AppliedBatch | None:
         """Apply every pending landing among ``landed`` (all landings seen so far).
 
+        ``report`` is the state from ``report_state``, brought up to date before
+        the batch is logged.
+
         Returns the new rows, the variant keys whose history changed and the
         keys whose old rows were replaced, or None when there was nothing to do.
         """
@@ -149,13 +152,19 @@ class HistoryStore:
             F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
         ).unionByName(replaced).distinct().checkpoint(eager=True)
 
-        sinks.write_history(new_rows, self.history_path)
-        sinks.write_quarantine(sf.malformed_records(rebuild, self.prefix), self.quarantine_path)
+        emptied = stamps.join(new_rows.select(STAMP).distinct(), STAMP, "left_anti")
+        sinks.write_history(new_rows.unionByName(emptied, allowMissingColumns=True), self.history_path)
+        malformed = sf.malformed_records(rebuild, self.prefix)
+        files = rebuild.select("file_path").distinct()
+        sinks.write_quarantine(malformed.unionByName(files, allowMissingColumns=True), self.quarantine_path)
+        if report is not None:
+            report.handle_batch(new_rows, batch_id, force_rebuild=replaced)
         log = todo.select(*sf.FILE_KEY, F.lit(batch_id).cast("long").alias("batch_id"))
         log.write.mode("append").parquet(self.log_path)
         todo.unpersist()
         return AppliedBatch(new_rows=new_rows, changed=changed, replaced=replaced)
 
+
 def _naive_micros(ts):
     """Microseconds of a naive timestamp since 1970-01-01 00:00, without time zones."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -15,9 +15,7 @@ def test_batches_equal_one_pass_and_replays_change_nothing(spark, sf0001, scratc
     state = store.report_state()
     state.handle_batch(store.history(), 0)
     for i, cut in enumerate(landing_batches(landed, 3), start=1):
-        applied = store.apply(up_to(landed, cut), i)
-        if applied is not None:
-            state.handle_batch(applied.new_rows, i, force_rebuild=applied.replaced)
+        store.apply(up_to(landed, cut), i, report=state)
     want = spark_rows(history_build.appended_history(spark, sf0001))
     assert spark_rows(store.history()) == want
     assert spark_rows(state.report()) == spark_rows(reports.inventory_changes(history_build.appended_history(spark, sf0001)))
@@ -27,6 +25,24 @@ def test_batches_equal_one_pass_and_replays_change_nothing(spark, sf0001, scratc
     assert store.quarantine().count() > 0
 
 
+def test_file_delivered_again_without_rows_removes_its_old_rows(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from shelfwatch.sources import snapshot_files as sf
+
+    one = sf.build_history(read_snapshot_files(spark, sf0001)).select("source_file").first()[0]
+    landed = read_snapshot_files(spark, sf0001).where(F.col("file_path") == one)
+    header = F.split("file_text", "\n")[0]
+    # The second delivery is made up for the test: the same file cut down to its header.
+    again = landed.withColumn("file_text", header).withColumn("landed_at", F.expr("landed_at + interval 1 day"))
+    store = HistoryStore(spark, f"{scratch}/store")
+    state = store.report_state()
+    store.apply(landed, 1, report=state)
+    assert store.history().count() > 0 and state.report().count() > 0
+    store.apply(landed.unionByName(again), 2, report=state)
+    assert store.history().isEmpty() and store.quarantine().isEmpty() and state.report().isEmpty()
+
+
 def test_attribute_dimension_merges_batches_like_a_full_rebuild(spark, sf0001, scratch):
     from pyspark.sql import functions as F
 
