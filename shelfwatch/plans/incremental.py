@@ -6,6 +6,7 @@ Layout below one root folder on shared storage:
 * ``quarantine/``  malformed records, partitioned by source file
 * ``processed/``   log of landings already applied (path, landing time)
 * ``report/``      per-variant inventory state (see ``streaming.inventory_state``)
+* ``replaced/``    per batch, the variants whose stored rows it replaced
 
 A batch applies every landing not yet in the log.  The stamps it touches are
 rebuilt from *all* used files of those stamps (several folders may hold parts
@@ -100,11 +101,32 @@ class HistoryStore:
 
     # ------------------------------------------------------------ writes
 
-    def initialize(self, base_history: DataFrame) -> None:
-        """Seed the store with an existing history (once; later calls do nothing)."""
-        if _exists(self.spark, self.history_path):
+    def initialize(self, base_history: DataFrame, report=None) -> None:
+        """Seed the store, and ``report`` if given, with an existing history.
+
+        The log gets an entry at the end.  Later calls then do nothing, and a
+        call after a stop starts over.
+        """
+        if not self.processed().isEmpty():
             return
         sinks.write_history(base_history.select(*HISTORY_SCHEMA.fieldNames()), self.history_path)
+        if report is not None:
+            report.handle_batch(self.history(), 0)
+        self.spark.createDataFrame([(None, None, 0)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+
+    def next_batch(self) -> int:
+        """Number of the first batch that is not logged; an interrupted batch keeps its number."""
+        return (self.processed().agg(F.max("batch_id")).first()[0] or 0) + 1
+
+    def _noted(self, replaced: DataFrame, batch_id: int) -> DataFrame:
+        """Note the variants whose rows a batch is about to replace, and add those
+        that an interrupted run of the same batch noted before it replaced them."""
+        path = f"{self.root}/replaced/{batch_id}"
+        if _exists(self.spark, path):
+            earlier = self.spark.read.schema(replaced.schema).parquet(path)
+            replaced = replaced.unionByName(earlier).distinct().checkpoint(eager=True)
+        replaced.write.mode("append").parquet(path)
+        return replaced
 
     def _rows_of_runs(self, stamps: DataFrame) -> DataFrame:
         """Stored rows of the given runs, read through the run folder column so
@@ -148,6 +170,7 @@ class HistoryStore:
         replaced = self._rows_of_runs(stamps).select(*KEY).where(
             F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
         ).distinct().checkpoint(eager=True)
+        replaced = self._noted(replaced, batch_id)
         changed = new_rows.select(*KEY).where(
             F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
         ).unionByName(replaced).distinct().checkpoint(eager=True)

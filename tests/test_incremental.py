@@ -1,5 +1,6 @@
 """The re-runnable history store: batches, replays and report upserts."""
 
+import pytest
 from compare import spark_rows
 
 from shelfwatch.operators import reports
@@ -39,10 +40,39 @@ def test_file_delivered_again_without_rows_removes_its_old_rows(spark, sf0001, s
     state = store.report_state()
     store.apply(landed, 1, report=state)
     assert store.history().count() > 0 and state.report().count() > 0
-    store.apply(landed.unionByName(again), 2, report=state)
+
+    class Stopping:
+        def handle_batch(self, *batch, **more):
+            raise InterruptedError
+
+    # The first try stops after the history was replaced and before the report is updated.
+    with pytest.raises(InterruptedError):
+        store.apply(landed.unionByName(again), store.next_batch(), report=Stopping())
+    assert state.report().count() > 0 and store.next_batch() == 2
+    store.apply(landed.unionByName(again), store.next_batch(), report=state)
     assert store.history().isEmpty() and store.quarantine().isEmpty() and state.report().isEmpty()
 
 
+def test_refresh_resumes_in_its_folder_after_a_stop(spark, sf0001, scratch, monkeypatch):
+    from shelfwatch.streaming.inventory_state import InventoryState
+
+    whole = InventoryState.handle_batch
+
+    def stopping(self, batch, batch_id, **more):
+        if batch_id == 2:
+            raise InterruptedError
+        whole(self, batch, batch_id, **more)
+
+    folder = f"{scratch}/refresh"
+    monkeypatch.setattr(InventoryState, "handle_batch", stopping)
+    with pytest.raises(InterruptedError):
+        history_build.inventory_report_refresh(spark, sf0001, state_dir=folder)
+    assert HistoryStore(spark, folder).next_batch() == 2
+    monkeypatch.undo()
+    found = history_build.inventory_report_refresh(spark, sf0001, state_dir=folder)
+    assert spark_rows(found) == spark_rows(reports.inventory_changes(history_build.appended_history(spark, sf0001)))
+
+
 def test_attribute_dimension_merges_batches_like_a_full_rebuild(spark, sf0001, scratch):
     from pyspark.sql import functions as F
 
