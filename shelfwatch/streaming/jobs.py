@@ -1,9 +1,10 @@
 """Stream jobs over the history, the landing area and the crawl pages.
 
 Each job reads its table as a file stream (micro-batches in stored order),
-maintains its result with ``GroupRecompute`` below a fresh folder in the
-session's checkpoint area, runs until the source is drained and returns the
-maintained table.
+maintains its result below ``state_dir``, runs until the source is drained and
+returns the maintained table.  A later run with the same ``state_dir`` resumes
+from its checkpoint and reads new files only.  Without ``state_dir`` a fresh
+folder in the session's checkpoint area is used.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def _schema_of(spark: SparkSession, compute, input_schema):
     return compute(spark.createDataFrame([], input_schema)).schema
 
 
-def inventory_changes_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def inventory_changes_stream(spark: SparkSession, data_dir: str, max_files: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Inventory report maintained while history rows arrive as a stream.
 
     Each variant keeps running totals; in-order snapshots are folded into
@@ -94,7 +95,7 @@ def inventory_changes_stream(spark: SparkSession, data_dir: str, max_files: int
     (see ``streaming.inventory_state``).
     """
     stream = table_stream(spark, data_dir, "stock_history", HISTORY_SCHEMA, max_files)
-    root = scratch_path(spark, "inventory-stream")
+    root = state_dir or scratch_path(spark, "inventory-stream")
     state = InventoryState(spark, root)
     run_available(stream, state.handle_batch, f"{root}/checkpoint")
     return state.report().select(*INVENTORY_REPORT_SCHEMA.fieldNames())
@@ -110,23 +111,23 @@ def stockout_alerts_keeper(spark: SparkSession, root: str) -> TailState:
     return TailState(spark, root, stockout_alerts, lambda c: c, STAMP, [*KEY, STAMP])
 
 
-def daily_sales_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def daily_sales_stream(spark: SparkSession, data_dir: str, max_files: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Daily sales maintained from the history stream.
 
     A late snapshot revises its day's close and the next observed day's
     change; revised rows are logged per batch below ``changes/``.
     """
     stream = table_stream(spark, data_dir, "stock_history", HISTORY_SCHEMA, max_files)
-    root = scratch_path(spark, "daily-sales-stream")
+    root = state_dir or scratch_path(spark, "daily-sales-stream")
     keeper = daily_sales_keeper(spark, root)
     run_available(stream, keeper.handle_batch, f"{root}/checkpoint")
     return keeper.result()
 
 
-def stockout_alerts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def stockout_alerts_stream(spark: SparkSession, data_dir: str, max_files: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Stock-out alerts from the history stream; alerts a late snapshot invalidates are withdrawn."""
     stream = table_stream(spark, data_dir, "stock_history", HISTORY_SCHEMA, max_files)
-    root = scratch_path(spark, "stockout-stream")
+    root = state_dir or scratch_path(spark, "stockout-stream")
     keeper = stockout_alerts_keeper(spark, root)
     run_available(stream, keeper.handle_batch, f"{root}/checkpoint")
     return keeper.result()
@@ -135,7 +136,7 @@ def stockout_alerts_stream(spark: SparkSession, data_dir: str, max_files: int |
 # ---------------------------------------------------------------- landing stream
 
 
-def snapshot_file_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def snapshot_file_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None, state_dir: str | None = None) -> DataFrame:
     """History built from landed files read as a stream in landing order.
 
     Landings are grouped by run stamp: every batch recomputes the stamps it
@@ -150,7 +151,7 @@ def snapshot_file_stream_ingest(spark: SparkSession, data_dir: str, max_files: i
     def rebuild(landed: DataFrame) -> DataFrame:
         return sf.build_history(landed.drop("_stamp"))
 
-    root = scratch_path(spark, "landing-stream")
+    root = state_dir or scratch_path(spark, "landing-stream")
 
     def quarantine(landed: DataFrame, batch_id: int) -> None:
         write_quarantine(sf.malformed_records(landed.drop("_stamp")), f"{root}/quarantine")
@@ -173,7 +174,7 @@ def snapshot_file_stream_ingest(spark: SparkSession, data_dir: str, max_files: i
 # ---------------------------------------------------------------- crawl stream
 
 
-def crawl_pages_stream_extract(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+def crawl_pages_stream_extract(spark: SparkSession, data_dir: str, max_files: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Snapshot rows per crawl run from pages arriving as a stream.
 
     Each batch recomputes the runs it touches from all pages of those runs
@@ -185,7 +186,7 @@ def crawl_pages_stream_extract(spark: SparkSession, data_dir: str, max_files: in
     def extract(pages: DataFrame) -> DataFrame:
         return snapshot_rows(pages, seeds)
 
-    root = scratch_path(spark, "crawl-stream")
+    root = state_dir or scratch_path(spark, "crawl-stream")
     keeper = GroupRecompute(
         spark,
         root,

@@ -45,6 +45,17 @@ def test_inventory_stream(spark, arriving):
     assert got == want
 
 
+def test_stream_resumes_from_its_folder(spark, sf0001, scratch):
+    whole = split_table(sf0001, "stock_history", f"{scratch}/all", "Snapshot_Timestamp", 2)
+    landing = f"{scratch}/landing/stock_history.parquet"
+    os.makedirs(landing)
+    for part in sorted(os.listdir(whole)):
+        pq.write_table(pq.read_table(os.path.join(whole, part)), os.path.join(landing, part))
+        found = jobs.stockout_alerts_stream(spark, f"{scratch}/landing", state_dir=f"{scratch}/state")
+    assert len(os.listdir(f"{scratch}/state/checkpoint/commits")) >= 2
+    assert spark_rows(found) == spark_rows(jobs.stockout_alerts(history_reports.read_history(spark, sf0001)))
+
+
 def test_daily_sales_stream_records_revisions(spark, arriving):
     got = spark_rows(jobs.daily_sales_stream(spark, arriving, max_files=1))
     want = spark_rows(history_reports.daily_sales(spark, arriving))
