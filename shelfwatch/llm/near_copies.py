@@ -4,9 +4,10 @@ A document is the sequence of its five-word shingles, each labelled with how
 often it has occurred before.  A sketch entry takes the three shingles with the
 smallest hash values and keeps them in text order, so two documents agree in an
 entry only if the same shingles come in the same order.  Documents that agree
-in an entry are candidates.  Each is compared with the best-connected document
-of its bucket by aligning the two shingle sequences within a band, and
-documents linked by the accepted pairs form a group.
+in an entry are candidates.  They are compared by aligning the two shingle
+sequences within a band, and documents linked by the accepted pairs form a
+group.  Each candidate first meets the best-connected document of its bucket,
+then more and more of the others, until all that remain apart were compared.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import connected_components
@@ -28,8 +29,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Entries of a sketch, and shingles in an entry.
 ENTRIES, MINIMA = 12, 3
-#: How often the members of a bucket that no hub resembled get a new hub.
-_HUB_ROUNDS = 2
+#: Buckets of more texts are divided by rare shingles if they still hold several groups.
+_SMALL_BUCKET = 8
+#: Counters for the frequency of shingles, as a power of two.
+_COUNTER_BITS = 16
 
 _NONE = np.uint64(2**64 - 1)
 
@@ -172,12 +175,104 @@ def _verified(pairs: DataFrame, labels: DataFrame, similarity: float) -> DataFra
             ]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    joined = pairs.join(labels.select(F.col("row").alias("a"), F.col("labels").alias("a_labels")), "a").join(
-        labels.select(F.col("row").alias("b"), F.col("labels").alias("b_labels")), "b"
-    )
+    ones = labels.join(pairs.select(F.col("a").alias("row")), "row", "left_semi").toDF("a", "a_labels")
+    twos = labels.join(pairs.select(F.col("b").alias("row")), "row", "left_semi").toDF("b", "b_labels")
+    joined = pairs.join(ones, "a").join(twos, "b")
     return joined.select("a", "b", "a_labels", "b_labels").mapInArrow(align, "a long, b long")
 
 
+def rarest(labels: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest shingles of a text, so many that any two similar texts have one of them in common.
+
+    Similar texts share at least ``similarity`` of the shingles of either, so
+    the shared ones cannot all lie behind the first ``1 - similarity`` of an
+    order that is the same for all texts.
+    """
+    least = int(np.ceil(similarity * len(labels) - 1e-9))
+    order = np.lexsort((labels, counts[labels >> (32 - _COUNTER_BITS)]))
+    return labels[order[: len(labels) - least + 1]]
+
+
+def _by_rare_shingles(labels: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, row``: texts that share one of their rarest shingles."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _COUNTER_BITS, dtype=np.int64)
+        for batch in batches:
+            for text in batch.column("labels"):
+                found = np.frombuffer(text.as_buffer(), "<u4") >> (32 - _COUNTER_BITS)
+                total += np.bincount(found, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
+
+    counts = np.zeros(1 << _COUNTER_BITS, dtype=np.int64)
+    for part in labels.coalesce(32).mapInArrow(count, "counts binary").toLocalIterator():
+        counts += np.frombuffer(part["counts"], np.int64)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked = [rarest(np.frombuffer(text.as_buffer(), "<u4"), counts, similarity) for text in batch.column("labels")]
+            if picked:
+                rows = np.repeat(batch.column("row").to_numpy(), [len(own) for own in picked])
+                shingles = np.concatenate(picked).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(rows)], names=["bucket", "row"])
+
+    return labels.mapInArrow(pick, "bucket long, row long")
+
+
+class _Links:
+    """Groups of linked texts, and the pairs that were compared so far."""
+
+    def __init__(self, labels: DataFrame, similarity: float):
+        self.labels, self.similarity = labels, similarity
+        self.groups = self.compared = None
+
+    def compare(self, pairs: DataFrame) -> None:
+        """Compare the pairs ``a, b`` that are new and merge the groups of similar texts."""
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if self.compared is not None:
+            pairs = pairs.join(self.compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "compared-pairs")
+        self.compared = pairs if self.compared is None else self.compared.union(pairs)
+        good = stored(_verified(pairs, self.labels, self.similarity), "near-copy-links")
+        if self.groups is None:
+            self.groups = connected_components(good)
+        elif not good.isEmpty():
+            self.groups = connected_components(self.groups.toDF("a", "b").union(good))
+
+    def open_buckets(self, members: DataFrame, reach: int) -> DataFrame:
+        """Members of buckets of more than ``reach`` texts in several groups, with their group and the largest one."""
+        found = members.where(F.col("size") > reach).join(self.groups.withColumnRenamed("node", "row"), "row", "left")
+        found = found.select("bucket", "row", "place", "size", F.coalesce("component", "row").alias("group"))
+        sizes = found.groupBy("bucket", "group").count()
+        several = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+        return stored(found.join(several.where("groups > 1").drop("groups"), "bucket"), "open-buckets")
+
+    def join_buckets(self, buckets: DataFrame, most: int | None = None) -> DataFrame:
+        """Compare the texts of each bucket until those of different groups have all met.
+
+        The texts of a bucket stand in a fixed random order.  Every round
+        doubles the distance up to which they have met, and leaves out pairs
+        that already belong together.  Returns what is open in buckets of more
+        than ``most`` texts.
+        """
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("row"), "row")
+        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        members = stored(buckets.join(sizes, "bucket").withColumn("place", F.row_number().over(order)), "bucket-places")
+        reach = 1
+        while True:
+            members = self.open_buckets(members, reach)
+            if (most is not None and reach >= most) or members.isEmpty():
+                return members
+            away = F.explode(F.sequence(F.lit(reach), F.lit(2 * reach - 1)))
+            apart = members.where("group != largest").select("bucket", "row", "group", "place", "size", away.alias("away"))
+            apart = apart.withColumn("place", F.explode(F.array(F.col("place") - F.col("away"), F.col("place") + F.col("away"))))
+            apart = apart.where("place between 1 and size").select("bucket", "place", F.col("row").alias("a"), F.col("group").alias("own"))
+            met = apart.join(members.select("bucket", "place", F.col("row").alias("b"), "group"), ["bucket", "place"])
+            self.compare(met.where("own != group"))
+            members = members.drop("group", "largest")
+            reach *= 2
+
+
 def _bucket_members(texts: DataFrame, similarity: float) -> DataFrame:
     """``bucket, row, links`` for texts that share a sketch entry with another text of like length.
 
@@ -214,19 +309,15 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = stored(_bucket_members(texts.where("shingles > 0"), similarity), "bucket-members")
     wanted = texts.join(members.select("row").distinct(), "row")
     labels = _shingles_of(docs, wanted)
-    links = None
-    for _ in range(_HUB_ROUNDS):
-        hubs = members.groupBy("bucket").agg(F.max(F.struct("links", -F.col("row"))).alias("hub"), F.count("*").alias("size"))
-        hubs = hubs.where("size > 1").select("bucket", (-F.col("hub")["col2"]).alias("hub"))
-        tried = members.join(hubs, "bucket").where("row != hub")
-        pairs = tried.select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct()
-        good = stored(_verified(pairs, labels, similarity).distinct(), "near-copy-links")
-        links = good if links is None else links.union(good)
-        members = stored(
-            tried.join(good, (tried["row"] == good["a"]) & (tried["hub"] == good["b"]), "left_anti").drop("hub"),
-            "bucket-members",
-        )
-    groups = connected_components(links).withColumnsRenamed({"node": "first_row"})
+    links = _Links(labels, similarity)
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("links", -F.col("row"))).alias("hub"))
+    hubs = hubs.select("bucket", (-F.col("hub")["col2"]).alias("hub"))
+    links.compare(members.join(hubs, "bucket").where("row != hub").select(F.col("row").alias("a"), F.col("hub").alias("b")))
+    large = links.join_buckets(members.select("bucket", "row"), _SMALL_BUCKET)
+    if not large.isEmpty():
+        links.labels = stored(labels.join(large, "row", "left_semi"), "document-shingles")
+        links.join_buckets(_by_rare_shingles(links.labels, similarity))
+    groups = links.groups.withColumnsRenamed({"node": "first_row"})
     named = (
         sketches.join(copies, "content")
         .join(groups, "first_row", "left")

@@ -104,5 +104,22 @@ def test_near_copies_are_grouped_and_reordered_text_is_not(make_docs):
     assert next(r.group_id for r in found if r.doc_id == 6) == 6
 
 
+def test_groups_of_edited_copies_match_a_comparison_of_all_pairs(make_docs):
+    # Invented texts: copies of one text that is not among them, with up to nine changed words each.
+    base, draw, rows = words(5, 300), random.Random(5), []
+    for copy in range(20):
+        edited = list(base)
+        for at in draw.sample(range(300), draw.randint(1, 9)):
+            edited[at] = f"new{draw.randrange(10**6)}"
+        rows.append((copy, " ".join(edited)))
+    shingles = [np.array([hash(tuple(t.split()[i : i + 5])) for i in range(296)]) for _, t in rows]
+    group = list(range(20))
+    for a, b in itertools.combinations(range(20), 2):
+        if near_copies.aligned_similarity(shingles[a], shingles[b]) >= 0.8:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = near_copies.near_copies(make_docs(rows)).collect()
+    assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
+
+
 def test_no_documents_have_no_near_copies(make_docs):
     assert near_copies.near_copies(make_docs([])).count() == 0
