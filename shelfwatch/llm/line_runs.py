@@ -1,8 +1,8 @@
 """Delete runs of lines that occurred earlier in the corpus.
 
-Every line is hashed.  Winnowing picks the smallest hash of each window of
-successive lines as a fingerprint, so two documents that share a run as long as
-a window share a fingerprint in it.  Each fingerprint is joined with its first
+Every pair of successive lines is hashed.  Winnowing picks the smallest hash of
+each window of lines as a fingerprint, so two documents that share a run as long
+as a window share a fingerprint in it.  Each fingerprint is joined with its first
 occurrence in the corpus, the match is extended line by line both ways, and the
 later copy of a long enough run is deleted.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.storage import stored
-from shelfwatch.llm.textarrays import Texts, text_slices
+from shelfwatch.llm.textarrays import Texts, mix, text_slices
 
 #: Successive lines of a window; shorter repeated runs stay.
 WINDOW_LINES = 2
@@ -31,6 +31,12 @@ def fingerprints(hashes: np.ndarray, window: int) -> list[int]:
     return np.unique(len(hashes) - 1 - (np.arange(len(views)) + views.argmin(axis=1))).tolist()
 
 
+def line_pairs(lines: np.ndarray) -> np.ndarray:
+    """A hash of each line with the next one."""
+    values = lines.view(np.uint64)
+    return mix(mix(values[:-1], seed=5) + values[1:]).view(np.int64)
+
+
 def repeated_run(lines: np.ndarray, other: np.ndarray, place: int, other_place: int) -> tuple[int, int]:
     """Extend a common line both ways; returns the first and last place of the run in ``lines``."""
     first = last = 0
@@ -43,7 +49,7 @@ def repeated_run(lines: np.ndarray, other: np.ndarray, place: int, other_place:
 
 
 def _line_table(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, lines, prints``: the hashes of a document's lines with a word, and its fingerprints."""
+    """``doc_id, lines, prints, marks``: hashes of a document's lines with a word, places and hashes of its fingerprints."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -54,17 +60,20 @@ def _line_table(docs: DataFrame, window: int) -> DataFrame:
             hashes = texts.hashes(starts[filled], ends[filled]).view(np.int64)
             cuts = np.cumsum(np.bincount(owner[filled], minlength=texts.count))[:-1]
             each = np.split(hashes, cuts)
+            hashed = [line_pairs(lines) if window > 1 else lines for lines in each]
+            prints = [fingerprints(own, max(window - 1, 1)) for own in hashed]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(each, pa.list_(pa.int64())),
-                    pa.array([fingerprints(lines, window) for lines in each], pa.list_(pa.int32())),
+                    pa.array(prints, pa.list_(pa.int32())),
+                    pa.array([own[places] for own, places in zip(hashed, prints)], pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "lines", "prints"],
+                names=["doc_id", "lines", "prints", "marks"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.mapInArrow(read, f"doc_id {kind}, lines array<long>, prints array<int>"), "document-lines")
+    return stored(docs.mapInArrow(read, f"doc_id {kind}, lines array<long>, prints array<int>, marks array<long>"), "document-lines")
 
 
 def repeated_runs(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
@@ -79,8 +88,8 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     table = _line_table(docs, window).dropDuplicates(["doc_id"])
-    marks = table.select("doc_id", "lines", F.explode("prints").alias("place")).select(
-        "doc_id", "place", F.get("lines", F.col("place")).alias("mark")
+    marks = table.select("doc_id", F.explode(F.arrays_zip("prints", "marks")).alias("print")).select(
+        "doc_id", F.col("print.prints").alias("place"), F.col("print.marks").alias("mark")
     )
     first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"))
     later = (

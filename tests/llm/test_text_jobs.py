@@ -174,6 +174,12 @@ def test_later_line_runs_are_deleted(make_docs):
     assert len(found) == len(rows) and line_runs.drop_repeated_lines(make_docs([])).count() == 0
 
 
+def test_run_goes_although_its_lines_first_stood_apart(make_docs):
+    rows = [(1, "b\nx\nc"), (2, "b\nc\ny"), (3, "z\nb\nc")]
+    found = line_runs.drop_repeated_lines(make_docs(rows)).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "b\nx\nc", 2: "b\nc\ny", 3: "z"}
+
+
 def test_only_the_longest_log_of_a_chat_is_rendered(spark):
     # Invented chats: 1 and 2 are earlier logs of 3; 4 repeats 5; 6 has nulls.
     talk = [(0, "user", "hi"), (1, "assistant", "hello <|im_end|>"), (2, "user", "bye")]
