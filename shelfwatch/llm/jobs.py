@@ -16,6 +16,7 @@ from shelfwatch.llm import (
     packing,
     passages,
     quality,
+    toxicity,
 )
 
 
@@ -84,3 +85,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occurred earlier in the corpus."""
     return line_runs.drop_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity_model(docs, _table(spark, data_dir, "labels").where(~held))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held.alias("held_out"), "score", "predicted", "clauses")
