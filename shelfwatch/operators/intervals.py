@@ -165,6 +165,57 @@ def variant_attribute_history(history: DataFrame) -> DataFrame:
     return attribute_intervals(collapsed)
 
 
+def merged_intervals(
+    current: DataFrame, points: DataFrame, replaced: DataFrame, observed: DataFrame | None, columns=SCD_COLUMNS
+) -> DataFrame:
+    """Attribute intervals after new observations are spliced into them.
+
+    ``current`` holds intervals as ``attribute_intervals`` returns them,
+    ``points`` the new collapsed snapshots and ``replaced`` the key and stamp of
+    observations that they replace or that are gone.  Only the beginnings of
+    intervals matter: a new observation can begin one, and so can the
+    observation right after it.  Where that one lies inside an old interval, it
+    is looked up in ``observed``, the key and stamp of every observation;
+    None will do if all new stamps are later than all old ones.
+
+    The snapshots behind the old intervals are not read.
+    """
+    spot = [*KEY, STAMP]
+    values = F.struct(*columns)
+    none = F.lit(None)
+    changed = points.select(*spot).unionByName(replaced.select(*spot))
+    events = (
+        current.select(*KEY, F.col("valid_from").alias(STAMP), values.alias("old"), none.alias("new"), F.lit(False).alias("changed"))
+        .unionByName(points.select(*spot, none.alias("old"), values.alias("new"), F.lit(True).alias("changed")))
+        .unionByName(replaced.select(*spot, none.alias("old"), none.alias("new"), F.lit(True).alias("changed")))
+    )
+    if observed is not None:
+        first = changed.agg(F.min(STAMP)).scalar()
+        marked = (
+            observed.select(*spot, F.lit(False).alias("changed")).where(F.col(STAMP) >= first)
+            .unionByName(changed.withColumn("changed", F.lit(True)))
+            .groupBy(*spot).agg(F.max("changed").alias("changed"))
+        )
+        following = marked.repartition(*KEY).withColumn("after", F.lag("changed").over(series.variant_window()))
+        events = events.unionByName(
+            following.where("after and not changed").select(*spot, none.alias("old"), none.alias("new"), F.lit(False).alias("changed"))
+        )
+    w = series.variant_window()
+    known = (
+        events.repartition(*KEY).groupBy(*spot)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"), F.max("changed").alias("changed"))
+        .withColumn("before", F.last("old", ignorenulls=True).over(w))
+        .withColumn("now", F.when(F.col("changed"), F.col("new")).otherwise(F.col("before")))
+        .where(F.col("now").isNotNull())
+    )
+    previous = F.lag("now").over(w)
+    begins = known.withColumn("begins", previous.isNull() | ~F.col("now").eqNullSafe(previous)).where("begins")
+    end = F.lead(STAMP).over(w)
+    return begins.select(
+        *KEY, F.col(STAMP).alias("valid_from"), end.alias("valid_to"), end.isNull().alias("is_current"), "now.*"
+    )
+
+
 def variant_lifecycle(history: DataFrame) -> DataFrame:
     """First and last sighting, snapshot and day counts, and presence in the latest run."""
     collapsed = series.collapse_snapshot(history, attributes=())

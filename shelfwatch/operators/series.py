@@ -29,7 +29,7 @@ from shelfwatch.functions.expressions import (
     units_sold,
     weekday_name,
 )
-from shelfwatch.schemas import KEY, ORDER, STAMP
+from shelfwatch.schemas import KEY, ORDER, SOURCE, STAMP
 
 # Columns that collapse to their last non-null value within a snapshot.
 ATTRIBUTE_COLUMNS = (
@@ -55,6 +55,11 @@ def key_complete(history: DataFrame) -> DataFrame:
     )
 
 
+def listing_order(history: DataFrame) -> Column:
+    """Order of a snapshot's rows: by ``row_seq``; of several files the greater path is later."""
+    return F.struct(ORDER, SOURCE) if SOURCE in history.columns else F.col(ORDER)
+
+
 def collapse_snapshot(
     history: DataFrame,
     attributes: Sequence[str] = ATTRIBUTE_COLUMNS,
@@ -64,13 +69,13 @@ def collapse_snapshot(
 
     Repeated listings of a variant in one snapshot are merged: quantities are
     summed (an all-null quantity counts as 0), every other column takes its
-    last non-null value in file order (``row_seq``), and ``n_rows`` counts the
+    last non-null value in file order (``listing_order``), and ``n_rows`` counts the
     merged rows.
     """
     aggs: list[Column] = [
         F.coalesce(F.sum("Variant_Qty"), F.lit(0)).cast("long").alias("Variant_Qty")
     ]
-    aggs += [last_non_null(c, ORDER).alias(c) for c in (*attributes, *extra)]
+    aggs += [last_non_null(c, listing_order(history)).alias(c) for c in (*attributes, *extra)]
     aggs.append(F.count(F.lit(1)).alias("n_rows"))
     return key_complete(history).groupBy(*KEY, STAMP).agg(*aggs)
 

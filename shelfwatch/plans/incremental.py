@@ -1,22 +1,25 @@
-"""Incremental maintenance of the history and the inventory report.
+"""Incremental maintenance of the history and of tables derived from it.
 
 Layout below one root folder on shared storage:
 
-* ``history/``     Parquet, partitioned by run date and run stamp
+* ``history/``     added and replaced runs, partitioned by run date and run stamp
 * ``quarantine/``  malformed records, partitioned by source file
 * ``processed/``   log of landings already applied (path, landing time)
 * ``report/``      per-variant inventory state (see ``streaming.inventory_state``)
-* ``replaced/``    per batch, the variants whose stored rows it replaced
+* ``attributes/``  intervals of unchanged variant attributes
+* ``replaced/``    per batch, the variants and runs whose rows it replaced
+
+The history that was there before stays where it is.  Its runs are read from
+there unless ``history/`` holds a newer version.
 
 A batch applies every landing not yet in the log.  The stamps it touches are
 rebuilt from *all* used files of those stamps (several folders may hold parts
 of one run) and replace their history folders with dynamic partition
 overwrite.  A run or file left without rows gets a placeholder row instead,
-which readers skip, so that its old rows go too.  The batch is logged last,
-after the report if there is one, so a stop is repaired by running again: a
-replayed batch rewrites the same folders with the same rows.  The inventory report is kept as per-variant running state: each batch's
-new rows are folded in, and only variants with late rows or replaced runs are
-rebuilt from the stored history.
+which readers skip, so that its old rows go too.  A follower (the inventory
+report or the attribute dimension) then takes in the new rows.  The batch is
+logged last, so a stop is repaired by running again: a replayed batch rewrites
+the same folders with the same rows.
 """
 
 from __future__ import annotations
@@ -27,9 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwatch.functions.expressions import STAMP_FORMAT
+from shelfwatch.operators import intervals, series
 from shelfwatch.plans.history_build import as_history_rows
-from shelfwatch.schemas import HISTORY_SCHEMA, KEY, STAMP
+from shelfwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, KEY, STAMP, STORED_SCHEMA
+from shelfwatch.session import checkpoint_root
 from shelfwatch.sources import sinks
 from shelfwatch.sources import snapshot_files as sf
 
@@ -41,10 +45,10 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+
 @dataclass
 class AppliedBatch:
     new_rows: DataFrame
-    changed: DataFrame
     replaced: DataFrame
 
 
@@ -57,9 +61,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class HistoryStore:
+    """A history kept below ``root``, on top of the ``base`` history that was there before."""
+
     spark: SparkSession
     root: str
     prefix: str = sf.PREFIX
+    base: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        checkpoint_root(self.spark)
 
     @property
     def history_path(self) -> str:
@@ -81,15 +91,23 @@ class HistoryStore:
         """Inventory state whose rebuilds read this store's (already replaced) history."""
         from shelfwatch.streaming.inventory_state import InventoryState
 
-        return InventoryState(self.spark, self.report_path, rows_source=self.history)
+        return InventoryState(self.spark, self.report_path, rows_source=self.rows)
 
     # ------------------------------------------------------------ reads
 
+    def rows(self) -> DataFrame:
+        """All rows with the file they came from."""
+        base = self.base if self.base is not None else self.spark.createDataFrame([], HISTORY_SCHEMA)
+        if _exists(self.spark, self.history_path):
+            own = sinks.read_history_table(self.spark, self.history_path, STORED_SCHEMA)
+            base = base.join(own.select(STAMP).distinct(), STAMP, "left_anti").select(*HISTORY_COLUMNS)
+            own = own.where(F.col("row_seq").isNotNull())
+        else:
+            own = self.spark.createDataFrame([], STORED_SCHEMA)
+        return base.select(*HISTORY_COLUMNS).unionByName(own, allowMissingColumns=True)
+
     def history(self) -> DataFrame:
-        if not _exists(self.spark, self.history_path):
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        rows = sinks.read_history_table(self.spark, self.history_path, HISTORY_SCHEMA)
-        return rows.where(F.col("row_seq").isNotNull()).select(*HISTORY_SCHEMA.fieldNames())
+        return self.rows().select(*HISTORY_COLUMNS)
 
     def processed(self) -> DataFrame:
         if not _exists(self.spark, self.log_path):
@@ -101,64 +119,69 @@ class HistoryStore:
 
     # ------------------------------------------------------------ writes
 
-    def initialize(self, base_history: DataFrame, report=None) -> None:
-        """Seed the store, and ``report`` if given, with an existing history.
+    def initialize(self, follower=None) -> None:
+        """Let ``follower`` take in the base history.
 
         The log gets an entry at the end.  Later calls then do nothing, and a
         call after a stop starts over.
         """
         if not self.processed().isEmpty():
             return
-        sinks.write_history(base_history.select(*HISTORY_SCHEMA.fieldNames()), self.history_path)
-        if report is not None:
-            report.handle_batch(self.history(), 0)
-        self.spark.createDataFrame([(None, None, 0)], LOG_SCHEMA).write.mode("append").parquet(self.log_path)
+        if follower is not None:
+            follower.handle_batch(self.rows(), 0)
+        self._log(self.spark.createDataFrame([(None, None)], "file_path string, landed_at timestamp_ntz"), 0)
+
+    def _log(self, landings: DataFrame, batch_id: int) -> None:
+        entries = landings.select(*sf.FILE_KEY, F.lit(batch_id).cast("long").alias("batch_id"))
+        entries.write.mode("append").parquet(self.log_path)
 
     def next_batch(self) -> int:
         """Number of the first batch that is not logged; an interrupted batch keeps its number."""
         return (self.processed().agg(F.max("batch_id")).first()[0] or 0) + 1
 
-    def _noted(self, replaced: DataFrame, batch_id: int) -> DataFrame:
-        """Note the variants whose rows a batch is about to replace, and add those
-        that an interrupted run of the same batch noted before it replaced them."""
+    def _noted(self, stamps: DataFrame, batch_id: int) -> DataFrame:
+        """Note which variants have rows in the runs that a batch is about to replace.
+
+        Those that an interrupted run of the same batch noted are added.
+        """
+        first, last = stamps.agg(F.min(STAMP).cast("string"), F.max(STAMP).cast("string")).first()
+        bounds = (F.lit(stamp).cast("timestamp_ntz") for stamp in (first, last))
+        old = series.key_complete(self.rows().where(F.col(STAMP).between(*bounds)))
+        replaced = old.join(stamps, STAMP, "left_semi").select(*KEY, STAMP).distinct()
         path = f"{self.root}/replaced/{batch_id}"
         if _exists(self.spark, path):
-            earlier = self.spark.read.schema(replaced.schema).parquet(path)
-            replaced = replaced.unionByName(earlier).distinct().checkpoint(eager=True)
+            replaced = replaced.unionByName(self.spark.read.schema(replaced.schema).parquet(path)).distinct()
+        replaced = replaced.checkpoint(eager=True)
         replaced.write.mode("append").parquet(path)
         return replaced
 
-    def _rows_of_runs(self, stamps: DataFrame) -> DataFrame:
-        """Stored rows of the given runs, read through the run folder column so
-        that only those folders are scanned."""
-        if not _exists(self.spark, self.history_path):
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        schema = T.StructType(
-            HISTORY_SCHEMA.fields
-            + [T.StructField(sinks.DATE_PART, T.DateType()), T.StructField(sinks.STAMP_PART, T.StringType())]
-        )
-        raw = self.spark.read.schema(schema).parquet(self.history_path)
-        parts = stamps.select(F.date_format(STAMP, STAMP_FORMAT).alias(sinks.STAMP_PART)).distinct()
-        return raw.join(parts, sinks.STAMP_PART, "left_semi").select(*HISTORY_SCHEMA.fieldNames())
-
     def pending(self, landed: DataFrame) -> DataFrame:
         """Used landings (latest version of each accepted path) not yet applied."""
         decided = sf.snapshot_discovery(landed, self.prefix)
         used = decided.where(F.col("accepted") & ~F.col("superseded")).select(*sf.FILE_KEY, STAMP)
         return used.join(self.processed().select(*sf.FILE_KEY), list(sf.FILE_KEY), "left_anti")
 
-    def apply(self, landed: DataFrame, batch_id: int, report=None) -> AppliedBatch | None:
-        """Apply every pending landing among ``landed`` (all landings seen so far).
+    def replace_runs(self, new_rows: DataFrame, stamps: DataFrame, batch_id: int, follower=None) -> DataFrame:
+        """Store ``new_rows`` as the only rows of the runs in ``stamps``, then inform ``follower``.
+
+        Returns the key and stamp of the observations that were there before.
+        """
+        replaced = self._noted(stamps, batch_id)
+        emptied = stamps.join(new_rows.select(STAMP).distinct(), STAMP, "left_anti")
+        sinks.write_history(new_rows.unionByName(emptied, allowMissingColumns=True), self.history_path)
+        if follower is not None:
+            follower.handle_batch(new_rows, batch_id, force_rebuild=replaced)
+        return replaced
 
-        ``report`` is the state from ``report_state``, brought up to date before
-        the batch is logged.
+    def apply(self, landed: DataFrame, batch_id: int, follower=None) -> AppliedBatch | None:
+        """Apply every pending landing among ``landed`` (all landings seen so far).
 
-        Returns the new rows, the variant keys whose history changed and the
-        keys whose old rows were replaced, or None when there was nothing to do.
+        ``follower`` is brought up to date before the batch is logged.  Returns
+        the new rows and the observations whose old rows were replaced, or None
+        when there was nothing to do.
         """
-        todo = self.pending(landed).cache()
+        todo = self.pending(landed).checkpoint(eager=True)
         if todo.isEmpty():
-            todo.unpersist()
             return None
         stamps = todo.select(STAMP).distinct()
         used = sf.used_files(landed, self.prefix)
@@ -166,26 +189,12 @@ class HistoryStore:
         # reads the stored result.
         rebuild = used.join(stamps, STAMP, "left_semi").drop(STAMP).checkpoint(eager=True)
         new_rows = as_history_rows(sf.build_history(rebuild, self.prefix)).checkpoint(eager=True)
-
-        replaced = self._rows_of_runs(stamps).select(*KEY).where(
-            F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
-        ).distinct().checkpoint(eager=True)
-        replaced = self._noted(replaced, batch_id)
-        changed = new_rows.select(*KEY).where(
-            F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull()
-        ).unionByName(replaced).distinct().checkpoint(eager=True)
-
-        emptied = stamps.join(new_rows.select(STAMP).distinct(), STAMP, "left_anti")
-        sinks.write_history(new_rows.unionByName(emptied, allowMissingColumns=True), self.history_path)
         malformed = sf.malformed_records(rebuild, self.prefix)
         files = rebuild.select("file_path").distinct()
         sinks.write_quarantine(malformed.unionByName(files, allowMissingColumns=True), self.quarantine_path)
-        if report is not None:
-            report.handle_batch(new_rows, batch_id, force_rebuild=replaced)
-        log = todo.select(*sf.FILE_KEY, F.lit(batch_id).cast("long").alias("batch_id"))
-        log.write.mode("append").parquet(self.log_path)
-        todo.unpersist()
-        return AppliedBatch(new_rows=new_rows, changed=changed, replaced=replaced)
+        replaced = self.replace_runs(new_rows, stamps, batch_id, follower)
+        self._log(todo, batch_id)
+        return AppliedBatch(new_rows=new_rows, replaced=replaced)
 
 
 def _naive_micros(ts):
@@ -212,23 +221,53 @@ def up_to(landed: DataFrame, cutoff_micros: int) -> DataFrame:
     return landed.where(_naive_micros(F.col("landed_at")) <= F.lit(cutoff_micros))
 
 
-def attribute_dimension(spark: SparkSession, root: str):
-    """The variant attribute dimension (one row per interval of unchanged price,
-    titles, handle and flags) kept below ``root``.
+class AttributeDimension:
+    """Intervals of unchanged variant attributes, kept in step with a history store.
 
-    ``handle_batch(rows, batch_id)`` merges a batch of history rows: the
-    variants it touches get their intervals recomputed from every stored row,
-    which closes the previous current interval (its ``valid_to`` and
-    ``is_current`` change) and opens the new ones.  Changed and withdrawn
-    intervals are logged per batch.
+    The table lies in one of two folders.  A batch writes the other one in full
+    and then logs it as the current one, so readers never see half a batch and
+    a replayed batch gives the same table.
     """
-    from shelfwatch.operators import intervals, series
-    from shelfwatch.streaming.recompute import GroupRecompute
 
-    def compute(history: DataFrame) -> DataFrame:
-        return intervals.attribute_intervals(series.by_variant(series.collapse_snapshot(history)))
+    def __init__(self, store: HistoryStore):
+        self.store, self.spark = store, store.spark
+        self.root = f"{store.root}/attributes"
 
-    schema = compute(spark.createDataFrame([], HISTORY_SCHEMA)).schema
-    return GroupRecompute(
-        spark, root, KEY, HISTORY_SCHEMA, compute, schema, track_changes=True, result_key=[*KEY, "valid_from"]
-    )
+    def _merged(self) -> tuple[int, str] | None:
+        """Number of the last merged batch and the greatest stamp seen so far."""
+        if not _exists(self.spark, f"{self.root}/merged"):
+            return None
+        log = self.spark.read.schema("batch_id long, seen_to string").parquet(f"{self.root}/merged")
+        row = log.agg(F.max(F.struct("batch_id", "seen_to")).alias("last"), F.max("seen_to").alias("seen_to")).first()
+        return row["last"]["batch_id"], row["seen_to"]
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/version-{batch_id % 2}"
+
+    def result(self) -> DataFrame:
+        """The current table."""
+        merged = self._merged()
+        if merged is None:
+            return intervals.variant_attribute_history(self.spark.createDataFrame([], HISTORY_SCHEMA))
+        return self.spark.read.parquet(self._folder(merged[0]))
+
+    def handle_batch(self, rows: DataFrame, batch_id: int, force_rebuild: DataFrame | None = None) -> None:
+        """Merge a batch of history rows; ``force_rebuild`` lists observations that it replaces."""
+        merged = self._merged()
+        if merged is not None and merged[0] >= batch_id:
+            return
+        if merged is None:
+            table = intervals.variant_attribute_history(rows)
+        else:
+            points = series.collapse_snapshot(rows)
+            replaced = force_rebuild if force_rebuild is not None else points.select(*KEY, STAMP).limit(0)
+            touched = points.select(STAMP).unionByName(replaced.select(STAMP))
+            first = touched.agg(F.min(STAMP).cast("string")).first()[0]
+            late = first is not None and first <= (merged[1] or "")
+            observed = series.key_complete(self.store.rows()) if late else None
+            table = intervals.merged_intervals(self.result(), points, replaced, observed)
+        table.write.mode("overwrite").parquet(self._folder(batch_id))
+        seen_to = rows.agg(F.max(STAMP).cast("string").alias("seen_to"))
+        seen_to.select(F.lit(batch_id).cast("long").alias("batch_id"), "seen_to").write.mode("append").parquet(
+            f"{self.root}/merged"
+        )

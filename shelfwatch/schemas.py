@@ -49,12 +49,16 @@ HISTORY_SCHEMA = T.StructType(
 )
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 
+# Rows of a kept history also name the file they came from (null for other rows).
+SOURCE = "source_file"
+STORED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField(SOURCE, T.StringType())])
+
 # History rows built from landed files carry their origin instead of row_seq.
 FILE_HISTORY_SCHEMA = T.StructType(
     SNAPSHOT_FIELDS
     + [
         T.StructField(STAMP, T.TimestampNTZType()),
-        T.StructField("source_file", T.StringType()),
+        T.StructField(SOURCE, T.StringType()),
         T.StructField("line_no", T.LongType()),
     ]
 )

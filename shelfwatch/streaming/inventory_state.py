@@ -185,12 +185,12 @@ class InventoryState:
         ``force_rebuild`` lists variant keys to rebuild from their stored rows
         even if the batch brings none of their rows (their old rows changed).
         """
-        rows = series.key_complete(batch.select(*HISTORY_SCHEMA.fieldNames()))
+        rows = series.key_complete(batch)
         forced = force_rebuild.select(*KEY).distinct() if force_rebuild is not None else None
         if rows.isEmpty() and (forced is None or forced.isEmpty()):
             return
         if self.rows_source is None:
-            staged = rows.withColumn(BUCKET, self.bucket())
+            staged = rows.select(*HISTORY_SCHEMA.fieldNames()).withColumn(BUCKET, self.bucket())
             _overwrite(staged.withColumn(BATCH, F.lit(batch_id).cast("long")), [BUCKET, BATCH], self.rows_path)
 
         points = series.collapse_snapshot(rows).checkpoint(eager=True)
@@ -221,7 +221,7 @@ class InventoryState:
             )
         else:
             source = self.rows_source()
-        stored = source.join(rebuild_keys, list(KEY), "left_semi").select(*HISTORY_SCHEMA.fieldNames())
+        stored = source.join(rebuild_keys, list(KEY), "left_semi")
         rebuilt = state_from_points(series.collapse_snapshot(stored))
 
         placeholders = buckets.select(

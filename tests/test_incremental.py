@@ -1,23 +1,26 @@
 """The re-runnable history store: batches, replays and report upserts."""
 
+import random
+
 import pytest
 from compare import spark_rows
+from fixtures import history_row, ts
 
-from shelfwatch.operators import reports
+from shelfwatch.operators import intervals, reports, series
 from shelfwatch.plans import history_build
-from shelfwatch.plans.incremental import HistoryStore, landing_batches, up_to
+from shelfwatch.plans.incremental import AttributeDimension, HistoryStore, landing_batches, up_to
+from shelfwatch.schemas import HISTORY_SCHEMA, STORED_SCHEMA
 from shelfwatch.sources.tables import read_history, read_snapshot_files
 
 
 def test_batches_equal_one_pass_and_replays_change_nothing(spark, sf0001, scratch):
     landed = read_snapshot_files(spark, sf0001)
-    store = HistoryStore(spark, f"{scratch}/store")
-    store.initialize(read_history(spark, sf0001))
+    store = HistoryStore(spark, f"{scratch}/store", base=read_history(spark, sf0001))
     state = store.report_state()
-    state.handle_batch(store.history(), 0)
+    store.initialize(state)
     for i, cut in enumerate(landing_batches(landed, 3), start=1):
-        store.apply(up_to(landed, cut), i, report=state)
-    want = spark_rows(history_build.appended_history(spark, sf0001))
+        store.apply(up_to(landed, cut), i, state)
+    want = spark_rows(history_build.appended_history(spark, sf0001).drop("source_file"))
     assert spark_rows(store.history()) == want
     assert spark_rows(state.report()) == spark_rows(reports.inventory_changes(history_build.appended_history(spark, sf0001)))
     # Nothing new: no change, and the log says so.
@@ -38,7 +41,7 @@ def test_file_delivered_again_without_rows_removes_its_old_rows(spark, sf0001, s
     again = landed.withColumn("file_text", header).withColumn("landed_at", F.expr("landed_at + interval 1 day"))
     store = HistoryStore(spark, f"{scratch}/store")
     state = store.report_state()
-    store.apply(landed, 1, report=state)
+    store.apply(landed, 1, state)
     assert store.history().count() > 0 and state.report().count() > 0
 
     class Stopping:
@@ -47,9 +50,9 @@ def test_file_delivered_again_without_rows_removes_its_old_rows(spark, sf0001, s
 
     # The first try stops after the history was replaced and before the report is updated.
     with pytest.raises(InterruptedError):
-        store.apply(landed.unionByName(again), store.next_batch(), report=Stopping())
+        store.apply(landed.unionByName(again), store.next_batch(), Stopping())
     assert state.report().count() > 0 and store.next_batch() == 2
-    store.apply(landed.unionByName(again), store.next_batch(), report=state)
+    store.apply(landed.unionByName(again), store.next_batch(), state)
     assert store.history().isEmpty() and store.quarantine().isEmpty() and state.report().isEmpty()
 
 
@@ -73,22 +76,46 @@ def test_refresh_resumes_in_its_folder_after_a_stop(spark, sf0001, scratch, monk
     assert spark_rows(found) == spark_rows(reports.inventory_changes(history_build.appended_history(spark, sf0001)))
 
 
-def test_attribute_dimension_merges_batches_like_a_full_rebuild(spark, sf0001, scratch):
-    from pyspark.sql import functions as F
+def test_only_added_runs_are_stored(spark, sf0001, scratch):
+    found = history_build.history_incremental_append(spark, sf0001, state_dir=f"{scratch}/state")
+    stored = spark.read.parquet(f"{scratch}/state/history")
+    landed = history_build.build_history(spark, sf0001)
+    assert stored.select("Snapshot_Timestamp").distinct().count() == landed.select("Snapshot_Timestamp").distinct().count()
+    assert found.count() == read_history(spark, sf0001).count() + landed.count()
+
+
+@pytest.mark.parametrize("n_batches", [1, 3])
+def test_attribute_dimension_equals_a_full_rebuild(spark, sf0001, scratch, n_batches):
+    want = spark_rows(intervals.variant_attribute_history(history_build.appended_history(spark, sf0001)))
+    folder = f"{scratch}/dimension"
+    found = history_build.attribute_dimension_merge(spark, sf0001, n_batches, folder)
+    assert spark_rows(found) == want
+    assert spark_rows(history_build.attribute_dimension_merge(spark, sf0001, n_batches, folder)) == want
 
-    from shelfwatch.operators import intervals
-    from shelfwatch.plans.incremental import attribute_dimension
-
-    hist = read_history(spark, sf0001)
-    dim = attribute_dimension(spark, f"{scratch}/dim")
-    stamps = [r[0] for r in hist.select("Snapshot_Timestamp").distinct().orderBy("Snapshot_Timestamp").collect()]
-    a, b = stamps[len(stamps) // 3], stamps[2 * len(stamps) // 3]
-    ts = F.col("Snapshot_Timestamp")
-    # The middle slice arrives last, so its snapshots are late.
-    dim.handle_batch(hist.where(ts < a), 0)
-    dim.handle_batch(hist.where(ts >= b), 1)
-    dim.handle_batch(hist.where((ts >= a) & (ts < b)), 2)
-    dim.handle_batch(hist.where((ts >= a) & (ts < b)), 2)  # a replayed batch changes nothing
-    assert spark_rows(dim.result()) == spark_rows(intervals.variant_attribute_history(hist))
-    closed = dim.changes().where("batch_id = 2 and change = 'upsert'").count()
-    assert closed > 0
+
+def test_attribute_dimension_with_late_replaced_and_emptied_runs(spark, scratch):
+    draw = random.Random(3)
+    stamps = [f"2025-06-{day:02d} 09:00" for day in range(1, 16)]
+
+    def run(stamp):
+        return [history_row(k, 1, f"v{k}", stamp, 1, draw.choice(["1", "2", None])) for k in range(8) if draw.random() < 0.8]
+
+    store = HistoryStore(spark, f"{scratch}/store")
+    dimension = AttributeDimension(store)
+    runs, order = {}, [*stamps[5:8], *stamps[:2], *stamps[8:], *stamps[2:5], *draw.choices(stamps, k=6)]
+    for batch_id, start in enumerate(range(0, len(order), 3), start=1):
+        chosen = sorted(set(order[start : start + 3]))
+        fresh = {stamp: run(stamp) if draw.random() < 0.8 else [] for stamp in chosen}
+        runs |= fresh
+        rows = spark.createDataFrame([row for part in fresh.values() for row in part], HISTORY_SCHEMA)
+        named = spark.createDataFrame([(ts(stamp),) for stamp in chosen], "Snapshot_Timestamp timestamp_ntz")
+        for _ in range(2):  # the second time as after a stop
+            store.replace_runs(rows, named, batch_id, dimension)
+        whole = spark.createDataFrame([row for part in runs.values() for row in part], HISTORY_SCHEMA)
+        assert spark_rows(dimension.result()) == spark_rows(intervals.variant_attribute_history(whole)), batch_id
+
+
+def test_of_equal_lines_the_greater_file_path_is_later(spark):
+    rows = [(*history_row(1, 1, "Red", "2025-06-28 09:00", 1, price), path) for price, path in (("5", "b"), ("7", "a"), ("9", None))]
+    collapsed = series.collapse_snapshot(spark.createDataFrame(rows, STORED_SCHEMA)).first()
+    assert (collapsed.Variant_Price, collapsed.Variant_Qty) == (5, 3)
