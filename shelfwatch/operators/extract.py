@@ -4,8 +4,8 @@ The crawler stores every fetched page as a row ``(url, run_at, fetched_at,
 html, fetch_error)``.  These operators turn that table into listing edges,
 product links, embedded product objects and typed variant rows.  Markup and
 the embedded JavaScript are matched with regular expressions evaluated by
-Spark (``regexp_extract_all`` + ``posexplode``), so every page is processed
-where it is stored and nothing is parsed in Python.
+Spark, so every page is processed where it is stored and nothing is parsed in
+Python.
 
 Patterns use ``(?U)`` so that ``\\s`` and ``\\d`` cover Unicode, and ``(?d)``
 so that ``.`` stops only at ``\\n``.
@@ -38,13 +38,19 @@ _TAG_END = r"""(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 RUN = "run_at"
 
 
-def _attr(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in an HTML start tag (any quoting, any case); null if absent."""
-    pattern = rf"""(?is)[\s/]{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    match = F.regexp_substr(tag, F.lit(pattern))
-    return F.concat(
-        F.regexp_extract(match, pattern, 1), F.regexp_extract(match, pattern, 2), F.regexp_extract(match, pattern, 3)
-    )
+_ATTRIBUTE = r"""[^\s"'>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?"""
+
+
+def _attributes(tag: Column) -> Column:
+    """All attributes of an HTML start tag as written; quoted values are read whole."""
+    return F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 0)
+
+
+def _attr(attributes: Column, name: str) -> Column:
+    """Value of the first attribute called ``name`` (any quoting, any case); null if absent."""
+    pattern = rf"""(?is)^{name}(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(.*)))?$"""
+    own = F.get(F.filter(attributes, lambda a: a.rlike(pattern)), 0)
+    return F.concat(*(F.regexp_extract(own, pattern, group) for group in (1, 2, 3)))
 
 
 def without_comments(html: Column) -> Column:
@@ -70,22 +76,65 @@ def with_base(pages: DataFrame, seeds: DataFrame, url_col: str = "url") -> DataF
 # ---------------------------------------------------------------- listings
 
 
-def _is_next_link(tag: Column) -> Column:
-    rel = F.split(F.lower(F.trim(_attr(tag, "rel"))), r"\s+")
-    return F.coalesce(F.array_contains(rel, "next"), F.lit(False))
+def _next_href(html: Column) -> Column:
+    """``href`` of the first ``<link rel=next>``."""
+    tags = F.regexp_extract_all(without_comments(html), F.lit(r"(?i)<link" + _TAG_END), 0)
+    links = F.transform(tags, _attributes)
+
+    def is_next(link: Column) -> Column:
+        return F.coalesce(F.array_contains(F.split(F.lower(F.trim(_attr(link, "rel"))), r"\s+"), "next"), F.lit(False))
+
+    return decode_amp(_attr(F.get(F.filter(links, is_next), 0), "href"))
+
+
+def _cards(html: Column) -> Column:
+    """Handle and first link of every product card."""
+    texts = F.regexp_extract_all(
+        without_comments(html), F.lit(r"(?is)<product-card" + _TAG_END + r".*?</product-card\s*>"), 0
+    )
+
+    def card(text: Column) -> Column:
+        open_tag = F.regexp_extract(text, r"(?is)^<product-card" + _TAG_END, 0)
+        anchors = F.transform(F.regexp_extract_all(text, F.lit(r"(?i)<a" + _TAG_END), 0), _attributes)
+        links = F.filter(F.transform(anchors, lambda a: _attr(a, "href")), lambda href: href.isNotNull())
+        return F.struct(_attr(_attributes(open_tag), "handle").alias("handle"), decode_amp(F.get(links, 0)).alias("href"))
+
+    return F.transform(texts, card)
+
+
+def page_facts(pages: DataFrame) -> DataFrame:
+    """What the jobs need of each page, without its text.
+
+    One row per page: ``fetched``, ``fetch_error``, ``next_href`` (of its next
+    listing page), ``cards`` (handle and link of each product card) and
+    ``blocks`` (handle and text of each embedded product object).  Joins use
+    these narrow rows, so page text never crosses a shuffle.  Columns that a job
+    doesn't select are not computed.  Facts are returned as they are.
+    """
+    if "html" not in pages.columns:
+        return pages
+    html = F.col("html")
+    blocks = F.transform(
+        F.regexp_extract_all(html, F.lit(_BLOCK), 0),
+        lambda m: F.struct(F.regexp_extract(m, _BLOCK, 1).alias("handle"), F.regexp_extract(m, _BLOCK, 2).alias("block")),
+    )
+    return pages.select(
+        RUN,
+        "url",
+        html.isNotNull().alias("fetched"),
+        "fetch_error",
+        _next_href(html).alias("next_href"),
+        _cards(html).alias("cards"),
+        blocks.alias("blocks"),
+    )
 
 
 def next_page_link(pages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Absolute URL of the page each listing names in its first ``<link rel=next>``."""
-    fetched = with_base(pages.where(F.col("html").isNotNull()), seeds)
-    tags = F.regexp_extract_all(without_comments(F.col("html")), F.lit(r"(?i)<link" + _TAG_END), 0)
-    first_next = F.get(F.filter(tags, _is_next_link), 0)
-    href = decode_amp(_attr(first_next, "href"))
-    return (
-        fetched.select(RUN, "url", "base_url", href.alias("href"))
-        .where(F.col("href").isNotNull() & (F.col("href") != ""))
-        .select(RUN, "url", resolve_url(F.col("base_url"), F.col("href")).alias("next_url"))
-    )
+    # An outer explode keeps the optimizer from reading the page twice, for the link and for a filter on it.
+    hrefs = page_facts(pages).select(RUN, "url", F.explode_outer(F.array("next_href")).alias("href"))
+    found = with_base(hrefs.where("href is not null and href != ''"), seeds)
+    return found.select(RUN, "url", resolve_url(F.col("base_url"), F.col("href")).alias("next_url"))
 
 
 def crawl_runs(pages: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -108,7 +157,7 @@ def pagination_chain(pages: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = next_page_link(pages, seeds)
     starts = crawl_runs(pages, seeds).select(RUN, F.col("seed_url").alias("url"), "seed_id")
     walked = follow_links(starts, edges, keys=[RUN], node="url", next_node="next_url", seq="page_seq")
-    fetched = pages.select(RUN, "url", F.col("html").isNotNull().alias("fetched"))
+    fetched = page_facts(pages).select(RUN, "url", "fetched")
     return (
         walked.join(fetched, [RUN, "url"], "left")
         .select(RUN, "seed_id", "url", F.col("page_seq").cast("int").alias("page_seq"),
@@ -124,25 +173,18 @@ def product_cards(pages: DataFrame, seeds: DataFrame, chain: DataFrame | None =
     deduplicated.
     """
     chain = chain if chain is not None else pagination_chain(pages, seeds)
-    visited = chain.where("fetched").select(RUN, F.col("url")).distinct()
-    listing = with_base(pages.join(visited, [RUN, "url"], "left_semi"), seeds)
-    cards = F.regexp_extract_all(
-        without_comments(F.col("html")), F.lit(r"(?is)<product-card" + _TAG_END + r".*?</product-card\s*>"), 0
+    visited = chain.where("fetched").select(RUN, F.col("url").alias("page_url")).distinct()
+    cards = page_facts(pages).select(RUN, F.col("url").alias("page_url"), F.posexplode_outer("cards").alias("pos", "card"))
+    named = cards.select(RUN, "page_url", (F.col("pos") + 1).cast("int").alias("card_seq"), "card.*").where(
+        "handle != '' and href is not null"
     )
-    exploded = listing.select(RUN, F.col("url").alias("page_url"), "base_url", F.posexplode(cards).alias("pos", "card"))
-    open_tag = F.regexp_extract(F.col("card"), r"(?is)^<product-card" + _TAG_END, 0)
-    anchors = F.regexp_extract_all(F.col("card"), F.lit(r"(?i)<a" + _TAG_END), 0)
-    first_anchor = F.get(F.filter(anchors, lambda a: _attr(a, "href").isNotNull()), 0)
-    href = decode_amp(_attr(first_anchor, "href"))
-    return (
-        exploded.select(
-            RUN,
-            "page_url",
-            (F.col("pos") + 1).cast("int").alias("card_seq"),
-            _attr(open_tag, "handle").alias("Product_Handle"),
-            resolve_url(F.col("base_url"), href).alias("Product_Link"),
-        )
-        .where(F.col("Product_Handle").isNotNull() & (F.col("Product_Handle") != "") & F.col("Product_Link").isNotNull())
+    listed = with_base(named.join(visited, [RUN, "page_url"], "left_semi"), seeds, "page_url")
+    return listed.select(
+        RUN,
+        "page_url",
+        "card_seq",
+        F.col("handle").alias("Product_Handle"),
+        resolve_url(F.col("base_url"), F.col("href")).alias("Product_Link"),
     )
 
 
@@ -151,27 +193,10 @@ def product_cards(pages: DataFrame, seeds: DataFrame, chain: DataFrame | None =
 _BLOCK = r"(?s)aco_allProducts\.set\(`([^`]+)`\s*,\s*(\{.*?\})\);"
 
 
-def has_product_block(html: Column) -> Column:
-    return F.coalesce(html.rlike(_BLOCK), F.lit(False))
-
-
 def product_blocks(pages: DataFrame) -> DataFrame:
-    """Embedded product objects of every fetched page, in page order.
-
-    The page is scanned once; handle and object are then cut from each match.
-    """
-    matches = F.regexp_extract_all(F.col("html"), F.lit(_BLOCK), 0)
-    return (
-        pages.where(F.col("html").isNotNull())
-        .select(RUN, "url", F.posexplode(matches).alias("pos", "m"))
-        .select(
-            RUN,
-            "url",
-            (F.col("pos") + 1).cast("int").alias("block_seq"),
-            F.regexp_extract("m", _BLOCK, 1).alias("handle"),
-            F.regexp_extract("m", _BLOCK, 2).alias("block"),
-        )
-    )
+    """Embedded product objects of every fetched page, in page order."""
+    found = page_facts(pages).select(RUN, "url", F.posexplode_outer("blocks").alias("pos", "found"))
+    return found.where("found is not null").select(RUN, "url", (F.col("pos") + 1).cast("int").alias("block_seq"), "found.*")
 
 
 def _first(block: Column, pattern: str, group: int = 1) -> Column:
@@ -181,10 +206,6 @@ def _first(block: Column, pattern: str, group: int = 1) -> Column:
 
 _AVAILABLE = r"(?U)availableForSale\s*:\s*(true|false)"
 _ID = r"""(?Um)^\s*id\s*:\s*["'](\d{8,})["']"""
-_PRICE_RANGE = (
-    r"(?U)priceRange\s*:\s*\{\s*maxVariantPrice\s*:\s*\{\s*amount\s*:\s*`?([\d.,]+)`?\s*\}\s*,\s*"
-    r"minVariantPrice\s*:\s*\{\s*amount\s*:\s*`?([\d.,]+)`?"
-)
 _PUBLISHED = r"(?Ud)publishedAt\s*:\s*`(.*?)`"
 # One object of the variants list: text, quoted strings and objects one level down.
 _OBJECT = r"\{(?:[^{}`]++|`[^`]*+`|\{(?:[^{}`]++|`[^`]*+`)*+\})*+\}"
@@ -195,78 +216,104 @@ def _named(part: Column, name: str, value: str) -> Column:
     return _first(part, rf"(?U)\b{name}\s*:\s*`?({value})`?")
 
 
+def _range_amount(block: Column, bound: str) -> Column:
+    """Amount of one bound of the object's price range."""
+    prices = _first(block, rf"(?U)\bpriceRange\s*:\s*({_OBJECT})")
+    return clean_price(_named(_first(prices, rf"(?U)\b{bound}\s*:\s*(\{{[^{{}}]*\}})"), "amount", r"[\d.,]+"))
+
+
 def _before_variants(block: Column) -> Column:
     return _first(block, r"(?s)^(.*)\bvariants\s*:")
 
 
-def product_attributes(blocks: DataFrame) -> DataFrame:
-    """Typed product-level fields of each embedded product object."""
-    b = F.col("block")
-    published = parse_instant(_first(b, _PUBLISHED))
-    tags = normalize_tags(b)
-    return blocks.select(
-        RUN,
-        "url",
-        "block_seq",
-        F.col("handle").alias("Product_Handle"),
-        parse_flag(_first(b, _AVAILABLE)).alias("Product_Available"),
-        _first(b, _ID).try_cast("long").alias("Product_ID"),
-        clean_price(_first(b, _PRICE_RANGE, 1)).alias("Price_Max"),
-        clean_price(_first(b, _PRICE_RANGE, 2)).alias("Price_Min"),
+def _product_fields(block: Column) -> list[Column]:
+    published = parse_instant(_first(block, _PUBLISHED))
+    tags = normalize_tags(block)
+    return [
+        parse_flag(_first(block, _AVAILABLE)).alias("Product_Available"),
+        _first(block, _ID).try_cast("long").alias("Product_ID"),
+        _range_amount(block, "maxVariantPrice").alias("Price_Max"),
+        _range_amount(block, "minVariantPrice").alias("Price_Min"),
         published.alias("Published_At"),
         published_date(published).alias("Published_Date"),
         published_time(published).alias("Published_Time"),
         tags.alias("Tags"),
         tags_array(tags).alias("Tags_List"),
-        _named(_before_variants(b), "title", r"(?<=`)[^`\n]*(?=`)").alias("Product_Title_HE"),
-    )
+        _named(_before_variants(block), "title", r"(?<=`)[^`\n]*(?=`)").alias("Product_Title_HE"),
+    ]
 
 
-def variant_rows(blocks: DataFrame) -> DataFrame:
-    """Typed variant lines of each embedded product object, in block order.
+def _variants(block: Column) -> Column:
+    """The objects of the list after ``variants:``, as text."""
+    return F.regexp_extract_all(F.regexp_extract(block, r"(?s)\bvariants\s*:(.*)$", 1), F.lit(_OBJECT), 0)
 
-    The list after ``variants:`` is cut into its objects and each field is read
-    by its name, so a field that an object lacks is null.
-    """
-    listed = F.regexp_extract(F.col("block"), r"(?s)\bvariants\s*:(.*)$", 1)
-    exploded = blocks.select(
-        RUN, "url", "block_seq", F.col("handle").alias("Product_Handle"),
-        F.posexplode(F.regexp_extract_all(listed, F.lit(_OBJECT), 0)).alias("pos", "variant"),
-    )
-    variant = F.col("variant")
-    return exploded.select(
-        RUN,
-        "url",
-        "block_seq",
-        (F.col("pos") + 1).cast("int").alias("variant_seq"),
-        "Product_Handle",
+
+def _variant_fields(variant: Column) -> list[Column]:
+    """Each field is read by its name, so a field that the object lacks is null."""
+    return [
         _named(variant, "title", r"(?<=`)[^`]*(?=`)").alias("Variant_Title"),
         parse_flag(_named(variant, "availableForSale", r"\w+")).alias("Variant_Available"),
         parse_quantity(_named(variant, "quantityAvailable", r"-?\d+")).alias("Variant_Qty"),
         clean_price(_named(variant, "amount", r"[\d.,]+")).alias("Variant_Price"),
         _named(variant, "currencyCode", r"\w+").alias("Variant_Currency"),
-    )
+    ]
 
 
-# ---------------------------------------------------------------- crawl outcome
+def product_attributes(blocks: DataFrame) -> DataFrame:
+    """Typed product-level fields of each embedded product object."""
+    return blocks.select(RUN, "url", "block_seq", F.col("handle").alias("Product_Handle"), *_product_fields(F.col("block")))
+
+
+def variant_rows(blocks: DataFrame) -> DataFrame:
+    """Typed variant lines of each embedded product object, in block order."""
+    listed = blocks.select(
+        RUN, "url", "block_seq", F.col("handle").alias("Product_Handle"),
+        F.posexplode_outer(_variants(F.col("block"))).alias("pos", "variant"),
+    ).where("variant is not null")
+    place = (F.col("pos") + 1).cast("int").alias("variant_seq")
+    return listed.select(RUN, "url", "block_seq", place, "Product_Handle", *_variant_fields(F.col("variant")))
 
 
-def card_pages(cards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each card's link paired with the page fetched for it in the same run (if any).
+def typed_product_rows(pages: DataFrame) -> DataFrame:
+    """Snapshot fields of every variant line on every fetched page.
 
-    Repeated links repeat the page; the join is on (run, url) so it is an
-    ordinary shuffle or broadcast equi-join.
+    A variant without a readable title, quantity or price gives no row.  As in
+    stored snapshots, a product's first variant carries the product's flag.
     """
-    fetched = pages.select(RUN, F.col("url").alias("Product_Link"), "html", "fetch_error")
-    return cards.join(fetched, [RUN, "Product_Link"], "left")
+    b = F.col("block")
+    products = product_blocks(pages).select(
+        RUN, "url", "block_seq", F.col("handle").alias("Product_Handle"),
+        F.explode(F.array(F.struct(*_product_fields(b)))).alias("product"), _variants(b).alias("variants"),
+    )
+    listed = products.select(
+        RUN, "url", "block_seq", "Product_Handle", "product.*", F.posexplode_outer("variants").alias("pos", "variant")
+    )
+    rows = listed.withColumn("line", F.explode_outer(F.array(F.struct(*_variant_fields(F.col("variant"))))))
+    complete = rows.where("line.Variant_Title is not null and line.Variant_Qty is not null and line.Variant_Price is not null")
+    flag = F.when(F.col("pos") == 0, F.col("Product_Available")).otherwise(F.col("Variant_Available"))
+    return (
+        complete.withColumn("variant_seq", F.col("pos") + 1)
+        .select("*", "line.*")
+        .withColumn("Variant_Available", flag)
+        .drop("line", "pos", "variant")
+    )
+
+
+# ---------------------------------------------------------------- crawl outcome
 
 
 def failed_links(cards: DataFrame, pages: DataFrame) -> DataFrame:
-    """Cards whose product page is missing, failed, or holds no product object."""
-    paired = card_pages(cards, pages)
-    failed = F.col("html").isNull() | ~has_product_block(F.col("html"))
-    error = F.when(F.col("html").isNull(), F.col("fetch_error"))
-    return paired.where(failed).select(RUN, "Product_Handle", "Product_Link", error.alias("Error"))
+    """Cards whose product page is missing, failed, or holds no product object.
+
+    Repeated links repeat the failure.
+    """
+    outcome = page_facts(pages).select(
+        RUN, F.col("url").alias("Product_Link"), "fetch_error", "fetched", (F.size("blocks") > 0).alias("has_block")
+    )
+    paired = cards.join(outcome, [RUN, "Product_Link"], "left")
+    fetched = F.coalesce("fetched", F.lit(False))
+    error = F.when(~fetched, F.col("fetch_error"))
+    return paired.where(~fetched | ~F.col("has_block")).select(RUN, "Product_Handle", "Product_Link", error.alias("Error"))
 
 
 def crawl_fetch_summary(pages: DataFrame) -> DataFrame:
@@ -274,14 +321,13 @@ def crawl_fetch_summary(pages: DataFrame) -> DataFrame:
     without a product object, with the fetch time span."""
     path = url_path("url")
     is_product = path.startswith("/products/")
+    without_block = F.col("html").isNotNull() & ~F.coalesce(F.col("html").rlike(_BLOCK), F.lit(False))
     return pages.groupBy(RUN).agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.count(F.when(F.col("html").isNull(), 1)).alias("n_failed"),
         F.count(F.when(path.startswith("/collections/"), 1)).alias("n_listing"),
         F.count(F.when(is_product, 1)).alias("n_product"),
-        F.count(F.when(is_product & F.col("html").isNotNull() & ~has_product_block(F.col("html")), 1)).alias(
-            "n_product_without_block"
-        ),
+        F.count(F.when(is_product & without_block, 1)).alias("n_product_without_block"),
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
     )
@@ -289,9 +335,9 @@ def crawl_fetch_summary(pages: DataFrame) -> DataFrame:
 
 def unlinked_product_pages(pages: DataFrame, cards: DataFrame) -> DataFrame:
     """Product pages of a run that no card of that run links to."""
-    products = pages.where(url_path("url").startswith("/products/"))
+    products = page_facts(pages).select(RUN, "url", "fetched").where(url_path("url").startswith("/products/"))
     links = cards.select(RUN, F.col("Product_Link").alias("url")).distinct()
-    return products.join(links, [RUN, "url"], "left_anti").select(RUN, "url", F.col("html").isNull().alias("failed"))
+    return products.join(links, [RUN, "url"], "left_anti").select(RUN, "url", (~F.col("fetched")).alias("failed"))
 
 
 def catalog_page_changes(attributes: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
 """Path following over link tables (pagination chains, rename chains).
 
-Each step joins the current frontier with the link table on its group keys
-and node, so every step is one distributed join; the number of steps is the
-length of the longest path.  Frontiers are checkpointed to the session's
-checkpoint folder, which cuts the lineage and lets a lost executor be
-replaced without replaying earlier steps.  There is no depth or row limit
-beyond the data itself.
+Pointer doubling: a table of jumps starts as the links and is joined with itself
+in every round, so its jumps span 1, 2, 4, ... links.  The nodes reached so far
+jump along and double in number.  A path of n nodes takes about log2(n) rounds,
+each a few distributed joins.  The tables are checkpointed to the session's
+checkpoint folder, which cuts the lineage and lets a lost executor be replaced
+without replaying earlier rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,47 +19,28 @@ from shelfwatch.session import checkpoint_root
 
 
 def follow_links(
-    starts: DataFrame,
-    links: DataFrame,
-    keys: Sequence[str],
-    node: str,
-    next_node: str,
-    seq: str = "seq",
-    stop_on_revisit: bool = True,
+    starts: DataFrame, links: DataFrame, keys: Sequence[str], node: str, next_node: str, seq: str = "seq"
 ) -> DataFrame:
-    """All nodes reached from ``starts`` by following ``links``.
+    """All nodes reached from ``starts`` by following ``links``, each once per path.
 
     ``starts`` holds ``keys`` (the link-table join keys), ``node`` and any
-    columns to carry along (for example a chain id).  ``links`` maps
+    columns that tell paths apart (for example a chain id).  ``links`` maps
     ``keys + node`` to ``next_node`` (at most one successor per node).  The
-    result has the columns of ``starts`` plus ``seq`` (1 at the start).  With
-    ``stop_on_revisit`` a path ends before a node it already visited.
+    result has the columns of ``starts`` plus ``seq`` (1 at the start).  A path
+    ends where there is no link, or before a node that it already visited.
     """
     checkpoint_root(starts.sparkSession)
-    carry = [c for c in starts.columns if c not in (*keys, node)]
-    frontier = starts.withColumn(seq, F.lit(1)).withColumn("_visited", F.array(F.col(node)))
-    frontier = frontier.checkpoint(eager=True)
-    steps = [frontier]
-    # The link table is derived once (for page chains that means one regex
-    # pass over the HTML) and stored, so the steps only read it.
-    edge = links.select(*keys, F.col(node).alias("_from"), F.col(next_node).alias("_to")).checkpoint(eager=True)
-    e = edge.alias("e")
+    path = [c for c in starts.columns if c != node]
+    reached = starts.withColumn(seq, F.lit(1)).checkpoint()
+    jumps = links.select(*keys, node, F.col(next_node).alias("_to")).checkpoint()
+    known, span = reached.count(), 1
     while True:
-        f = frontier.alias("f")
-        cond = [F.col(f"f.{k}").eqNullSafe(F.col(f"e.{k}")) for k in keys] + [F.col(f"f.{node}") == F.col("e._from")]
-        joined = f.join(e, cond, "inner")
-        if stop_on_revisit:
-            joined = joined.where(~F.array_contains(F.col("f._visited"), F.col("e._to")))
-        nxt = joined.select(
-            *[F.col(f"f.{k}").alias(k) for k in keys],
-            F.col("e._to").alias(node),
-            *[F.col(f"f.{c}").alias(c) for c in carry],
-            (F.col(f"f.{seq}") + 1).alias(seq),
-            F.array_append(F.col("f._visited"), F.col("e._to")).alias("_visited"),
-        ).checkpoint(eager=True)
-        if nxt.isEmpty():
-            break
-        steps.append(nxt)
-        frontier = nxt
-    walked = reduce(lambda a, b: a.unionByName(b), steps)
-    return walked.drop("_visited")
+        landed = reached.join(jumps, [*keys, node]).select(*path, F.col("_to").alias(node), (F.col(seq) + span).alias(seq))
+        # A node met again is further along the path: the first visit stays.
+        reached = reached.unionByName(landed).groupBy(*path, node).agg(F.min(seq).alias(seq)).checkpoint()
+        count = reached.count()
+        if count == known:
+            return reached
+        onward = jumps.select(*keys, F.col(node).alias("_to"), F.col("_to").alias("_beyond"))
+        jumps = jumps.join(onward, [*keys, "_to"]).select(*keys, node, F.col("_beyond").alias("_to")).checkpoint()
+        known, span = count, 2 * span

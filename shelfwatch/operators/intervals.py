@@ -259,8 +259,7 @@ def variant_rename_links(history: DataFrame) -> DataFrame:
     Within a product, title A is renamed to B when A's last run is directly
     followed (next run in which the product has rows) by B's first run, and
     no other title of the product ends at A's last run or starts at B's
-    first run.  Chains are followed step by step; each step joins the
-    frontier with the link table.
+    first run.
     """
     collapsed = series.collapse_snapshot(history, attributes=())
     spans = collapsed.groupBy(*KEY).agg(F.min(STAMP).alias("first_seen"), F.max(STAMP).alias("last_seen"))
@@ -294,6 +293,5 @@ def variant_rename_links(history: DataFrame) -> DataFrame:
         node="Variant_Title",
         next_node="to_title",
         seq="chain_pos",
-        stop_on_revisit=False,
     )
     return walked.select(*KEY, "root_title", F.col("chain_pos").cast("int").alias("chain_pos"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.expressions import units_added, units_sold
+from shelfwatch.operators import series
 from shelfwatch.schemas import KEY, ORDER, STAMP
 
 
@@ -15,8 +17,9 @@ def _key_complete() -> F.Column:
 def snapshot_quality_report(history: DataFrame) -> DataFrame:
     """Per run: rows, null keys, unreadable quantities, repeated listings and copies.
 
-    ``n_variants`` counts distinct pairs whose id and title are both non-null;
-    ``n_repeat_key`` is the key-complete rows (non-empty title) minus that.
+    A row has a null key if its id is null or its title null or empty.
+    ``n_variants`` counts the distinct variants of all other rows and
+    ``n_repeat_key`` those rows minus that.
     Rows of one run that share ``row_seq`` are exact copies, so counting
     distinct ``row_seq`` per run gives the distinct rows without shuffling
     whole rows.
@@ -26,9 +29,7 @@ def snapshot_quality_report(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(~complete, F.lit(1))).alias("n_null_key"),
         F.count(F.when(F.col("Variant_Qty").isNull(), F.lit(1))).alias("n_null_qty"),
-        F.count_distinct(
-            F.when(F.col("Product_ID").isNotNull() & F.col("Variant_Title").isNotNull(), F.struct(*KEY))
-        ).alias("n_variants"),
+        F.count_distinct(F.when(complete, F.struct(*KEY))).alias("n_variants"),
         F.count(F.when(complete, F.lit(1))).alias("key_rows"),
         F.count_distinct(ORDER).alias("distinct_rows"),
     ).select(
@@ -42,6 +43,47 @@ def snapshot_quality_report(history: DataFrame) -> DataFrame:
     )
 
 
+def repaired_history(history: DataFrame) -> DataFrame:
+    """One of each row that was loaded several times, with how often it was (``copies``).
+
+    Rows of a stamp with equal ``row_seq`` are copies of one loaded row.  Other
+    equal rows are separate listings and stay.
+    """
+    place = (STAMP, ORDER)
+    others = F.struct(*(c for c in history.columns if c not in (*place, "copies")))
+    loaded = history.groupBy(*place).agg(F.any_value(others).alias("row"), F.count(F.lit(1)).alias("copies"))
+    return loaded.select("row.*", *place, "copies")
+
+
+def distorted_variants(repaired: DataFrame) -> DataFrame:
+    """Variants whose sales, restocks or latest stock change when copies count once.
+
+    Both series of a variant are collapsed and differenced in the same pass.
+    """
+    qty = F.coalesce(F.sum("Variant_Qty"), F.lit(0)).cast("long")
+    as_stored = F.coalesce(F.sum(F.col("Variant_Qty") * F.col("copies")), F.lit(0)).cast("long")
+    collapsed = series.key_complete(repaired).groupBy(*KEY, STAMP).agg(as_stored.alias("old"), qty.alias("new"))
+    by_stamp = series.variant_window()
+    moves = series.by_variant(collapsed).select(
+        *KEY, STAMP, "old", "new", *((F.col(c) - F.lag(c).over(by_stamp)).alias(f"{c}_change") for c in ("old", "new"))
+    )
+    totals = moves.groupBy(*KEY).agg(
+        *(
+            total
+            for c in ("old", "new")
+            for total in (
+                F.sum(units_sold(f"{c}_change")).cast("long").alias(f"{c}_sales"),
+                F.sum(units_added(f"{c}_change")).cast("long").alias(f"{c}_added"),
+                F.max_by(c, STAMP).alias(f"{c}_qty"),
+            )
+        )
+    )
+    measures = ("sales", "added", "qty")
+    return totals.select(*KEY, *(f"{c}_{m}" for m in measures for c in ("old", "new"))).where(
+        " or ".join(f"old_{m} != new_{m}" for m in measures)
+    )
+
+
 def duplicate_listings(history: DataFrame) -> DataFrame:
     """Products whose variants appear more than once in the same run."""
     per_title = (

@@ -68,6 +68,33 @@ def inventory_changes(history: DataFrame) -> DataFrame:
     return valuation(variant_totals(series.stock_movements(collapsed)))
 
 
+def stock_ageing(history: DataFrame) -> DataFrame:
+    """When the units of each variant still in stock arrived, and what they are worth.
+
+    Units leave in the order in which they arrived, so the stock consists of the
+    newest arrivals.  Going back from the newest, each accounts for its whole
+    size or for what the later ones leave open.  The first snapshot's stock is an
+    arrival, then every rise.  Ages count from the last stamp of the history.
+    """
+    last_stamp = history.agg(F.max(STAMP)).scalar()
+    collapsed = series.by_variant(series.collapse_snapshot(history, attributes=("Variant_Price",)))
+    moves = series.stock_movements(collapsed)
+    arrived = F.when(F.col("prev_timestamp").isNull(), F.greatest("Variant_Qty", F.lit(0))).otherwise(F.col("units_added"))
+    variant = Window.partitionBy(*KEY)
+    newer = variant.orderBy(F.desc(STAMP)).rowsBetween(Window.unboundedPreceding, -1)
+    open_units = F.max_by("Variant_Qty", STAMP).over(variant) - F.coalesce(F.sum("arrived").over(newer), F.lit(0))
+    price = F.bround(last_non_null("Variant_Price", STAMP).over(variant), 2).cast(REPORT_PRICE)
+    left = moves.withColumn("arrived", arrived).select(
+        *KEY,
+        F.col(STAMP).alias("arrived_at"),
+        F.least("arrived", open_units).cast("long").alias("units_left"),
+        F.date_diff(last_stamp, F.col(STAMP)).cast("int").alias("age_days"),
+        price.alias("price"),
+    )
+    value = (F.col("units_left") * F.col("price")).cast(REPORT_MONEY)
+    return left.where("units_left > 0").withColumn("stock_value", value).drop("price")
+
+
 PERIOD_ATTRIBUTES = ("Product_Handle", "Product_Title_HE", "Product_Available", "Variant_Available")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfwatch.plans import crawl, history_build, history_reports
+from shelfwatch.plans import crawl, history_build, history_reports, refresh
 from shelfwatch.streaming import jobs as stream_jobs
 
 CRAWL_JOBS = {
@@ -17,6 +17,8 @@ CRAWL_JOBS = {
     "catalog_page_changes": crawl.catalog_page_changes,
     "failed_links": crawl.failed_links,
     "catalog_snapshot": crawl.catalog_snapshot,
+    "crawl_run_snapshot_diff": crawl.crawl_run_snapshot_diff,
+    "crawl_to_reports": refresh.crawl_to_reports,
 }
 
 LANDING_JOBS = {
@@ -26,6 +28,7 @@ LANDING_JOBS = {
     "schema_layouts": history_build.schema_layouts,
     "history_incremental_append": history_build.history_incremental_append,
     "inventory_report_refresh": history_build.inventory_report_refresh,
+    "attribute_dimension_merge": history_build.attribute_dimension_merge,
 }
 
 HISTORY_JOBS = {
@@ -39,7 +42,7 @@ HISTORY_JOBS = {
         "restock_prediction", "stock_anomaly_detection", "product_sales_rollup", "tag_sales",
         "top_selling_variants", "restock_events", "stockout_periods", "price_change_log",
         "revenue_at_sale_price", "daily_inventory_value", "catalog_changes", "variant_lifecycle", "days_of_cover",
-        "shared_stock_groups",
+        "shared_stock_groups", "stock_ageing", "history_repair",
     )
 }
 

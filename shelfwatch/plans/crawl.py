@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import extract as ex
-from shelfwatch.schemas import HISTORY_COLUMNS, SNAPSHOT_COLUMNS, STAMP
-from shelfwatch.session import checkpoint_root
-from shelfwatch.sources.tables import read_crawl_pages, read_crawl_seeds
+from shelfwatch.operators.lookup import changed_since_history
+from shelfwatch.schemas import HISTORY_COLUMNS, STAMP
+from shelfwatch.session import stored
+from shelfwatch.sources.tables import read_crawl_pages, read_crawl_seeds, read_history
 
 RUN = ex.RUN
 
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_crawl_pages(spark, data_dir), read_crawl_seeds(spark, data_dir)
 
@@ -76,66 +78,34 @@ def catalog_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.catalog_page_changes(ex.product_attributes(ex.product_blocks(pages)), pages)
 
 
-def typed_product_rows(pages: DataFrame) -> DataFrame:
-    """Snapshot fields of every variant line on every fetched product page.
-
-    Each page is parsed once, however many cards link to it.
-    """
-    blocks = ex.product_blocks(pages)
-    attrs = ex.product_attributes(blocks).drop("Product_Handle")
-    variants = ex.variant_rows(blocks)
-    return variants.join(attrs, [RUN, "url", "block_seq"], "inner")
-
-
 def snapshot_rows(pages: DataFrame, seeds: DataFrame) -> DataFrame:
     """One typed snapshot row per variant line of every linked product page.
 
     Links are not deduplicated: a product listed on two cards contributes its
-    rows twice, as a sequential crawl of the listing would.
+    rows twice, as a sequential crawl of the listing would.  ``row_seq`` follows
+    listing page, card, product object and place in its list.
     """
-    chain = ex.pagination_chain(pages, seeds)
-    cards = ex.product_cards(pages, seeds, chain)
-    first_visits = (
-        chain.where("fetched")
-        .groupBy(RUN, "url")
-        .agg(F.min(F.struct("seed_id", "page_seq")).alias("first_visit"))
-        .select(
-            RUN,
-            F.col("url").alias("page_url"),
-            "first_visit",
-        )
-    )
-    linked = cards.join(first_visits, [RUN, "page_url"], "inner")
-    product_pages = pages.join(
-        linked.select(RUN, F.col("Product_Link").alias("url")).distinct(), [RUN, "url"], "left_semi"
-    )
-    rows = typed_product_rows(product_pages)
-    joined = linked.join(rows, (linked[RUN] == rows[RUN]) & (linked["Product_Link"] == rows["url"]), "inner")
-    on_page = Window.partitionBy(STAMP, "first_visit").orderBy("card_seq", "block_seq", "variant_seq")
-    lines = joined.select(
-        F.col("Product_Link").alias("Product_Page"),
-        *[rows[c] if c == "Product_Handle" else F.col(c) for c in SNAPSHOT_COLUMNS[1:]],
-        linked[RUN].alias(STAMP),
-        "first_visit",
-        "card_seq",
-        "block_seq",
-        "variant_seq",
-    ).withColumn("line", F.row_number().over(on_page))
-    checkpoint_root(pages.sparkSession)
-    lines = lines.checkpoint()
+    facts = pages if "html" not in pages.columns else stored(ex.page_facts(pages), "page-facts")
+    linked = ex.product_cards(facts, seeds).select(ex.RUN, "page_url", "card_seq", F.col("Product_Link").alias("url"))
+    lines = linked.join(ex.typed_product_rows(facts), [RUN, "url"]).withColumnsRenamed({RUN: STAMP, "url": "Product_Page"})
+    on_page = Window.partitionBy(STAMP, "page_url").orderBy("card_seq", "block_seq", "variant_seq")
+    lines = lines.withColumn("line", F.row_number().over(on_page)).checkpoint()
     # Lines are numbered per listing page; only the pages' totals are ordered over a whole run.
-    earlier = Window.partitionBy(STAMP).orderBy("first_visit").rowsBetween(Window.unboundedPreceding, -1)
-    starts = lines.groupBy(STAMP, "first_visit").agg(F.count("*").alias("lines")).select(
-        STAMP, "first_visit", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("start")
-    )
-    return (
-        lines.join(starts, [STAMP, "first_visit"])
-        .withColumn("row_seq", F.col("start") + F.col("line"))
-        .select(*HISTORY_COLUMNS)
+    earlier = Window.partitionBy(STAMP).orderBy("page_url").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(STAMP, "page_url").agg(F.count("*").alias("lines")).select(
+        STAMP, "page_url", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("start")
     )
+    numbered = lines.join(starts, [STAMP, "page_url"]).withColumn("row_seq", F.col("start") + F.col("line"))
+    return numbered.select(*HISTORY_COLUMNS)
 
 
 def catalog_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl job: typed snapshot rows per run, in the history layout."""
     pages, seeds = _inputs(spark, data_dir)
     return snapshot_rows(pages, seeds)
+
+
+def crawl_run_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants of each crawl run that differ from their latest earlier row in the stored history."""
+    pages, _ = _inputs(spark, data_dir)
+    return changed_since_history(ex.typed_product_rows(pages), pages, read_history(spark, data_dir))

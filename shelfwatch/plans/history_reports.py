@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import approx, intervals, learning, quality, reports, series
 from shelfwatch.schemas import KEY, STAMP
+from shelfwatch.session import scratch_path
 from shelfwatch.sources.tables import read_history
 
 
@@ -240,3 +241,19 @@ def stock_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_stock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products whose variant quantities match at every run."""
     return quality.shared_stock_groups(read_history(spark, data_dir))
+
+
+def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the remaining units of each variant arrived, and their value."""
+    return reports.stock_ageing(read_history(spark, data_dir))
+
+
+def history_repair(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the history without rows loaded twice; return the variants that they had distorted.
+
+    The repaired history goes to ``out``, or without it to a fresh folder below
+    the checkpoint folder.  Its column ``copies`` says how often a row had been loaded.
+    """
+    path = out or scratch_path(spark, "repaired-history")
+    quality.repaired_history(read_history(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return quality.distorted_variants(spark.read.parquet(path))

@@ -129,9 +129,10 @@ class HistoryStore:
             return
         if follower is not None:
             follower.handle_batch(self.rows(), 0)
-        self._log(self.spark.createDataFrame([(None, None)], "file_path string, landed_at timestamp_ntz"), 0)
+        self.log(self.spark.createDataFrame([(None, None)], "file_path string, landed_at timestamp_ntz"), 0)
 
-    def _log(self, landings: DataFrame, batch_id: int) -> None:
+    def log(self, landings: DataFrame, batch_id: int) -> None:
+        """Note landings (path, time) as done."""
         entries = landings.select(*sf.FILE_KEY, F.lit(batch_id).cast("long").alias("batch_id"))
         entries.write.mode("append").parquet(self.log_path)
 
@@ -193,7 +194,7 @@ class HistoryStore:
         files = rebuild.select("file_path").distinct()
         sinks.write_quarantine(malformed.unionByName(files, allowMissingColumns=True), self.quarantine_path)
         replaced = self.replace_runs(new_rows, stamps, batch_id, follower)
-        self._log(todo, batch_id)
+        self.log(todo, batch_id)
         return AppliedBatch(new_rows=new_rows, replaced=replaced)
 
 

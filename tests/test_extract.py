@@ -166,6 +166,34 @@ def test_failures_summary_and_unlinked(shop):
     assert unlinked == {f"{BASE}/products/stray"}
 
 
+def test_attribute_names_inside_quoted_values_are_text(spark):
+    listing = (
+        """<link title='x rel="next" href="/wrong"' rel=stylesheet href=/style><link data-x=" rel=prev" REL = "next nofollow" """
+        """title=" href=/wrong" HREF='/all?page=2'><product-card title="the handle=wrong one" handle=right>"""
+        """<a title="see href=wrong" name=top>x</a><a title=" href='/wrong'" href="/ok">y</a></product-card>"""
+    )
+    pages = pages_df(spark, [(f"{BASE}/all", listing, None)])
+    seeds = spark.createDataFrame([(1, f"{BASE}/all", BASE, dt.datetime(2025, 6, 1))], CRAWL_SEEDS_SCHEMA)
+    assert [r.next_url for r in ex.next_page_link(pages, seeds).collect()] == [f"{BASE}/all?page=2"]
+    assert [(r.Product_Handle, r.Product_Link) for r in ex.product_cards(pages, seeds).collect()] == [("right", f"{BASE}/ok")]
+
+
+def test_long_chain_takes_few_rounds_and_stops_before_a_revisit(spark, monkeypatch):
+    from shelfwatch.operators.graph import follow_links
+
+    # Pages 0 to 999; the last one points back to page 10.
+    links = spark.createDataFrame([("r", n, n + 1 if n < 999 else 10) for n in range(1000)], "run string, page long, next_page long")
+    starts = spark.createDataFrame([("r", 0, "a"), ("r", 990, "b"), ("r", 5000, "c")], "run string, page long, chain string")
+    saved, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df, *args: saved.append(1) or checkpoint(df, *args))
+    found = follow_links(starts, links, ["run"], "page", "next_page")
+    chains = {name: [] for name in "abc"}
+    for row in found.orderBy("seq").collect():
+        chains[row.chain].append(row.page)
+    assert chains == {"a": list(range(1000)), "b": [*range(990, 1000), *range(10, 990)], "c": [5000]}
+    assert len(saved) <= 2 * 12 + 1
+
+
 def test_snapshot_rows(shop):
     pages, seeds = shop
     rows = crawl.snapshot_rows(pages, seeds).orderBy("row_seq").collect()
@@ -174,6 +202,8 @@ def test_snapshot_rows(shop):
         (f"{BASE}/products/trail-pack", "Blue", 4),
     ]
     assert all(r.Snapshot_Timestamp == RUN and r.Product_ID == 10000001 for r in rows)
+    # The first variant carries the product's flag.
+    assert [r.Variant_Available for r in rows] == [True, True]
 
 
 BLOCK = re.compile(r"aco_allProducts\.set\(`([^`]+)`\s*,\s*(\{.*?\})\);", re.DOTALL)

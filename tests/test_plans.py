@@ -20,7 +20,7 @@ HISTORY_JOBS = [
     "daily_inventory_value", "current_catalog", "catalog_changes", "price_change_log", "restock_events",
     "stockout_periods", "variant_attribute_history", "variant_lifecycle", "stock_exceptions", "missed_runs",
     "snapshot_quality_report", "duplicate_listings", "id_handle_conflicts", "price_range_mismatch",
-    "days_of_cover", "approx_distinct_variants_daily", "approx_price_quantiles",
+    "days_of_cover", "approx_distinct_variants_daily", "approx_price_quantiles", "stock_ageing",
 ]
 
 
@@ -33,9 +33,10 @@ def test_no_python_in_history_plans(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["snapshot_discovery", "build_history", "malformed_records", "schema_layouts"])
-def test_no_python_in_file_plans(spark, sf001, name):
+def test_file_plans_run_python_only_to_cut_records(spark, sf001, name):
     text = plan_text(getattr(history_build, name)(spark, sf001))
     assert "EvalPython" not in text and "CartesianProduct" not in text
+    assert text.count("MapInArrow") == (name != "snapshot_discovery")
 
 
 @pytest.mark.parametrize("name", ["next_page_link", "product_blocks", "product_attributes", "variant_rows", "crawl_fetch_summary"])
@@ -61,3 +62,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
 def test_current_catalog_uses_a_subquery_free_semi_join(spark, sf001):
     text = plan_text(history_reports.current_catalog(spark, sf001))
     assert "LeftSemi" in text
+
+
+@pytest.mark.parametrize("name", ["product_cards", "failed_links", "unlinked_product_pages", "catalog_page_changes", "crawl_run_snapshot_diff"])
+def test_page_text_crosses_no_shuffle(spark, sf001, name):
+    execution = getattr(crawl, name)(spark, sf001)._jdf.queryExecution()
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    parts = [part.strip() for part in execution.explainString(mode).split("\n\n")]
+    exchanges = [part for part in parts if part.startswith("(") and "Exchange" in part.splitlines()[0]]
+    assert exchanges and not any("html#" in part for part in exchanges)
