@@ -6,8 +6,10 @@ smallest hash values and keeps them in text order, so two documents agree in an
 entry only if the same shingles come in the same order.  Documents that agree
 in an entry are candidates.  They are compared by aligning the two shingle
 sequences within a band, and documents linked by the accepted pairs form a
-group.  Each candidate first meets the best-connected document of its bucket,
-then more and more of the others, until all that remain apart were compared.
+group.  Each candidate first meets the best-connected document of its bucket.
+Of those that remain apart, only pairs that have enough shingles in common with
+other groups are compared, so the work grows with the documents and not with the
+pairs of a bucket.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.components import connected_components
@@ -29,10 +31,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Entries of a sketch, and shingles in an entry.
 ENTRIES, MINIMA = 12, 3
-#: Buckets of more texts are divided by rare shingles if they still hold several groups.
-_SMALL_BUCKET = 8
-#: Counters for the frequency of shingles, as a power of two.
-_COUNTER_BITS = 16
 
 _NONE = np.uint64(2**64 - 1)
 
@@ -141,14 +139,14 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``row, labels`` for the wanted documents: their labelled shingles, four bytes each."""
+    """``row, labels`` for the wanted documents: their labelled shingles, eight bytes each."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             content, sizes, shingles = _arrays(batch)
             ends = np.cumsum(sizes)
-            small = (shingles >> np.uint64(32)).astype("<u4")
-            labels = pa.array([small[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary())
+            shingles = shingles.astype("<u8")
+            labels = pa.array([shingles[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary())
             found = pa.RecordBatch.from_arrays(
                 [batch.column("row"), labels], names=["row", "labels"]
             )
@@ -169,7 +167,7 @@ def _verified(pairs: DataFrame, labels: DataFrame, similarity: float) -> DataFra
         for batch in batches:
             ones, twos = batch.column("a_labels"), batch.column("b_labels")
             similar = [
-                aligned_similarity(np.frombuffer(one.as_buffer(), "<u4"), np.frombuffer(two.as_buffer(), "<u4"), similarity)
+                aligned_similarity(np.frombuffer(one.as_buffer(), "<u8"), np.frombuffer(two.as_buffer(), "<u8"), similarity)
                 >= similarity
                 for one, two in zip(ones, twos)
             ]
@@ -181,109 +179,79 @@ def _verified(pairs: DataFrame, labels: DataFrame, similarity: float) -> DataFra
     return joined.select("a", "b", "a_labels", "b_labels").mapInArrow(align, "a long, b long")
 
 
-def rarest(labels: np.ndarray, counts: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest shingles of a text, so many that any two similar texts have one of them in common.
+def _shared_shingles(labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """``row, shared``: how many shingles of each text occur in a text of another group.
 
-    Similar texts share at least ``similarity`` of the shingles of either, so
-    the shared ones cannot all lie behind the first ``1 - similarity`` of an
-    order that is the same for all texts.
+    ``texts`` has ``row`` and ``group``; the shingles are told apart in full, so
+    the count is exact.
     """
-    least = int(np.ceil(similarity * len(labels) - 1e-9))
-    order = np.lexsort((labels, counts[labels >> (32 - _COUNTER_BITS)]))
-    return labels[order[: len(labels) - least + 1]]
 
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            parts = [np.frombuffer(text.as_buffer(), "<u8") for text in batch.column("labels")]
+            at = pa.array(np.repeat(np.arange(len(parts)), [len(part) for part in parts]))
+            shingles = pa.array(np.concatenate(parts).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").take(at), batch.column("group").take(at), shingles], names=["row", "group", "shingle"]
+            )
 
-def _by_rare_shingles(labels: DataFrame, similarity: float) -> DataFrame:
-    """``bucket, row``: texts that share one of their rarest shingles."""
+    found = labels.join(texts, "row").select("row", "group", "labels").mapInArrow(single, "row long, group long, shingle long")
+    found = stored(found, "open-shingles")
+    groups = found.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"))
+    between = groups.where("first != last").select("shingle")
+    return found.join(between, "shingle").groupBy("row").agg(F.count("*").alias("shared"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _COUNTER_BITS, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column("labels"):
-                found = np.frombuffer(text.as_buffer(), "<u4") >> (32 - _COUNTER_BITS)
-                total += np.bincount(found, minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["counts"])
 
-    counts = np.zeros(1 << _COUNTER_BITS, dtype=np.int64)
-    for part in labels.coalesce(32).mapInArrow(count, "counts binary").toLocalIterator():
-        counts += np.frombuffer(part["counts"], np.int64)
+def _still_possible(members: DataFrame, groups: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a, b`` of a bucket's texts in different groups that may be similar enough.
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            picked = [rarest(np.frombuffer(text.as_buffer(), "<u4"), counts, similarity) for text in batch.column("labels")]
-            if picked:
-                rows = np.repeat(batch.column("row").to_numpy(), [len(own) for own in picked])
-                shingles = np.concatenate(picked).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(rows)], names=["bucket", "row"])
-
-    return labels.mapInArrow(pick, "bucket long, row long")
-
-
-class _Links:
-    """Groups of linked texts, and the pairs that were compared so far."""
-
-    def __init__(self, labels: DataFrame, similarity: float):
-        self.labels, self.similarity = labels, similarity
-        self.groups = self.compared = None
-
-    def compare(self, pairs: DataFrame) -> None:
-        """Compare the pairs ``a, b`` that are new and merge the groups of similar texts."""
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if self.compared is not None:
-            pairs = pairs.join(self.compared, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "compared-pairs")
-        self.compared = pairs if self.compared is None else self.compared.union(pairs)
-        good = stored(_verified(pairs, self.labels, self.similarity), "near-copy-links")
-        if self.groups is None:
-            self.groups = connected_components(good)
-        elif not good.isEmpty():
-            self.groups = connected_components(self.groups.toDF("a", "b").union(good))
-
-    def open_buckets(self, members: DataFrame, reach: int) -> DataFrame:
-        """Members of buckets of more than ``reach`` texts in several groups, with their group and the largest one."""
-        found = members.where(F.col("size") > reach).join(self.groups.withColumnRenamed("node", "row"), "row", "left")
-        found = found.select("bucket", "row", "place", "size", F.coalesce("component", "row").alias("group"))
-        sizes = found.groupBy("bucket", "group").count()
-        several = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-        return stored(found.join(several.where("groups > 1").drop("groups"), "bucket"), "open-buckets")
-
-    def join_buckets(self, buckets: DataFrame, most: int | None = None) -> DataFrame:
-        """Compare the texts of each bucket until those of different groups have all met.
-
-        The texts of a bucket stand in a fixed random order.  Every round
-        doubles the distance up to which they have met, and leaves out pairs
-        that already belong together.  Returns what is open in buckets of more
-        than ``most`` texts.
-        """
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("row"), "row")
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = stored(buckets.join(sizes, "bucket").withColumn("place", F.row_number().over(order)), "bucket-places")
-        reach = 1
-        while True:
-            members = self.open_buckets(members, reach)
-            if (most is not None and reach >= most) or members.isEmpty():
-                return members
-            away = F.explode(F.sequence(F.lit(reach), F.lit(2 * reach - 1)))
-            apart = members.where("group != largest").select("bucket", "row", "group", "place", "size", away.alias("away"))
-            apart = apart.withColumn("place", F.explode(F.array(F.col("place") - F.col("away"), F.col("place") + F.col("away"))))
-            apart = apart.where("place between 1 and size").select("bucket", "place", F.col("row").alias("a"), F.col("group").alias("own"))
-            met = apart.join(members.select("bucket", "place", F.col("row").alias("b"), "group"), ["bucket", "place"])
-            self.compare(met.where("own != group"))
-            members = members.drop("group", "largest")
-            reach *= 2
+    A text has at most ``shared`` shingles in common with a text of another
+    group, which bounds the size of any similar one: with ``c`` common shingles
+    the sizes add up to at most ``c * (1 + similarity) / similarity``.  An edited
+    copy has many shingles of its own, so hardly a pair passes in which both
+    texts are edited.  No similar pair is lost.  The longer text of a pair looks
+    for the shorter one in narrow classes of size, so pairs out of bounds are
+    never formed.
+    """
+    found = members.join(groups.withColumnRenamed("node", "row"), "row", "left")
+    found = found.select("bucket", "row", "shingles", F.coalesce("component", "row").alias("group"))
+    several = found.groupBy("bucket").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last")
+    found = stored(found.join(several.select("bucket"), "bucket"), "open-buckets")
+    shared = _shared_shingles(labels, found.select("row", "group").distinct())
+    most = F.col("shared") * F.lit((1 + similarity) / similarity) - F.col("shingles") + F.lit(1e-6)
+    found = stored(found.join(shared, "row").withColumn("most", most), "open-buckets")
+
+    def size_class(size: str | Column) -> Column:
+        return F.floor(F.log(size) * 40)
+
+    least, largest = F.greatest(F.ceil(F.col("shingles") * similarity - 1e-6), F.lit(1)), F.least("most", "shingles")
+    longer = found.where(largest >= least).select(
+        "bucket", F.explode(F.sequence(size_class(least), size_class(largest))).alias("class"),
+        F.col("row").alias("a"), F.col("group").alias("a_group"), F.col("shingles").alias("a_size"), F.col("most").alias("a_most"),
+    )
+    shorter = found.where("most >= shingles").select(
+        "bucket", size_class("shingles").alias("class"),
+        F.col("row").alias("b"), F.col("group").alias("b_group"), F.col("shingles").alias("b_size"), F.col("most").alias("b_most"),
+    )
+    pairs = longer.join(shorter, ["bucket", "class"]).where(
+        "a_group != b_group and b_size <= a_most and a_size <= b_most and (a_size > b_size or (a_size = b_size and a > b))"
+    )
+    return pairs.select("a", "b").distinct()
 
 
 def _bucket_members(texts: DataFrame, similarity: float) -> DataFrame:
-    """``bucket, row, links`` for texts that share a sketch entry with another text of like length.
+    """``bucket, row, shingles, links`` for texts that share a sketch entry with another text of like length.
 
     A text lies in two neighbouring length classes, so any two texts whose
     lengths allow the similarity meet in one of them.  ``links`` is the number
     of texts met in all buckets.
     """
     step = F.floor(F.log("shingles") / F.log(F.lit(1 / similarity)))
-    entries = texts.select("row", F.posexplode("sketch").alias("entry", "value"), F.array(step, step + 1).alias("classes"))
-    members = entries.select("row", F.explode("classes").alias("class"), "entry", "value").select(
-        F.xxhash64("entry", "value", "class").alias("bucket"), "row"
+    entries = texts.select("row", "shingles", F.posexplode("sketch").alias("entry", "value"), F.array(step, step + 1).alias("classes"))
+    members = entries.select("row", "shingles", F.explode("classes").alias("class"), "entry", "value").select(
+        F.xxhash64("entry", "value", "class").alias("bucket"), "row", "shingles"
     )
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(shared, "bucket"), "bucket-members")
@@ -309,15 +277,13 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = stored(_bucket_members(texts.where("shingles > 0"), similarity), "bucket-members")
     wanted = texts.join(members.select("row").distinct(), "row")
     labels = _shingles_of(docs, wanted)
-    links = _Links(labels, similarity)
     hubs = members.groupBy("bucket").agg(F.max(F.struct("links", -F.col("row"))).alias("hub"))
     hubs = hubs.select("bucket", (-F.col("hub")["col2"]).alias("hub"))
-    links.compare(members.join(hubs, "bucket").where("row != hub").select(F.col("row").alias("a"), F.col("hub").alias("b")))
-    large = links.join_buckets(members.select("bucket", "row"), _SMALL_BUCKET)
-    if not large.isEmpty():
-        links.labels = stored(labels.join(large, "row", "left_semi"), "document-shingles")
-        links.join_buckets(_by_rare_shingles(links.labels, similarity))
-    groups = links.groups.withColumnsRenamed({"node": "first_row"})
+    to_hubs = members.join(hubs, "bucket").where("row != hub").select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct()
+    good = stored(_verified(to_hubs, labels, similarity), "near-copy-links")
+    more = _verified(_still_possible(members, connected_components(good), labels, similarity), labels, similarity)
+    groups = connected_components(good.union(stored(more, "near-copy-links")))
+    groups = groups.withColumnsRenamed({"node": "first_row"})
     named = (
         sketches.join(copies, "content")
         .join(groups, "first_row", "left")

@@ -121,5 +121,36 @@ def test_groups_of_edited_copies_match_a_comparison_of_all_pairs(make_docs):
     assert {r.doc_id: r.group_id for r in found} == dict(enumerate(group))
 
 
+def test_many_edited_copies_are_all_found_with_few_comparisons(make_docs, monkeypatch):
+    # Invented texts: 8 originals, each with 150 copies of one to six changed words.
+    draw, rows = random.Random(7), []
+    for original in range(8):
+        base = words(original, 300)
+        rows.append((original * 1000, " ".join(base)))
+        for copy in range(1, 151):
+            edited = list(base)
+            for at in draw.sample(range(300), draw.randint(1, 6)):
+                edited[at] = f"new{draw.randrange(10**9)}"
+            rows.append((original * 1000 + copy, " ".join(edited)))
+    shingles = {i: {hash(tuple(t.split()[k : k + 5])) for k in range(296)} for i, t in rows}
+    group = {i: i for i in shingles}
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    # Changed words only: no shingle moves, so common shingles are always in order.
+    for a, b in itertools.combinations(shingles, 2):
+        if a // 1000 == b // 1000 and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b]):
+            low, high = sorted((root(a), root(b)))
+            group[high] = low
+    compared, verify = [], near_copies._verified
+    monkeypatch.setattr(near_copies, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    found = near_copies.near_copies(make_docs(rows)).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: root(i) for i in shingles}
+    assert sum(compared) < 30 * len(rows)
+
+
 def test_no_documents_have_no_near_copies(make_docs):
     assert near_copies.near_copies(make_docs([])).count() == 0
