@@ -14,52 +14,76 @@ from shelfwatch.llm import exact_copies, language, mixing, near_copies, packing
 from shelfwatch.llm.storage import stored
 
 
-def _chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that ``decisions`` marks as ``kept``, one row for each of its rows.
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a ``key`` of its own: its id, or a row number if ids repeat or are missing."""
+    doubtful = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if doubtful.isEmpty():
+        return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("key"))
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key"))
+    return stored(numbered, "numbered-documents")
 
-    Rows that repeat an id are told apart by their text.
-    """
-    kept = decisions.where("kept").select(F.col("doc_id").alias("kept_id"))
-    repeats = decisions.groupBy("doc_id").count().where("count > 1")
-    chosen = docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
-    return chosen if repeats.isEmpty() else chosen.dropDuplicates(["doc_id", "text"])
+
+def _keyed_texts(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("key").alias("doc_id"), "doc.text", "doc.source")
+
+
+def _kept(keyed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that ``decisions`` marks as ``kept``."""
+    kept = decisions.where("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters or without a clear language.
+
+    A null or empty text has no letters.  Repeated rows share their fate, and an
+    empty table stays empty.  Without any known ``lang`` no language is clear.
+    """
     return language.with_known_language(docs, language.fit_language_model(docs, language.default_pieces()))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those with the same text."""
-    return _chosen(docs, stored(exact_copies.exact_copies(docs), "exact-copies"))
+    """Keep one document of those with the same text.
+
+    The longest stays, then the one with the smallest id.  Null and blank texts
+    are equal.  Of repeated rows one stays, and an empty table stays empty.
+    """
+    keyed = _with_keys(docs)
+    return _kept(keyed, stored(exact_copies.exact_copies(_keyed_texts(keyed)), "exact-copies"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those with nearly the same wording."""
-    return _chosen(docs, stored(near_copies.near_copies(docs), "near-copies"))
+    """Keep one document of those with nearly the same wording, the one with the smallest id.
+
+    Texts without words, null ones too, are copies of each other.  Of repeated
+    rows one stays, and an empty table stays empty.
+    """
+    keyed = _with_keys(docs)
+    return _kept(keyed, stored(near_copies.near_copies(_keyed_texts(keyed)), "near-copies"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by the weights of their sources, some more than once.
 
     Documents stay whole: the one that a source's budget cuts through is taken
-    if at least half of it lies within the budget.
+    if at least half of it lies within the budget.  A missing source counts as
+    one of its own, texts without words are left out, repeated rows are weighed
+    one by one, and an empty table stays empty.
     """
-    mixed = mixing.mix_sources(docs.dropDuplicates(["doc_id"]) if _repeats(docs) else docs)
+    keyed = _with_keys(docs)
+    mixed = mixing.mix_sources(_keyed_texts(keyed))
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    taken = mixed.select(F.col("doc_id").alias("taken_id"), times.alias("times")).where("times > 0")
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-    copies = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return copies.select(*(docs[name] for name in docs.columns))
-
-
-def _repeats(docs: DataFrame) -> bool:
-    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    taken = mixed.select(F.col("doc_id").alias("key"), times.alias("times")).where("times > 0")
+    copies = keyed.join(taken, "key").select("doc", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return copies.select("doc.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of training sequences."""
+    """Cut the documents into pieces of training sequences.
+
+    A null text is empty.  Repeated rows are packed one by one, and an empty
+    table gives no pieces.
+    """
     return packing.pack_documents(docs, packing.default_tokenizer())
 
 
