@@ -17,17 +17,31 @@ from pyspark.sql import DataFrame
 
 from shelfwatch.llm.textarrays import Texts, mix, shingle_hashes, text_slices
 
-#: Phrases of website boilerplate, in lower case.
+#: Phrases of website boilerplate as patterns, in lower case.
 BOILERPLATE = (
+    "(accept|allow|reject) (all )?cookies",
+    "(this|our) (site|website) uses cookies",
+    "(cookie|privacy) (notice|policy|settings|statement)",
+    "terms (and conditions|of service|of use)",
     "all rights reserved",
-    "accept cookies",
-    "click here",
-    "cookie policy",
-    "enable javascript",
     "licensed under",
-    "privacy policy",
-    "sign up for our newsletter",
-    "terms of use",
+    "powered by wordpress",
+    "(enable|requires) javascript",
+    "(sign up|subscribe) (for|to) our newsletter",
+    "(follow|like) us on",
+    "share (on|this on) (facebook|linkedin|twitter)",
+    "(click|tap) here",
+    "skip to (main )?content",
+    "back to top",
+    "(log|sign) in (or|to) (comment|continue|register|sign up)",
+    "leave a (comment|reply)",
+    "add to (basket|cart|wishlist)",
+    "alle rechte vorbehalten",
+    "datenschutzerklärung",
+    "tous droits réservés",
+    "politique de confidentialité",
+    "todos los derechos reservados",
+    "política de (cookies|privacidad)",
 )
 #: A boilerplate phrase fails lines of at most this many words.
 BOILERPLATE_WORDS = 25
@@ -45,7 +59,8 @@ _SEPARATORS = np.isin(np.arange(256), np.frombuffer(b"|>/-*", np.uint8))
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
 _LOWER = (np.arange(256) >= 97) & (np.arange(256) <= 122)
 _MARKS = np.isin(np.arange(256), np.frombuffer(b".!?;:,", np.uint8))
-_PHRASES = re.compile(b"|".join(re.escape(p.encode()) for p in BOILERPLATE))
+# Looked for ahead of each place, so that a match may overlap another one.
+_PHRASES = re.compile(f"(?=({'|'.join(BOILERPLATE)}))".encode())
 
 
 def _within(members: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -87,9 +102,11 @@ def judge_lines(texts: Texts, words: tuple, lines: tuple) -> np.ndarray:
     fails |= share(again) >= STUTTER_SHARE
     fails |= (total >= PUNCTUATION_WORDS) & (_within(_MARKS[data], line_starts, line_ends) == 0)
     lower = np.where(_UPPER[data], data + 32, data).astype(np.uint8).tobytes()
-    found = np.array([m.start() for m in _PHRASES.finditer(lower)], dtype=np.int64)
+    found = np.array([m.span(1) for m in _PHRASES.finditer(lower)], dtype=np.int64).reshape(-1, 2)
+    # The texts lie end to end: a phrase counts only if it ends within its line.
+    of = np.searchsorted(line_starts, found[:, 0], side="right") - 1
     phrase = np.zeros(len(line_starts), dtype=bool)
-    phrase[np.searchsorted(line_starts, found, side="right") - 1] = True
+    phrase[of[found[:, 1] <= line_ends[of]]] = True
     fails |= phrase & (total <= BOILERPLATE_WORDS)
     return ~(fails & (total > 0))
 

@@ -196,6 +196,31 @@ def test_only_the_longest_log_of_a_chat_is_rendered(spark):
     assert chats.maximal_conversations(turns.limit(0)).count() == 0
 
 
+def test_verdicts_do_not_depend_on_other_rows(make_docs):
+    lines = [" ".join(words(k, 20)) + "." for k in range(5)]
+    texts = ["\n".join([*lines, " ".join(words(9, 20)) + end]) for end in (" click ", ". back to", " click here", "")]
+    texts += ["here " + texts[3], "top. " + texts[3], "", None]
+    alone = {i: line_rules.clean_lines(make_docs([(i, t)])).first() for i, t in enumerate(texts)}
+    for order in (range(8), [0, 4, 1, 5, 2, 6, 3, 7], [1, 7, 5, 0, 6, 4, 3, 2]):
+        together = line_rules.clean_lines(make_docs([(i, texts[i]) for i in order]).coalesce(1)).collect()
+        assert {row.doc_id: row for row in together} == alone
+    assert alone[0].kept_words == alone[0].n_words and alone[2].kept_words < alone[2].n_words
+
+
+def test_pipeline_stages_with_repeated_ids_and_clashing_columns(spark, make_docs):
+    texts = [" ".join(words(i, 120)) for i in range(6)]
+    rows = [(1, texts[0], "en", "a"), (1, texts[1], "en", "a"), (None, texts[2], "en", "b"), (None, texts[3], "en", "b"),
+            (2, texts[4], "en", None), (2, texts[4], "en", None), (3, texts[4] + " more", "en", "a")]
+    docs = make_docs(rows).selectExpr("*", "'x' as times", "1 as copy", "2 as kept_id", "3 as key", "4 as doc", "false as kept")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        columns = docs.columns
+        docs = stage(spark, docs, "")
+        assert docs.columns == columns
+    assert sorted(r.text[:20] for r in docs.collect()) == sorted(t[:20] for t in texts[:5])
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {r.text for r in mixed.collect()} <= {r.text for r in docs.collect()}
+
+
 def test_pipeline_keeps_clean_documents(spark, make_docs):
     texts = {i: " ".join(words(i, 120)) for i in range(1, 9)}
     rows = [(i, text, "en", "web") for i, text in texts.items()]
