@@ -340,6 +340,47 @@ def unlinked_product_pages(pages: DataFrame, cards: DataFrame) -> DataFrame:
     return products.join(links, [RUN, "url"], "left_anti").select(RUN, "url", (~F.col("fetched")).alias("failed"))
 
 
+def missing_products(pages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Product pages that a run lost since the run before, with the cause.
+
+    A run has a product if a card links it and its page holds a product object.
+    Causes, the first that applies: ``page_failed`` (still linked, but not
+    fetched; ``Error`` says why), ``no_data`` (still linked, without a product
+    object), ``listing_failed`` (not linked, and a chain of listing pages that
+    led to it ended at a page that could not be fetched) and ``delisted``.
+    """
+    facts = page_facts(pages)
+    chain = pagination_chain(facts, seeds)
+    cards = product_cards(facts, seeds, chain).select(RUN, "page_url", "Product_Link").distinct().checkpoint()
+    linked = cards.select(RUN, "Product_Link").distinct().withColumn("linked", F.lit(True))
+    outcome = facts.select(RUN, F.col("url").alias("Product_Link"), "fetched", "fetch_error", (F.size("blocks") > 0).alias("has_block"))
+    state = linked.join(outcome, [RUN, "Product_Link"], "left").checkpoint()
+
+    # A run a few times a day: the schedule is small.
+    runs = facts.select(RUN).distinct().select(RUN, F.lead(RUN).over(Window.orderBy(RUN)).alias("next_run"))
+    before = state.where("has_block").select(RUN, "Product_Link").join(runs.where("next_run is not null"), RUN)
+    broken = chain.where("not fetched").select(F.col(RUN).alias("next_run"), "seed_id").distinct()
+    led_to = cards.join(chain.select(RUN, F.col("url").alias("page_url"), "seed_id"), [RUN, "page_url"]).join(runs, RUN)
+    cut_off = led_to.join(broken, ["next_run", "seed_id"]).select("next_run", "Product_Link").distinct()
+    now = state.withColumnRenamed(RUN, "next_run")
+    lost = (
+        before.drop(RUN)
+        .join(now, ["next_run", "Product_Link"], "left")
+        .where(~F.coalesce("has_block", F.lit(False)))
+        .join(cut_off.withColumn("cut_off", F.lit(True)), ["next_run", "Product_Link"], "left")
+    )
+    cause = (
+        F.when(F.col("linked") & ~F.coalesce("fetched", F.lit(False)), "page_failed")
+        .when(F.col("linked"), "no_data")
+        .when(F.col("cut_off"), "listing_failed")
+        .otherwise("delisted")
+    )
+    return lost.select(
+        F.col("next_run").alias(RUN), "Product_Link", cause.alias("cause"),
+        F.when(cause == "page_failed", F.col("fetch_error")).alias("Error"),
+    )
+
+
 def catalog_page_changes(attributes: DataFrame, runs: DataFrame) -> DataFrame:
     """Products added, removed or changed (price range or flag) between consecutive runs.
 

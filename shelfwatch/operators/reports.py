@@ -68,6 +68,52 @@ def inventory_changes(history: DataFrame) -> DataFrame:
     return valuation(variant_totals(series.stock_movements(collapsed)))
 
 
+def movements_by_product(movements: DataFrame) -> DataFrame:
+    """Units sold and restocked per product and observed day.
+
+    Sales and restocks are added up apart: a restock of one variant doesn't
+    hide a sale of another, nor does one later that day.
+    """
+    return movements.groupBy("Product_ID", F.to_date(STAMP).alias("move_date")).agg(
+        F.sum("units_sold").cast("long").alias("units_sold"), F.sum("units_added").cast("long").alias("units_added")
+    )
+
+
+def price_period_sales(history: DataFrame) -> DataFrame:
+    """Units sold during each period in which a variant's price stayed the same.
+
+    A period starts at the first known price and at every change.  Snapshots
+    without a price belong to the period under way, those before the first
+    price to none.  The last period ends at the variant's last snapshot.
+    ``units_per_day`` is null for a period without duration.
+    """
+    collapsed = series.by_variant(series.collapse_snapshot(history, attributes=("Variant_Price",)))
+    w = series.variant_window()
+    known = F.last("Variant_Price", ignorenulls=True)
+    priced = series.stock_movements(collapsed).select(
+        *KEY, STAMP, "units_sold", known.over(w).alias("price"),
+        known.over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("price_before"),
+    )
+    starts = (F.col("price").isNotNull() & ~F.col("price").eqNullSafe(F.col("price_before"))).cast("int")
+    periods = (
+        priced.withColumn("period", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where("period > 0")
+        .groupBy(*KEY, "period")
+        .agg(
+            F.min(STAMP).alias("price_from"),
+            F.max(STAMP).alias("last_stamp"),
+            F.any_value("price").alias("Variant_Price"),
+            F.sum("units_sold").cast("long").alias("units_sold"),
+        )
+    )
+    following = F.lead("price_from").over(Window.partitionBy(*KEY).orderBy("price_from"))
+    days = F.timestamp_diff("SECOND", F.col("price_from"), F.col("price_to")) / 86400.0
+    return periods.withColumn("price_to", F.coalesce(following, "last_stamp")).select(
+        *KEY, "price_from", "price_to", "Variant_Price", "units_sold",
+        F.when(days > 0, F.col("units_sold") / days).alias("units_per_day"),
+    )
+
+
 def stock_ageing(history: DataFrame) -> DataFrame:
     """When the units of each variant still in stock arrived, and what they are worth.
 

@@ -17,6 +17,7 @@ CRAWL_JOBS = {
     "catalog_page_changes": crawl.catalog_page_changes,
     "failed_links": crawl.failed_links,
     "catalog_snapshot": crawl.catalog_snapshot,
+    "missing_products": crawl.missing_products,
     "crawl_run_snapshot_diff": crawl.crawl_run_snapshot_diff,
     "crawl_to_reports": refresh.crawl_to_reports,
 }
@@ -42,7 +43,8 @@ HISTORY_JOBS = {
         "restock_prediction", "stock_anomaly_detection", "product_sales_rollup", "tag_sales",
         "top_selling_variants", "restock_events", "stockout_periods", "price_change_log",
         "revenue_at_sale_price", "daily_inventory_value", "catalog_changes", "variant_lifecycle", "days_of_cover",
-        "shared_stock_groups", "stock_ageing", "history_repair",
+        "shared_stock_groups", "stock_ageing", "history_repair", "stock_movements_by_product",
+        "price_period_sales",
     )
 }
 

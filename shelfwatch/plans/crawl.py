@@ -109,3 +109,9 @@ def crawl_run_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants of each crawl run that differ from their latest earlier row in the stored history."""
     pages, _ = _inputs(spark, data_dir)
     return changed_since_history(ex.typed_product_rows(pages), pages, read_history(spark, data_dir))
+
+
+def missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that each crawl run lost since the run before, and why."""
+    pages, seeds = _inputs(spark, data_dir)
+    return ex.missing_products(stored(ex.page_facts(pages), "page-facts"), seeds)

@@ -257,3 +257,14 @@ def history_repair(spark: SparkSession, data_dir: str, out: str | None = None) -
     path = out or scratch_path(spark, "repaired-history")
     quality.repaired_history(read_history(spark, data_dir)).write.mode("overwrite").parquet(path)
     return quality.distorted_variants(spark.read.parquet(path))
+
+
+def stock_movements_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and restocked per product and day."""
+    collapsed = series.by_variant(series.collapse_snapshot(read_history(spark, data_dir), attributes=()))
+    return reports.movements_by_product(series.stock_movements(collapsed))
+
+
+def price_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold during each period of unchanged price."""
+    return reports.price_period_sales(read_history(spark, data_dir))

@@ -194,6 +194,28 @@ def test_long_chain_takes_few_rounds_and_stops_before_a_revisit(spark, monkeypat
     assert len(saved) <= 2 * 12 + 1
 
 
+def test_causes_of_missing_products(spark):
+    def listing(*names, next_page=None):
+        link = f'<link rel="next" href="{next_page}">' if next_page else ""
+        return link + "".join(f'<product-card handle="{n}"><a href="/products/{n}">x</a></product-card>' for n in names)
+
+    product = "<script>aco_allProducts.set(`p`, {});</script>"
+    runs = [dt.datetime(2025, 6, day, 9) for day in (1, 2, 3)]
+    first = {"/all": listing("a", "b", "c", "d", "d", next_page="/all?page=2"), "/all?page=2": listing("e", "f"), "/sale": listing("g", "a"),
+             **{f"/products/{n}": product for n in "abcdefg"}}
+    # The second run: b's page fails, c's is missing, d has no data, page 2 fails and g is taken off.
+    second = first | {"/products/b": None, "/products/d": "<p>empty</p>", "/all?page=2": None, "/sale": listing("a")}
+    del second["/products/c"]
+    rows = [(BASE + url, run, FETCHED, html, None if html else "timeout")
+            for run, run_pages in zip(runs, (first, second, first)) for url, html in run_pages.items()]
+    pages = spark.createDataFrame(rows, CRAWL_PAGES_SCHEMA)
+    seeds = spark.createDataFrame([(n, f"{BASE}/{name}", BASE, runs[0]) for n, name in enumerate(("all", "sale"))], CRAWL_SEEDS_SCHEMA)
+    found = sorted((r.run_at, r.Product_Link[-1], r.cause, r.Error) for r in ex.missing_products(pages, seeds).collect())
+    causes = [("b", "page_failed", "timeout"), ("c", "page_failed", None), ("d", "no_data", None), ("e", "listing_failed", None),
+              ("f", "listing_failed", None), ("g", "delisted", None)]
+    assert found == [(runs[1], *cause) for cause in causes]
+
+
 def test_snapshot_rows(shop):
     pages, seeds = shop
     rows = crawl.snapshot_rows(pages, seeds).orderBy("row_seq").collect()

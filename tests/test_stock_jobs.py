@@ -45,6 +45,30 @@ def test_aged_units_add_up_to_the_latest_stock(spark, sf001):
     assert spark_rows(sums.select(*columns).toDF(*want.columns)) == spark_rows(want)
 
 
+def test_product_movements_add_up_to_the_rollup(spark, sf001):
+    days = history_reports.stock_movements_by_product(spark, sf001)
+    sums = days.groupBy("Product_ID").agg({"units_sold": "sum", "units_added": "sum"}).select("Product_ID", "sum(units_sold)", "sum(units_added)")
+    rollup = history_reports.product_sales_rollup(spark, sf001).select("Product_ID", "Total_Sales", "Total_Added")
+    assert spark_rows(sums.toDF(*rollup.columns)) == spark_rows(rollup)
+
+
+def test_price_periods(spark, sf001):
+    prices = [("01", 9, None), ("02", 8, "5"), ("03", 6, None), ("04", 3, "4"), ("04", 3, "4"), ("06", 2, "5"), ("07", 2, None)]
+    rows = [(n, 1, "Red", f"2025-06-{day} 09:00", qty, price) for n, (day, qty, price) in enumerate(prices)]
+    rows += [(1, 1, "Once", "2025-06-01 09:00", 5, "1"), (1, 1, "Free", "2025-06-01 09:00", 5, None)]
+    found = {(r.Variant_Title, str(r.price_from)[8:10]): tuple(r)[3:] for r in reports.price_period_sales(series_history(spark, rows)).collect()}
+    assert found == {
+        ("Red", "02"): (ts("2025-06-04 09:00"), Decimal(5), 3, 1.5),
+        ("Red", "04"): (ts("2025-06-06 09:00"), Decimal(4), 0, 0.0),
+        ("Red", "06"): (ts("2025-06-07 09:00"), Decimal(5), 4, 4.0),
+        ("Once", "01"): (ts("2025-06-01 09:00"), Decimal(1), 0, None),
+    }
+    periods = history_reports.price_period_sales(spark, sf001).selectExpr("Product_ID", "Variant_Title", "units_sold * Variant_Price as paid")
+    revenue = {(r[0], r[1]): r[2] for r in periods.groupBy("Product_ID", "Variant_Title").agg({"paid": "sum"}).collect()}
+    for row in history_reports.revenue_at_sale_price(spark, sf001).collect():
+        assert abs(revenue.get((row.Product_ID, row.Variant_Title), 0) - (row.revenue or 0)) <= Decimal("0.01")
+
+
 def test_repair_lists_distorted_variants_and_changes_nothing_twice(spark, sf001, scratch):
     history = read_history(spark, sf001)
     found = history_reports.history_repair(spark, sf001, f"{scratch}/repaired")
