@@ -103,7 +103,11 @@ def _ranked(df: DataFrame, keys: list[str], score: str, other: str, count: int)
 
 
 def _block_pairs(anchors: DataFrame, candidates: DataFrame, block: int):
-    """Both sides grouped so that each block of anchors meets each block of candidates once."""
+    """Both sides grouped so that each block of anchors meets each block of candidates once.
+
+    The anchors' columns get names of their own.  Both sides stem from one
+    table, and Spark may drop columns of the second side if it can't tell them apart.
+    """
 
     def spread(df: DataFrame, own: str, others: str, own_blocks: int, other_blocks: int) -> DataFrame:
         number = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
@@ -112,6 +116,7 @@ def _block_pairs(anchors: DataFrame, candidates: DataFrame, block: int):
     a, c = (-(-df.count() // block) or 1 for df in (anchors, candidates))
     left = spread(anchors, "anchor_block", "candidate_block", a, c)
     right = spread(candidates, "candidate_block", "anchor_block", c, a)
+    left = left.withColumnsRenamed({name: f"own_{name}" for name in ("vec_id", "label", "vector")})
     keys = ["anchor_block", "candidate_block"]
     return left.groupBy(*keys).cogroup(right.groupBy(*keys))
 
@@ -133,9 +138,9 @@ def _positives(anchors: DataFrame, vectors: DataFrame, count: int, block: int) -
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("vec_id")
-        a, b = _same_width(_matrix(left["vector"]), _matrix(right["vector"]))
-        labels, of_right = (t["label"].to_numpy() for t in (left, right))
-        ids, right_ids = (t["vec_id"].to_numpy() for t in (left, right))
+        a, b = _same_width(_matrix(left["own_vector"]), _matrix(right["vector"]))
+        labels, of_right = left["own_label"].to_numpy(), right["label"].to_numpy()
+        ids, right_ids = left["own_vec_id"].to_numpy(), right["vec_id"].to_numpy()
         found: list[tuple] = []
         for label in np.unique(labels):
             same = np.flatnonzero(of_right == label)
@@ -199,9 +204,9 @@ def hard_negatives(
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("vec_id")
-        a, b = _same_width(_matrix(left["vector"]), _matrix(right["vector"]))
-        labels, of_right = (t["label"].to_numpy() for t in (left, right))
-        ids, right_ids = (t["vec_id"].to_numpy() for t in (left, right))
+        a, b = _same_width(_matrix(left["own_vector"]), _matrix(right["vector"]))
+        labels, of_right = left["own_label"].to_numpy(), right["label"].to_numpy()
+        ids, right_ids = left["own_vec_id"].to_numpy(), right["vec_id"].to_numpy()
         listed = left["positive_ids"].combine_chunks()
         many = np.diff(listed.offsets.to_numpy())
         positive_ids, positive_scores = _matrix(left["positive_ids"]), _matrix(left["positive_scores"])

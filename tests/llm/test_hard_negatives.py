@@ -44,7 +44,9 @@ def test_equals_a_search_through_all_pairs(spark):
              (315, [0.5] * 6, None, None), (320, [float("inf")] * 6, 0, None), (325, [0.5, 0.5], 0, None), (330, [], 0, None)]
     found = hard_negatives(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 5 == 0, block=64)
     columns = ("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+    counted = found.count()
     found = [tuple(row[c] for c in columns) for row in found.collect()]
+    assert counted == len(found)
     assert len(found) == len(set(found)) and set(found) == _searched(rows)
 
 
