@@ -1,10 +1,11 @@
 """Delete runs of lines that occurred earlier in the corpus.
 
-Every pair of successive lines is hashed.  Winnowing picks the smallest hash of
-each window of lines as a fingerprint, so two documents that share a run as long
-as a window share a fingerprint in it.  Each fingerprint is joined with its first
-occurrence in the corpus, the match is extended line by line both ways, and the
-later copy of a long enough run is deleted.
+Winnowing picks the line with the smallest hash of every window of successive
+lines as a fingerprint.  Equal windows have the same smallest line, so a run that
+occurs twice has a fingerprint in common wherever it stands.  Fingerprints that
+occur once in the corpus are dropped, which ends the search for most lines.  The
+others are joined with the first place where the lines around them stood, the
+matches are extended both ways to whole runs, and the later copies are deleted.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.storage import stored
@@ -21,124 +22,161 @@ from shelfwatch.llm.textarrays import Texts, mix, text_slices
 
 #: Successive lines of a window; shorter repeated runs stay.
 WINDOW_LINES = 2
+#: A single line of this many words is a run of its own.
+LONG_LINE_WORDS = 50
 
 
-def fingerprints(hashes: np.ndarray, window: int) -> list[int]:
-    """Places of the smallest hash of each window, the last one of equals."""
+def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Place of the smallest hash of each window, the last one of equals."""
     if len(hashes) < window:
-        return []
-    views = np.lib.stride_tricks.sliding_window_view(hashes[::-1], window)
-    return np.unique(len(hashes) - 1 - (np.arange(len(views)) + views.argmin(axis=1))).tolist()
+        return np.zeros(0, dtype=np.int64)
+    views = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
+    return np.arange(len(views)) + window - 1 - views.argmin(axis=1)
 
 
-def line_pairs(lines: np.ndarray) -> np.ndarray:
-    """A hash of each line with the next one."""
-    values = lines.view(np.uint64)
-    return mix(mix(values[:-1], seed=5) + values[1:]).view(np.int64)
+def _worded_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, text number and number of words of every line, lines without a word included."""
+    starts, ends, owner = texts.lines()
+    words = texts.words()[0]
+    return starts, ends, owner, np.searchsorted(words, ends) - np.searchsorted(words, starts)
 
 
-def repeated_run(lines: np.ndarray, other: np.ndarray, place: int, other_place: int) -> tuple[int, int]:
-    """Extend a common line both ways; returns the first and last place of the run in ``lines``."""
-    first = last = 0
-    while place - first > 0 and other_place - first > 0 and lines[place - first - 1] == other[other_place - first - 1]:
-        first += 1
-    ends = len(lines) - 1, len(other) - 1
-    while place + last < ends[0] and other_place + last < ends[1] and lines[place + last + 1] == other[other_place + last + 1]:
-        last += 1
-    return place - first, place + last
+def _fingerprints(docs: DataFrame, window: int, long_line: int) -> DataFrame:
+    """``doc_id, content, mark, first, span, windows``: a row for each fingerprint.
 
-
-def _line_table(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, lines, prints, marks``: hashes of a document's lines with a word, places and hashes of its fingerprints."""
+    ``windows`` holds hashes of the successive windows of ``span`` lines that
+    share the fingerprint ``mark``; the first of them starts at line ``first``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = Texts(batch.column("text"))
-            starts, ends, owner = texts.lines()
-            words = texts.words()[0]
-            filled = np.searchsorted(words, ends) > np.searchsorted(words, starts)
-            hashes = texts.hashes(starts[filled], ends[filled]).view(np.int64)
-            cuts = np.cumsum(np.bincount(owner[filled], minlength=texts.count))[:-1]
-            each = np.split(hashes, cuts)
-            hashed = [line_pairs(lines) if window > 1 else lines for lines in each]
-            prints = [fingerprints(own, max(window - 1, 1)) for own in hashed]
+            starts, ends, owner, words = _worded_lines(texts)
+            filled = words > 0
+            lines, owner, words = texts.hashes(starts[filled], ends[filled]), owner[filled], words[filled]
+            sizes = np.bincount(owner, minlength=texts.count)
+            place = np.arange(len(lines)) - (np.cumsum(sizes) - sizes)[owner]
+
+            minima = window_minima(lines, window)
+            whole = np.flatnonzero(owner[: len(minima)] == owner[window - 1 :]) if len(minima) else minima
+            sums = sum((mix(lines[whole + k], seed=5 + k) for k in range(window)), np.zeros(len(whole), np.uint64))
+            heads = np.flatnonzero(np.append(True, np.diff(minima[whole]) != 0)[: len(whole)])
+            alone = np.flatnonzero(words >= long_line)
+            at = np.concatenate([whole[heads], alone])
+            cuts = np.concatenate([heads, len(whole) + np.arange(len(alone) + 1)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
-                    pa.array(each, pa.list_(pa.int64())),
-                    pa.array(prints, pa.list_(pa.int32())),
-                    pa.array([own[places] for own, places in zip(hashed, prints)], pa.list_(pa.int64())),
+                    *(batch.column(name).take(pa.array(owner[at])) for name in ("doc_id", "content")),
+                    pa.array(lines[np.concatenate([minima[whole[heads]], alone])].view(np.int64)),
+                    pa.array(place[at].astype(np.int32)),
+                    pa.array(np.repeat([window, 1], [len(heads), len(alone)]).astype(np.int32)),
+                    pa.ListArray.from_arrays(
+                        pa.array(cuts.astype(np.int32)),
+                        pa.array(np.concatenate([sums, mix(lines[alone], seed=4)]).view(np.int64)),
+                    ),
                 ],
-                names=["doc_id", "lines", "prints", "marks"],
+                names=["doc_id", "content", "mark", "first", "span", "windows"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return stored(docs.mapInArrow(read, f"doc_id {kind}, lines array<long>, prints array<int>, marks array<long>"), "document-lines")
+    schema = f"doc_id {kind}, content long, mark long, first int, span int, windows array<long>"
+    return stored(docs.mapInArrow(read, schema), "line-fingerprints")
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("content"), "text")
 
 
-def repeated_runs(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """Later copies of runs of at least ``window`` lines.
+def repeated_runs(docs: DataFrame, window: int = WINDOW_LINES, long_line: int = LONG_LINE_WORDS) -> DataFrame:
+    """Later copies of runs of at least ``window`` lines, or of one line of ``long_line`` words.
 
-    Returns ``doc_id, first_line, last_line, other_id, other_line``, one row per
-    run and document it was first seen in; runs of a document may overlap.
+    Returns ``doc_id, content, first_line, last_line, other_id, other_line``:
+    where the copy stands, and where its lines stood first.  A run whose parts
+    stood first in different places gives a row for each; such rows may overlap.
     Lines count from 0 and leave out lines without a word.  Documents come in
-    the order of their ids, so the copy in the document of the smallest id
-    stays.  Rows with the same id are one document and rows without an id are
-    left out.  Null and empty texts have no lines.
+    the order of their ids, those without an id last.  Repeats within a document
+    count too, but never lines of the first copy itself.
+
+    Rows with the same id and text are one document; ``content``, a hash of the
+    text, tells apart texts with the same id.  Null and empty texts have no lines.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    table = _line_table(docs, window).dropDuplicates(["doc_id"])
-    marks = table.select("doc_id", F.explode(F.arrays_zip("prints", "marks")).alias("print")).select(
-        "doc_id", F.col("print.prints").alias("place"), F.col("print.marks").alias("mark")
+    prints = _fingerprints(_documents(docs), window, long_line)
+    recurring = prints.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1").select("mark")
+    windows = prints.join(recurring, "mark").select(
+        "doc_id", "content", "mark", "first", "span", F.posexplode("windows").alias("step", "window")
     )
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    windows = windows.select("doc_id", "content", "mark", "window", "span", (F.col("first") + F.col("step")).alias("place"))
+    windows = stored(windows, "recurring-lines")
+
+    key = ["mark", "window"]
+    here = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content", "place")
+    earliest = windows.groupBy(*key).agg(F.min(here).alias("at"), F.count("*").alias("times")).where("times > 1")
+    same_text = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("content") == F.col("at.content"))
+    behind = F.when(same_text, F.greatest("place", F.col("at.place") + F.col("span"))).otherwise(F.col("place"))
     later = (
-        marks.join(first, "mark")
-        .where("doc_id != first.doc_id")
-        .select("doc_id", "place", F.col("first.doc_id").alias("other_id"), F.col("first.place").alias("other_place"))
-        .groupBy("doc_id", "other_id")
-        .agg(F.collect_list(F.struct("place", "other_place")).alias("matches"))
-    )
-    lines = table.select("doc_id", "lines")
-    pairs = later.join(lines, "doc_id").join(lines.toDF("other_id", "other_lines"), "other_id")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "first_line", "last_line", "other_id", "other_line"]
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = set()
-            for row in batch.to_pylist():
-                for match in row["matches"]:
-                    a, b = repeated_run(row["lines"], row["other_lines"], match["place"], match["other_place"])
-                    if b - a + 1 >= window:
-                        rows.add((row["doc_id"], a, b, row["other_id"], match["other_place"] - match["place"] + a))
-            types = [batch.schema.field("doc_id").type, pa.int32(), pa.int32(), batch.schema.field("doc_id").type, pa.int32()]
-            columns = zip(*rows) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-    types = [kind, "int", "int", kind, "int"]
-    return pairs.select("doc_id", "other_id", "matches", "lines", "other_lines").mapInArrow(
-        extend, ", ".join(f"{n} {t}" for n, t in zip(names, types))
+        windows.join(earliest, key)
+        .where(~same_text | (F.col("place") != F.col("at.place")))
+        .select(
+            "doc_id",
+            "content",
+            behind.alias("first_line"),
+            (F.col("place") + F.col("span") - 1).alias("last_line"),
+            F.col("at.doc_id").alias("other_id"),
+            F.col("at.content").alias("other_content"),
+            (F.col("place") - F.col("at.place")).alias("shift"),
+        )
+        .where("first_line <= last_line")
     )
 
+    run = ["doc_id", "content", "other_id", "other_content", "shift"]
+    along = Window.partitionBy(*run).orderBy("first_line", "last_line")
+    reached = F.max("last_line").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first_line") > reached + 1, F.lit(True)).cast("int")
+    runs = later.withColumn("begins", begins).withColumn("number", F.sum("begins").over(along))
+    runs = runs.groupBy(*run, "number").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+    other_line = (F.col("first_line") - F.col("shift")).alias("other_line")
+    return runs.select("doc_id", "content", "first_line", "last_line", "other_id", other_line)
+
 
-def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES, long_line: int = LONG_LINE_WORDS) -> DataFrame:
     """One row per input row: ``doc_id, text, n_lines, n_deleted`` without later repeated runs.
 
-    ``n_lines`` counts lines with a word, of which ``n_deleted`` are gone.  A
-    text that loses nothing comes back unchanged, also null.  An empty table
-    gives an empty result and other columns are ignored.
+    ``n_lines`` counts lines with a word, of which ``n_deleted`` are gone.  All
+    other lines stay as they are, blank ones too, and every deleted line still
+    stands where it occurred first.  A text that loses nothing comes back
+    unchanged, also null.  An empty table gives an empty result and other
+    columns are ignored.
     """
-    runs = repeated_runs(docs, window)
-    gone = runs.groupBy(F.col("doc_id").alias("run_id")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first_line", "last_line")))).alias("gone")
-    )
-    lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    joined = docs.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("run_id"), "left")
-    kept = F.array_join(F.filter(lines, lambda line, place: ~F.array_contains("gone", place)), "\n")
-    return joined.select(
-        "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")), F.lit(0)).alias("n_deleted"),
+    runs = repeated_runs(docs, window, long_line)
+    gone = runs.groupBy(F.col("doc_id").alias("run_id"), F.col("content").alias("run_content")).agg(
+        F.flatten(F.collect_set(F.array("first_line", "last_line"))).alias("gone")
     )
+    texts = _documents(docs)
+    joined = texts.join(gone, texts["doc_id"].eqNullSafe(gone["run_id"]) & (F.col("content") == F.col("run_content")), "left")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts = Texts(batch.column("text"))
+            starts, ends, owner, words = _worded_lines(texts)
+            n_lines = np.bincount(owner[words > 0], minlength=texts.count)
+            bounds = np.searchsorted(owner, np.arange(texts.count + 1))
+            kept, n_deleted = batch.column("text").to_pylist(), np.zeros(texts.count, np.int64)
+            for k in np.flatnonzero(batch.column("gone").is_valid().to_numpy(zero_copy_only=False)).tolist():
+                own = slice(bounds[k], bounds[k + 1])
+                spans = batch.column("gone")[k].values.to_numpy().reshape(-1, 2)
+                edges = np.zeros(n_lines[k] + 1, np.int64)
+                np.add.at(edges, spans[:, 0], 1)
+                np.add.at(edges, spans[:, 1] + 1, -1)
+                deleted = np.cumsum(edges[:-1]) > 0
+                stays = np.ones(bounds[k + 1] - bounds[k], bool)
+                stays[np.flatnonzero(words[own] > 0)[deleted]] = False
+                left = zip(starts[own][stays].tolist(), ends[own][stays].tolist())
+                kept[k] = b"\n".join(texts.data[a:b].tobytes() for a, b in left).decode()
+                n_deleted[k] = deleted.sum()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(kept, pa.string()), pa.array(n_lines.astype(np.int32)), pa.array(n_deleted.astype(np.int32))],
+                names=["doc_id", "text", "n_lines", "n_deleted"],
+            )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return joined.select("doc_id", "text", "gone").mapInArrow(cut, f"doc_id {kind}, text string, n_lines int, n_deleted int")
