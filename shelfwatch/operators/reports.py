@@ -64,7 +64,11 @@ def valuation(totals: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def inventory_changes(history: DataFrame) -> DataFrame:
     """Movement and valuation per variant: the inventory report."""
-    collapsed = series.by_variant(series.collapse_snapshot(history))
+    return inventory_of_series(series.by_variant(series.collapse_snapshot(history)))
+
+
+def inventory_of_series(collapsed: DataFrame) -> DataFrame:
+    """The inventory report of a collapsed series that is already partitioned by variant."""
     return valuation(variant_totals(series.stock_movements(collapsed)))
 
 
@@ -151,9 +155,12 @@ def sales_by_period(history: DataFrame) -> DataFrame:
     over the variant's daily closes, and both period types come from one
     aggregation, so the history is scanned once and shuffled twice.
     """
-    collapsed = series.collapse_snapshot(history)
-    daily = series.daily_close(series.by_variant(collapsed))
-    sales = series.daily_sales(daily)
+    return periods_of_series(series.by_variant(series.collapse_snapshot(history)))
+
+
+def periods_of_series(collapsed: DataFrame) -> DataFrame:
+    """``sales_by_period`` of a collapsed series that is already partitioned by variant."""
+    sales = series.daily_sales(series.daily_close(collapsed))
     whole = Window.partitionBy(*KEY)
     for c in PERIOD_ATTRIBUTES:
         sales = sales.withColumn(c, last_non_null(c, "close_date").over(whole))

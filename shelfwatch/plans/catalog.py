@@ -44,7 +44,8 @@ HISTORY_JOBS = {
         "top_selling_variants", "restock_events", "stockout_periods", "price_change_log",
         "revenue_at_sale_price", "daily_inventory_value", "catalog_changes", "variant_lifecycle", "days_of_cover",
         "shared_stock_groups", "stock_ageing", "history_repair", "stock_movements_by_product",
-        "price_period_sales",
+        "price_period_sales", "corrected_sales", "lost_sales", "dashboard_feed", "history_backfill",
+        "stored_series_report",
     )
 }
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import approx, intervals, learning, quality, reports, series
+from shelfwatch.operators import approx, backfill, corrected, intervals, learning, quality, reports, series
 from shelfwatch.schemas import KEY, STAMP
-from shelfwatch.session import scratch_path
+from shelfwatch.session import scratch_path, stored
+from shelfwatch.sources import series_table, versions
 from shelfwatch.sources.tables import read_history
 
 
@@ -268,3 +269,44 @@ def stock_movements_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold during each period of unchanged price."""
     return reports.price_period_sales(read_history(spark, data_dir))
+
+
+def corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and restocked per variant, renames followed and loading errors left out."""
+    return corrected.corrected_sales(read_history(spark, data_dir))
+
+
+def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue probably lost while variants were out of stock."""
+    return corrected.lost_sales(read_history(spark, data_dir))
+
+
+def dashboard_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish one JSON record per product for the sales dashboard, and return the records.
+
+    They become the newest version below ``out``, or without it below a fresh
+    folder in the checkpoint folder.
+    """
+    history = read_history(spark, data_dir)
+    feed = corrected.dashboard_feed(history, stored(corrected.corrected_series(history), "corrected-series"))
+    path = versions.write_version(feed, out or scratch_path(spark, "dashboard-feed"), "json")
+    return spark.read.schema(feed.schema).json(path)
+
+
+def history_backfill(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the history with the columns filled that older snapshots lacked, and return it.
+
+    It becomes the newest version below ``out``, or without it below a fresh
+    folder in the checkpoint folder.
+    """
+    filled = backfill.backfilled_history(read_history(spark, data_dir))
+    path = versions.write_version(filled, out or scratch_path(spark, "filled-history"))
+    return spark.read.schema(filled.schema).parquet(path)
+
+
+def stored_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory report, read from a series table that is bucketed by variant."""
+    path = scratch_path(spark, "variant_series")
+    name, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    series_table.open_series_table(spark, name, path, buckets)
+    return reports.inventory_of_series(series_table.append_snapshots(read_history(spark, data_dir), name, buckets))

@@ -4,11 +4,13 @@ They read the same tables, registered as views under their table names, and
 serve as independent checks of the Spark plans.  A file whose text starts
 with a comma continues the common table expressions of
 ``collapsed_series.sql`` (key-complete rows, the collapsed series, stock
-movements, daily closes and daily sales).
+movements, daily closes and daily sales).  ``<<name>>`` stands for the whole
+statement of another job.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 SERIES_PREFIX = "collapsed_series"
@@ -25,7 +27,7 @@ def _body(text: str) -> str:
 
 def statement(name: str) -> str:
     """The complete DuckDB statement for job ``name``."""
-    body = _body(_read(name))
+    body = re.sub(r"<<(\w+)>>", lambda other: statement(other[1]), _body(_read(name)))
     if body.startswith(","):
         return _body(_read(SERIES_PREFIX)) + "\n" + body
     return body
