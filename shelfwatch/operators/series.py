@@ -2,10 +2,11 @@
 
 Physical shape of every job built from these pieces:
 
-1. ``collapse_snapshot`` is a ``groupBy(key, stamp)``.  Spark aggregates
-   partially on the map side first, so a variant listed on many cards (its
-   rows repeated many times per snapshot) is merged before the shuffle and
-   cannot pile up in one task.
+1. ``collapse_snapshot`` spreads the rows by product and stamp and merges them
+   where they arrive.  A product's rows stay together and compress well.  Hardly any rows share key and stamp, so aggregating before the
+   shuffle would only sort whole files: Parquet packs millions of rows into
+   one scan task.  One variant's listings in one snapshot are at most
+   a few per listing page and meet in one task.
 2. ``by_variant`` hash-partitions the collapsed rows by the variant key once.
    Every later window (``partitionBy(key)``) and every aggregation keyed by the
    variant plus something else (day, weekday, month) is then satisfied by that
@@ -40,6 +41,9 @@ ATTRIBUTE_COLUMNS = (
     "Variant_Available",
 )
 
+# All that a collapsed series is made from.
+LISTING_COLUMNS = (*KEY, STAMP, ORDER, "Variant_Qty", *ATTRIBUTE_COLUMNS)
+
 
 def key_complete(history: DataFrame) -> DataFrame:
     """Rows that identify a variant at a point in time.
@@ -55,6 +59,16 @@ def key_complete(history: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash-partition by ``columns`` into as many partitions as the session shuffles to.
+
+    The number is given outright because adaptive execution merges partitions by
+    their compressed size.  Series compress so well that a merged partition of
+    modest size holds millions of rows, all of which the next step sorts in memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def listing_order(history: DataFrame) -> Column:
     """Order of a snapshot's rows: by ``row_seq``; of several files the greater path is later."""
     return F.struct(ORDER, SOURCE) if SOURCE in history.columns else F.col(ORDER)
@@ -77,12 +91,12 @@ def collapse_snapshot(
     ]
     aggs += [last_non_null(c, listing_order(history)).alias(c) for c in (*attributes, *extra)]
     aggs.append(F.count(F.lit(1)).alias("n_rows"))
-    return key_complete(history).groupBy(*KEY, STAMP).agg(*aggs)
+    return spread(key_complete(history), "Product_ID", STAMP).groupBy(*KEY, STAMP).agg(*aggs)
 
 
 def by_variant(df: DataFrame) -> DataFrame:
     """Hash-partition by the variant key so later windows and groupings reuse it."""
-    return df.repartition(*KEY)
+    return spread(df, *KEY)
 
 
 def variant_window() -> Window:

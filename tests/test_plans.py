@@ -52,6 +52,21 @@ def test_core_reports_scan_once_and_shuffle_twice(spark, sf001, name):
     assert count(text, "Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("name", ["collapse_snapshot", "daily_close", "inventory_changes", "latest_attributes"])
+def test_scan_tasks_hold_no_rows_in_memory(spark, sf001, name):
+    """Between the scan of the listings and the first shuffle nothing is sorted or aggregated."""
+    text = plan_text(getattr(history_reports, name)(spark, sf001))
+    scan_stage = text[text.rindex("Exchange") :]
+    assert "FileScan parquet" in scan_stage
+    assert "Sort" not in scan_stage and "Aggregate" not in scan_stage
+
+
+@pytest.mark.parametrize("name", ["daily_close", "sales_by_period", "variant_attribute_history"])
+def test_series_partitions_are_not_merged(spark, sf001, name):
+    text = plan_text(getattr(history_reports, name)(spark, sf001))
+    assert count(text, "REPARTITION_BY_NUM") == 2 and "REPARTITION_BY_COL" not in text
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     text = plan_text(history_reports.inventory_changes(spark, sf001))
     scan = [ln for ln in text.splitlines() if "FileScan parquet" in ln][0]
