@@ -153,7 +153,9 @@ def sales_by_period(history: DataFrame) -> DataFrame:
 
     One pass after the variant exchange: the latest attributes are a window
     over the variant's daily closes, and both period types come from one
-    aggregation, so the history is scanned once and shuffled twice.
+    aggregation, so the history is scanned once and shuffled twice.  Attributes
+    are the same in all rows of a variant and part of the grouping, so only sums
+    are kept for each period and the rows aren't sorted for it.
     """
     return periods_of_series(series.by_variant(series.collapse_snapshot(history)))
 
@@ -172,11 +174,8 @@ def periods_of_series(collapsed: DataFrame) -> DataFrame:
     )
     totals = (
         sales.select(*KEY, *PERIOD_ATTRIBUTES, "qty_sold", periods.alias("p"))
-        .groupBy(*KEY, "p.Type", "p.Time_Dimension")
-        .agg(
-            F.sum("qty_sold").cast("long").alias("qty_sold_total"),
-            *[F.any_value(c).alias(c) for c in PERIOD_ATTRIBUTES],
-        )
+        .groupBy(*KEY, *PERIOD_ATTRIBUTES, "p.Type", "p.Time_Dimension")
+        .agg(F.sum("qty_sold").cast("long").alias("qty_sold_total"))
     )
     return totals.select(
         variant_key("Product_ID", "Variant_Title").alias("Product_Variant_ID"),

@@ -67,6 +67,11 @@ def test_series_partitions_are_not_merged(spark, sf001, name):
     assert count(text, "REPARTITION_BY_NUM") == 2 and "REPARTITION_BY_COL" not in text
 
 
+def test_periods_are_summed_without_sorting(spark, sf001):
+    top = plan_text(history_reports.sales_by_period(spark, sf001)).split("Generate")[0]
+    assert "HashAggregate" in top and "Sort" not in top
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     text = plan_text(history_reports.inventory_changes(spark, sf001))
     scan = [ln for ln in text.splitlines() if "FileScan parquet" in ln][0]
