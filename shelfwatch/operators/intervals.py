@@ -141,21 +141,14 @@ def attribute_intervals(collapsed: DataFrame, columns=SCD_COLUMNS) -> DataFrame:
     for c in columns:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
     first = F.lag(STAMP).over(w).isNull()
-    flagged = collapsed.withColumn("starts", (first | changed).cast("int"))
-    numbered = flagged.withColumn(
-        "interval_id", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    intervals = numbered.groupBy(*KEY, "interval_id").agg(
-        F.min(STAMP).alias("valid_from"),
-        *[F.max_by(c, STAMP).alias(c) for c in columns],
-    )
-    wi = Window.partitionBy(*KEY).orderBy("valid_from")
-    nxt = F.lead("valid_from").over(wi)
-    return intervals.select(
+    # All snapshots of an interval have the attributes of the first.
+    starts = collapsed.withColumn("starts", first | changed).where("starts")
+    end = F.lead(STAMP).over(w)
+    return starts.select(
         *KEY,
-        "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col(STAMP).alias("valid_from"),
+        end.alias("valid_to"),
+        end.isNull().alias("is_current"),
         *columns,
     )
 
@@ -196,13 +189,13 @@ def merged_intervals(
             .unionByName(changed.withColumn("changed", F.lit(True)))
             .groupBy(*spot).agg(F.max("changed").alias("changed"))
         )
-        following = marked.repartition(*KEY).withColumn("after", F.lag("changed").over(series.variant_window()))
+        following = series.by_variant(marked).withColumn("after", F.lag("changed").over(series.variant_window()))
         events = events.unionByName(
             following.where("after and not changed").select(*spot, none.alias("old"), none.alias("new"), F.lit(False).alias("changed"))
         )
     w = series.variant_window()
     known = (
-        events.repartition(*KEY).groupBy(*spot)
+        series.by_variant(events).groupBy(*spot)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"), F.max("changed").alias("changed"))
         .withColumn("before", F.last("old", ignorenulls=True).over(w))
         .withColumn("now", F.when(F.col("changed"), F.col("new")).otherwise(F.col("before")))

@@ -72,6 +72,11 @@ def test_periods_are_summed_without_sorting(spark, sf001):
     assert "HashAggregate" in top and "Sort" not in top
 
 
+def test_attribute_intervals_need_no_second_aggregation(spark, sf001):
+    top = plan_text(history_reports.variant_attribute_history(spark, sf001)).split("Exchange")[0]
+    assert "Window" in top and "Aggregate" not in top and count(top, "Sort ") == 1
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     text = plan_text(history_reports.inventory_changes(spark, sf001))
     scan = [ln for ln in text.splitlines() if "FileScan parquet" in ln][0]
