@@ -211,15 +211,18 @@ def merged_intervals(
 
 def variant_lifecycle(history: DataFrame) -> DataFrame:
     """First and last sighting, snapshot and day counts, and presence in the latest run."""
-    collapsed = series.collapse_snapshot(history, attributes=())
+    collapsed = series.by_variant(series.collapse_snapshot(history, attributes=()))
     latest = history.agg(F.max(STAMP)).scalar()
+    days = collapsed.groupBy(*KEY, F.to_date(STAMP).alias("day")).agg(
+        F.min(STAMP).alias("first_seen"), F.max(STAMP).alias("last_seen"), F.count(F.lit(1)).alias("n_snapshots")
+    )
     return (
-        collapsed.groupBy(*KEY)
+        days.groupBy(*KEY)
         .agg(
-            F.min(STAMP).alias("first_seen"),
-            F.max(STAMP).alias("last_seen"),
-            F.count(F.lit(1)).alias("n_snapshots"),
-            F.count_distinct(F.to_date(STAMP)).alias("n_days"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_snapshots").alias("n_snapshots"),
+            F.count(F.lit(1)).alias("n_days"),
         )
         .withColumn("in_latest", F.coalesce(F.col("last_seen") == latest, F.lit(False)))
     )

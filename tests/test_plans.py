@@ -61,7 +61,7 @@ def test_scan_tasks_hold_no_rows_in_memory(spark, sf001, name):
     assert "Sort" not in scan_stage and "Aggregate" not in scan_stage
 
 
-@pytest.mark.parametrize("name", ["daily_close", "sales_by_period", "variant_attribute_history"])
+@pytest.mark.parametrize("name", ["daily_close", "sales_by_period", "variant_attribute_history", "variant_lifecycle"])
 def test_series_partitions_are_not_merged(spark, sf001, name):
     text = plan_text(getattr(history_reports, name)(spark, sf001))
     assert count(text, "REPARTITION_BY_NUM") == 2 and "REPARTITION_BY_COL" not in text
