@@ -47,11 +47,12 @@ def repaired_history(history: DataFrame) -> DataFrame:
     """One of each row that was loaded several times, with how often it was (``copies``).
 
     Rows of a stamp with equal ``row_seq`` are copies of one loaded row.  Other
-    equal rows are separate listings and stay.
+    equal rows are separate listings and stay.  The rows of a snapshot move
+    together, in the order of its file, which keeps the shuffle small.
     """
     place = (STAMP, ORDER)
     others = F.struct(*(c for c in history.columns if c not in (*place, "copies")))
-    loaded = history.groupBy(*place).agg(F.any_value(others).alias("row"), F.count(F.lit(1)).alias("copies"))
+    loaded = series.spread(history, STAMP).groupBy(*place).agg(F.any_value(others).alias("row"), F.count(F.lit(1)).alias("copies"))
     return loaded.select("row.*", *place, "copies")
 
 
@@ -62,7 +63,8 @@ def distorted_variants(repaired: DataFrame) -> DataFrame:
     """
     qty = F.coalesce(F.sum("Variant_Qty"), F.lit(0)).cast("long")
     as_stored = F.coalesce(F.sum(F.col("Variant_Qty") * F.col("copies")), F.lit(0)).cast("long")
-    collapsed = series.key_complete(repaired).groupBy(*KEY, STAMP).agg(as_stored.alias("old"), qty.alias("new"))
+    listed = series.spread(series.key_complete(repaired), "Product_ID", STAMP)
+    collapsed = listed.groupBy(*KEY, STAMP).agg(as_stored.alias("old"), qty.alias("new"))
     by_stamp = series.variant_window()
     moves = series.by_variant(collapsed).select(
         *KEY, STAMP, "old", "new", *((F.col(c) - F.lag(c).over(by_stamp)).alias(f"{c}_change") for c in ("old", "new"))

@@ -7,6 +7,7 @@ from fixtures import SERIES_ROWS, history_row, series_history, ts
 
 from shelfwatch.operators import intervals, quality, reports, series
 from shelfwatch.schemas import HISTORY_SCHEMA
+from shelfwatch.sources.tables import read_history
 
 ONE, TWO, THREE, FOUR = 10000001, 10000002, 10000003, 10000004
 #: The eight runs of the hand-built series, by number from 1.
@@ -149,3 +150,8 @@ def test_renamed_variants_lead_to_their_first_title(spark):
     assert rows(intervals.variant_rename_links(hist)) == {
         (1, "A", "A", 1), (1, "B", "A", 2), (1, "C", "A", 3), (2, "X", "X", 1), (2, "Y", "Y", 1), (2, "Z", "Z", 1)
     }
+
+
+def test_repair_moves_whole_snapshots(spark, sf001):
+    plan = quality.repaired_history(read_history(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(Snapshot_Timestamp") == 1 and plan.count("Exchange") == 1
