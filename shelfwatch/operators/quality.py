@@ -88,11 +88,8 @@ def distorted_variants(repaired: DataFrame) -> DataFrame:
 
 def duplicate_listings(history: DataFrame) -> DataFrame:
     """Products whose variants appear more than once in the same run."""
-    per_title = (
-        history.where(_key_complete())
-        .groupBy(STAMP, *KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    rows = series.spread(history.where(_key_complete()), STAMP, "Product_ID")
+    per_title = rows.groupBy(STAMP, *KEY).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_title.groupBy(STAMP, "Product_ID")
         .agg(F.max("n").alias("copies"), F.sum("n").cast("long").alias("n_rows"))

@@ -52,7 +52,7 @@ def test_core_reports_scan_once_and_shuffle_twice(spark, sf001, name):
     assert count(text, "Exchange hashpartitioning") == 2
 
 
-@pytest.mark.parametrize("name", ["collapse_snapshot", "daily_close", "inventory_changes", "latest_attributes"])
+@pytest.mark.parametrize("name", ["collapse_snapshot", "daily_close", "inventory_changes", "latest_attributes", "duplicate_listings"])
 def test_scan_tasks_hold_no_rows_in_memory(spark, sf001, name):
     """Between the scan of the listings and the first shuffle nothing is sorted or aggregated."""
     text = plan_text(getattr(history_reports, name)(spark, sf001))
