@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import series
 from shelfwatch.schemas import KEY, STAMP
+from shelfwatch.session import stored
 
 # ---------------------------------------------------------------- demand
 
@@ -134,13 +135,14 @@ def restock_prediction(history: DataFrame, horizon: int = 7, active_days: int =
 
     Training rows are all variant-days whose next ``horizon`` days lie inside
     the history; the model is Spark ML's distributed logistic regression.
+    Each of its iterations reads the training rows, so the features are stored first.
     Returns the predictions and the fitted pipeline.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = restock_features(history, horizon)
+    feats = stored(restock_features(history, horizon), "restock-features")
     last_date = history.agg(F.max(F.to_date(STAMP))).scalar()
     train = feats.where(F.col("day") <= F.date_sub(last_date, horizon))
     pipeline = Pipeline(

@@ -55,3 +55,9 @@ def test_anomaly_detector_finds_injected_spike(spark, sf001):
     flagged = learning.stock_anomalies(spiked).where("is_anomaly")
     hit = flagged.where(key & (F.col("Snapshot_Timestamp") == F.lit(target))).count()
     assert hit == 1
+
+
+def test_restock_features_are_computed_once(spark, sf001):
+    predictions, _ = learning.restock_prediction(read_history(spark, sf001))
+    files = predictions.inputFiles()
+    assert files and any("restock-features" in file for file in files)
