@@ -190,7 +190,7 @@ class InventoryState:
         if rows.isEmpty() and (forced is None or forced.isEmpty()):
             return
         if self.rows_source is None:
-            staged = rows.select(*HISTORY_SCHEMA.fieldNames()).withColumn(BUCKET, self.bucket())
+            staged = rows.select(*series.LISTING_COLUMNS).withColumn(BUCKET, self.bucket())
             _overwrite(staged.withColumn(BATCH, F.lit(batch_id).cast("long")), [BUCKET, BATCH], self.rows_path)
 
         points = series.collapse_snapshot(rows).checkpoint(eager=True)

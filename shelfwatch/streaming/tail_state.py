@@ -11,7 +11,8 @@ collapsed points of the last ``keep_units`` observed units (days or stamps).
   rows from the first new unit on are kept.  Work is proportional to the
   batch, not to the history.
 * A late or repeated snapshot sends the variant to a rebuild from all of its
-  stored rows (rows are stored per key bucket and batch).
+  stored rows (rows are stored per key bucket and batch, with the columns a
+  collapsed series is made from).
 
 Results are stored partitioned by date, so a batch rewrites only the dates
 it touches; every affected date gets a placeholder row so a date whose last
@@ -144,7 +145,7 @@ class TailState:
         rows = series.key_complete(batch.select(*HISTORY_SCHEMA.fieldNames()))
         if rows.isEmpty():
             return
-        staged = rows.withColumn(BUCKET, self.bucket())
+        staged = rows.select(*series.LISTING_COLUMNS).withColumn(BUCKET, self.bucket())
         _overwrite(staged.withColumn(BATCH, F.lit(batch_id).cast("long")), [BUCKET, BATCH], self.rows_path)
 
         points = series.collapse_snapshot(rows).checkpoint(eager=True)

@@ -120,3 +120,11 @@ def test_tail_state_fast_and_rebuild_paths(spark, sf0001, scratch):
     assert spark_rows(daily.result()) == spark_rows(history_reports.daily_sales(spark, sf0001))
     assert spark_rows(alerts.result()) == spark_rows(jobs.stockout_alerts(hist))
     assert daily.changes().where("batch_id = 2").count() > 0
+
+
+@pytest.mark.parametrize("keeper", [jobs.stockout_alerts_keeper, jobs.InventoryState])
+def test_streams_store_only_series_columns(spark, sf0001, scratch, keeper):
+    state = keeper(spark, f"{scratch}/{keeper.__name__}")
+    state.handle_batch(history_reports.read_history(spark, sf0001), 0)
+    stored = spark.read.parquet(state.rows_path).columns
+    assert "Variant_Qty" in stored and not {"Product_Page", "Tags_List", "Published_At"} & set(stored)
