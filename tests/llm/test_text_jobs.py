@@ -136,7 +136,7 @@ def test_repeated_passages_match_shared_word_runs(spark, sf001):
     expected = {doc_id for found in runs.values() if len(found) > 1 for doc_id in found}
     rows = jobs.repeated_passages(spark, sf001).collect()
     found = {r.doc_id for r in rows} | {r.other_id for r in rows}
-    assert len(expected & found) >= 0.98 * len(expected)
+    assert expected <= found
     assert all(r.last_word - r.first_word >= 49 and r.similarity >= 0.8 for r in rows)
 
 
@@ -165,6 +165,19 @@ def test_passages_of_odd_rows(make_docs):
     assert passages.repeated_passages(make_docs([])).count() == 0
 
 
+def test_scattered_words_do_not_hide_a_passage(make_docs):
+    # Made-up texts: in each trio the first holds the pieces of a passage apart, the others the passage itself, once and twice.
+    rows, filler = [], iter(words(9, 60_000))
+    fill = lambda n: [next(filler) for _ in range(n)]
+    for k in range(20):
+        passage = words(100 + k, 60)
+        apart = [w for i in range(56) for w in (*fill(12), *passage[i : i + 5])]
+        one, two = fill(40) + passage + fill(40), passage + fill(90) + passage
+        rows += [(3 * k + i, " ".join(text)) for i, text in enumerate((apart, one, two))]
+    found = {(r.doc_id, r.other_id, r.first_word, r.last_word) for r in passages.repeated_passages(make_docs(rows)).collect()}
+    assert found == {(3 * k + 2, 3 * k + 1, start, start + 59) for k in range(20) for start in (0, 150)}
+
+
 def test_later_line_runs_are_deleted(make_docs):
     rows = [(1, "a a\nb\nc c\n\nd"), (2, "x\nb\nc c\nd\ny"), (3, "b\nz"), (4, None), (5, ""), (6, "q\nr"), (6, "q\nr")]
     found = line_runs.drop_repeated_lines(make_docs(rows).withColumn("gone", F.lit(1))).collect()
