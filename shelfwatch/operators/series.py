@@ -44,6 +44,9 @@ ATTRIBUTE_COLUMNS = (
 # All that a collapsed series is made from.
 LISTING_COLUMNS = (*KEY, STAMP, ORDER, "Variant_Qty", *ATTRIBUTE_COLUMNS)
 
+# Stored history for one partition: a few hundred thousand listings, as they compress well.
+PARTITION_BYTES = 2 << 20
+
 
 def key_complete(history: DataFrame) -> DataFrame:
     """Rows that identify a variant at a point in time.
@@ -59,14 +62,28 @@ def key_complete(history: DataFrame) -> DataFrame:
     )
 
 
+def partition_count(df: DataFrame) -> int:
+    """Partitions to work on ``df`` in: the session's number, or more if its input is large.
+
+    Each gets ``PARTITION_BYTES`` of stored input, so what one task holds in
+    memory does not grow with the history.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = [leaves.apply(i) for i in range(leaves.size())]
+    # Only stored files have a known size; for other inputs Spark may name any number.
+    known = sum(int(leaf.stats().sizeInBytes()) for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, known // PARTITION_BYTES)
+
+
 def spread(df: DataFrame, *columns: str) -> DataFrame:
-    """Hash-partition by ``columns`` into as many partitions as the session shuffles to.
+    """Hash-partition by ``columns`` into ``partition_count`` partitions.
 
     The number is given outright because adaptive execution merges partitions by
     their compressed size.  Series compress so well that a merged partition of
     modest size holds millions of rows, all of which the next step sorts in memory.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return df.repartition(partition_count(df), *columns)
 
 
 def listing_order(history: DataFrame) -> Column:

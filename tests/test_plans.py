@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfwatch.operators import series
 from shelfwatch.plans import crawl, history_build, history_reports
 
 
@@ -96,3 +97,17 @@ def test_page_text_crosses_no_shuffle(spark, sf001, name):
     parts = [part.strip() for part in execution.explainString(mode).split("\n\n")]
     exchanges = [part for part in parts if part.startswith("(") and "Exchange" in part.splitlines()[0]]
     assert exchanges and not any("html#" in part for part in exchanges)
+
+
+def test_series_partitions_grow_with_the_stored_history(spark, scratch, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "id % 500 AS Product_ID", "'a' AS Variant_Title", "id AS row_seq", "id % 7 AS Variant_Qty",
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(CAST(id DIV 500 AS INT)) AS Snapshot_Timestamp",
+    )
+    rows.coalesce(1).write.parquet(f"{scratch}/history")
+    history = spark.read.parquet(f"{scratch}/history")
+    assert series.partition_count(history) == series.partition_count(rows.localCheckpoint()) == 8
+    monkeypatch.setattr(series, "PARTITION_BYTES", 2_000)
+    collapsed = series.by_variant(series.collapse_snapshot(history, attributes=()))
+    assert collapsed.rdd.getNumPartitions() == series.partition_count(history) > 16
+    assert collapsed.count() == 20_000
