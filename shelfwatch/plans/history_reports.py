@@ -306,7 +306,7 @@ def history_backfill(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def stored_series_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory report, read from a series table that is bucketed by variant."""
-    path = scratch_path(spark, "variant_series")
-    name, buckets = path.rsplit("/", 1)[1].replace("-", "_"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, history = scratch_path(spark, "variant_series"), read_history(spark, data_dir)
+    name, buckets = path.rsplit("/", 1)[1].replace("-", "_"), series.partition_count(history)
     series_table.open_series_table(spark, name, path, buckets)
-    return reports.inventory_of_series(series_table.append_snapshots(read_history(spark, data_dir), name, buckets))
+    return reports.inventory_of_series(series_table.append_snapshots(history, name, buckets))
