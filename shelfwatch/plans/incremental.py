@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from shelfwatch.operators import intervals, series
 from shelfwatch.plans.history_build import as_history_rows
 from shelfwatch.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, KEY, STAMP, STORED_SCHEMA
-from shelfwatch.session import checkpoint_root
+from shelfwatch.session import checkpoint_root, stored
 from shelfwatch.sources import sinks
 from shelfwatch.sources import snapshot_files as sf
 
@@ -100,7 +100,9 @@ class HistoryStore:
         base = self.base if self.base is not None else self.spark.createDataFrame([], HISTORY_SCHEMA)
         if _exists(self.spark, self.history_path):
             own = sinks.read_history_table(self.spark, self.history_path, STORED_SCHEMA)
-            base = base.join(own.select(STAMP).distinct(), STAMP, "left_anti").select(*HISTORY_COLUMNS)
+            # A few runs a day: the stamps are few, and the base history stays where it is.
+            newer = F.broadcast(own.select(STAMP).distinct())
+            base = base.join(newer, STAMP, "left_anti").select(*HISTORY_COLUMNS)
             own = own.where(F.col("row_seq").isNotNull())
         else:
             own = self.spark.createDataFrame([], STORED_SCHEMA)
@@ -185,13 +187,13 @@ class HistoryStore:
         if todo.isEmpty():
             return None
         stamps = todo.select(STAMP).distinct()
-        used = sf.used_files(landed, self.prefix)
         # The files of the touched runs are parsed once; every later step
         # reads the stored result.
-        rebuild = used.join(stamps, STAMP, "left_semi").drop(STAMP).checkpoint(eager=True)
-        new_rows = as_history_rows(sf.build_history(rebuild, self.prefix)).checkpoint(eager=True)
-        malformed = sf.malformed_records(rebuild, self.prefix)
-        files = rebuild.select("file_path").distinct()
+        records = stored(sf.typed_records(sf.parsed_records(landed, self.prefix, stamps)), "landed-records")
+        new_rows = as_history_rows(sf.history_of_records(records))
+        decided = sf.snapshot_discovery(landed, self.prefix).where(F.col("accepted") & ~F.col("superseded"))
+        files = decided.join(stamps, STAMP, "left_semi").select("file_path").distinct()
+        malformed = sf.malformed_of_records(records)
         sinks.write_quarantine(malformed.unionByName(files, allowMissingColumns=True), self.quarantine_path)
         replaced = self.replace_runs(new_rows, stamps, batch_id, follower)
         self.log(todo, batch_id)

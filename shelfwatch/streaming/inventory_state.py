@@ -22,7 +22,7 @@ replaying a batch after a restart gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,8 @@ from shelfwatch.session import checkpoint_root
 BUCKET = "key_bucket"
 BATCH = "batch_id"
 LIVE = "_live"
+# Rows that one task sorts into the files of their buckets.
+ROWS_PER_FILE = 250_000
 LATEST = ("Variant_Price", "Product_Handle", "Product_Title_HE")
 
 STATE_SCHEMA = T.StructType(
@@ -66,6 +68,21 @@ def _overwrite(df: DataFrame, cols, path: str) -> None:
     out.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(*cols).parquet(path)
 
 
+def store_batch(rows: DataFrame, bucket: Column, batch_id: int, path: str) -> DataFrame:
+    """Store the listings of a batch by key bucket and return them as stored.
+
+    The size of stored rows is known, that of rows from a stream isn't: what
+    follows can be dealt out by it.  Each task writes a limited number of rows.
+    """
+    listings = rows.select(*series.LISTING_COLUMNS)
+    parts = -(-listings.count() // ROWS_PER_FILE)
+    staged = listings.withColumn(BUCKET, bucket).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    share = F.pmod(F.hash("Product_ID", STAMP), F.lit(-(-parts // 32)))
+    dealt = staged.repartition(max(parts, 8), BUCKET, share)
+    dealt.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(BUCKET, BATCH).parquet(path)
+    return rows.sparkSession.read.schema(HISTORY_SCHEMA).parquet(f"{path}/{BUCKET}=*/{BATCH}={batch_id}")
+
+
 def state_from_points(points: DataFrame) -> DataFrame:
     """Full state of each variant from its collapsed points (the rebuild path)."""
     moves = series.stock_movements(series.by_variant(points))
@@ -86,47 +103,36 @@ def state_from_points(points: DataFrame) -> DataFrame:
 
 
 def advance_state(old: DataFrame, points: DataFrame) -> DataFrame:
-    """Fold snapshots that all lie after each variant's last stamp into its state.
+    """Fold collapsed snapshots into the variants' states ``old`` in one pass.
 
-    ``old`` holds the previous state of these variants (none for new ones).
+    Variants without new snapshots keep their state.  ``late`` marks those whose
+    new snapshots don't all lie after their last stamp: they need a rebuild.
     """
-    seed = old.select(*KEY, F.col("last_stamp").alias(STAMP), F.col("last_qty").alias("Variant_Qty"), F.lit(True).alias("_seed"))
-    fresh = points.select(*KEY, STAMP, "Variant_Qty", F.lit(False).alias("_seed"))
-    w = Window.partitionBy(*KEY).orderBy(STAMP)
-    chained = seed.unionByName(fresh).withColumn("_change", F.col("Variant_Qty") - F.lag("Variant_Qty").over(w))
-    deltas = (
-        chained.where(~F.col("_seed"))
-        .groupBy(*KEY)
-        .agg(
-            F.sum(units_sold("_change")).cast("long").alias("d_sold"),
-            F.sum(units_added("_change")).cast("long").alias("d_added"),
-            F.max(STAMP).alias("n_last_stamp"),
-            F.max_by("Variant_Qty", STAMP).alias("n_last_qty"),
-        )
+    seen_at = [f"{c}_at" for c in LATEST]
+    seed = old.select(
+        *KEY, F.col("last_stamp").alias(STAMP), F.col("last_qty").alias("Variant_Qty"),
+        "Total_Sales", "Total_Added", *LATEST, *seen_at, F.lit(True).alias("seed"),
     )
-    latest = points.groupBy(*KEY).agg(
+    none = F.lit(None).cast("long")
+    fresh = points.select(
+        *KEY, STAMP, "Variant_Qty", none.alias("Total_Sales"), none.alias("Total_Added"),
+        *LATEST, *[F.col(STAMP).alias(at) for at in seen_at], F.lit(False).alias("seed"),
+    )
+    change = F.col("Variant_Qty") - F.lag("Variant_Qty").over(series.variant_window())
+    chained = series.by_variant(seed.unionByName(fresh)).withColumn("change", F.when(~F.col("seed"), change))
+    last_before, first_new = F.max(F.when(F.col("seed"), F.col(STAMP))), F.min(F.when(~F.col("seed"), F.col(STAMP)))
+    return chained.groupBy(*KEY).agg(
+        F.max(STAMP).alias("last_stamp"),
+        F.max_by("Variant_Qty", STAMP).alias("last_qty"),
+        F.sum(F.coalesce("Total_Sales", units_sold("change"))).alias("Total_Sales"),
+        F.sum(F.coalesce("Total_Added", units_added("change"))).alias("Total_Added"),
         *[
             expr
-            for c in LATEST
-            for expr in (
-                last_non_null(c, STAMP).alias(f"n_{c}"),
-                F.max(F.when(F.col(c).isNotNull(), F.col(STAMP))).alias(f"n_{c}_at"),
-            )
-        ]
+            for c, at in zip(LATEST, seen_at)
+            for expr in (last_non_null(c, at).alias(c), F.max(F.when(F.col(c).isNotNull(), F.col(at))).alias(at))
+        ],
+        F.coalesce(first_new <= last_before, F.lit(False)).alias("late"),
     )
-    joined = deltas.join(latest, list(KEY), "inner").join(old, list(KEY), "left")
-    out = [
-        *KEY,
-        F.col("n_last_stamp").alias("last_stamp"),
-        F.col("n_last_qty").alias("last_qty"),
-        (F.coalesce(F.col("Total_Sales"), F.lit(0)) + F.col("d_sold")).alias("Total_Sales"),
-        (F.coalesce(F.col("Total_Added"), F.lit(0)) + F.col("d_added")).alias("Total_Added"),
-    ]
-    for c in LATEST:
-        newer = F.col(f"n_{c}_at").isNotNull()
-        out.append(F.when(newer, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c))
-        out.append(F.when(newer, F.col(f"n_{c}_at")).otherwise(F.col(f"{c}_at")).alias(f"{c}_at"))
-    return joined.select(*out).select(*STATE_COLUMNS)
 
 
 def report_from_state(state: DataFrame) -> DataFrame:
@@ -190,47 +196,34 @@ class InventoryState:
         if rows.isEmpty() and (forced is None or forced.isEmpty()):
             return
         if self.rows_source is None:
-            staged = rows.select(*series.LISTING_COLUMNS).withColumn(BUCKET, self.bucket())
-            _overwrite(staged.withColumn(BATCH, F.lit(batch_id).cast("long")), [BUCKET, BATCH], self.rows_path)
-
-        points = series.collapse_snapshot(rows).checkpoint(eager=True)
-        point_keys = points.select(*KEY)
-        if forced is not None:
-            point_keys = point_keys.unionByName(forced)
-        touched = point_keys.distinct().withColumn(BUCKET, self.bucket()).checkpoint(eager=True)
-        buckets = touched.select(BUCKET).distinct()
+            rows = store_batch(rows, self.bucket(), batch_id, self.rows_path)
+
+        keys = rows.select(*KEY) if forced is None else rows.select(*KEY).unionByName(forced)
+        buckets = keys.select(self.bucket().alias(BUCKET)).distinct().checkpoint(eager=True)
         if _exists(self.spark, self.state_path):
-            current = self._state().join(buckets, BUCKET, "left_semi").where(F.col(LIVE)).drop(LIVE, BUCKET)
+            current = self._state().join(F.broadcast(buckets), BUCKET, "left_semi").where(F.col(LIVE)).drop(LIVE, BUCKET)
         else:
             current = self.spark.createDataFrame([], STATE_SCHEMA)
-        old = current.join(touched.drop(BUCKET), list(KEY), "left_semi")
-        kept = current.join(touched.drop(BUCKET), list(KEY), "left_anti")
-
-        # A snapshot at or before the variant's last stamp sends it to the rebuild path.
-        late = (
-            points.join(old.select(*KEY, "last_stamp"), list(KEY), "inner")
-            .where(F.col(STAMP) <= F.col("last_stamp"))
-            .select(*KEY)
-        )
+        folded = advance_state(current, series.collapse_snapshot(rows)).checkpoint(eager=True)
+
+        late = folded.where("late").select(*KEY)
         rebuild_keys = (late.unionByName(forced) if forced is not None else late).distinct().checkpoint(eager=True)
-        in_order = points.join(rebuild_keys, list(KEY), "left_anti")
-        advanced = advance_state(old.join(rebuild_keys, list(KEY), "left_anti"), in_order)
-        if self.rows_source is None:
-            source = self._rows().join(
-                rebuild_keys.withColumn(BUCKET, self.bucket()).select(BUCKET).distinct(), BUCKET, "left_semi"
-            )
-        else:
-            source = self.rows_source()
-        stored = source.join(rebuild_keys, list(KEY), "left_semi")
-        rebuilt = state_from_points(series.collapse_snapshot(stored))
+        states = folded.select(*STATE_COLUMNS)
+        if not rebuild_keys.isEmpty():
+            if self.rows_source is None:
+                affected = rebuild_keys.select(self.bucket().alias(BUCKET)).distinct()
+                source = self._rows().join(F.broadcast(affected), BUCKET, "left_semi")
+            else:
+                source = self.rows_source()
+            stored = series.by_variant(series.key_complete(source)).join(rebuild_keys, list(KEY), "left_semi")
+            rebuilt = state_from_points(series.collapse_snapshot(stored))
+            states = states.join(rebuild_keys, list(KEY), "left_anti").unionByName(rebuilt)
 
         placeholders = buckets.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields], F.lit(False).alias(LIVE), BUCKET
         )
         merged = (
-            advanced.unionByName(rebuilt)
-            .unionByName(kept)
-            .withColumn(LIVE, F.lit(True))
+            states.withColumn(LIVE, F.lit(True))
             .withColumn(BUCKET, self.bucket())
             .unionByName(placeholders)
             .checkpoint(eager=True)

@@ -213,3 +213,12 @@ def test_date_only_instants_are_utc(spark):
 
     df = spark.createDataFrame([("2025-06-02",)], "v string")
     assert df.select(F.unix_timestamp(parse_instant("v"))).first()[0] == 1748822400
+
+
+def test_texts_of_landed_files_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(sf, "TEXT_BYTES", 1_000)
+    rows = spark.range(10).selectExpr(
+        "concat('landing/catalog_2025-01-0', id, '_09-00.csv') AS file_path",
+        "timestamp_ntz'2025-02-01 00:00:00' AS landed_at", "repeat('a,b\n', 2000) AS file_text",
+    )
+    assert sf.used_files(rows).rdd.getNumPartitions() == 20
