@@ -44,8 +44,8 @@ ATTRIBUTE_COLUMNS = (
 # All that a collapsed series is made from.
 LISTING_COLUMNS = (*KEY, STAMP, ORDER, "Variant_Qty", *ATTRIBUTE_COLUMNS)
 
-# Stored history for one partition: a few hundred thousand listings, as they compress well.
-PARTITION_BYTES = 2 << 20
+# Stored history for one partition: up to a few hundred thousand listings, which take one to ten bytes each.
+PARTITION_BYTES = 1 << 19
 
 
 def key_complete(history: DataFrame) -> DataFrame:
