@@ -218,7 +218,7 @@ def test_date_only_instants_are_utc(spark):
 def test_texts_of_landed_files_are_dealt_out(spark, monkeypatch):
     monkeypatch.setattr(sf, "TEXT_BYTES", 1_000)
     rows = spark.range(10).selectExpr(
-        "concat('landing/catalog_2025-01-0', id, '_09-00.csv') AS file_path",
-        "timestamp_ntz'2025-02-01 00:00:00' AS landed_at", "repeat('a,b\n', 2000) AS file_text",
-    )
+        "concat('landing/catalog_2025-01-1', id, '_09-00.csv') AS file_path",
+        "timestamp_ntz'2025-02-01 00:00:00' AS landed_at", "repeat('a,b;', 2000) AS file_text",
+    ).localCheckpoint()
     assert sf.used_files(rows).rdd.getNumPartitions() == 20
