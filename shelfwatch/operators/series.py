@@ -47,6 +47,13 @@ LISTING_COLUMNS = (*KEY, STAMP, ORDER, "Variant_Qty", *ATTRIBUTE_COLUMNS)
 # Stored history for one partition: up to a few hundred thousand listings, which take one to ten bytes each.
 PARTITION_BYTES = 1 << 19
 
+# A shuffle into at most this many partitions writes rows as they come.  Into more, Spark first
+# gathers all rows of a scan task in memory, which takes far more than the partitions save.
+DIRECT_PARTITIONS = 200
+
+# Stored history from which on a partition is too large to keep to that number.
+LARGE_PARTITION_BYTES = 1 << 24
+
 
 def key_complete(history: DataFrame) -> DataFrame:
     """Rows that identify a variant at a point in time.
@@ -65,15 +72,15 @@ def key_complete(history: DataFrame) -> DataFrame:
 def partition_count(df: DataFrame) -> int:
     """Partitions to work on ``df`` in: the session's number, or more if its input is large.
 
-    Each gets ``PARTITION_BYTES`` of stored input, so what one task holds in
-    memory does not grow with the history.
+    Each gets ``PARTITION_BYTES`` of stored input.  A history that would need more
+    than ``DIRECT_PARTITIONS`` has larger ones instead, up to ``LARGE_PARTITION_BYTES``.
     """
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
     inputs = [leaves.apply(i) for i in range(leaves.size())]
     # Only stored files have a known size; for other inputs Spark may name any number.
     known = sum(int(leaf.stats().sizeInBytes()) for leaf in inputs if leaf.nodeName() == "LogicalRelation")
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(least, known // PARTITION_BYTES)
+    return max(least, min(known // PARTITION_BYTES, DIRECT_PARTITIONS), known // LARGE_PARTITION_BYTES)
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:

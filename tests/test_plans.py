@@ -111,3 +111,11 @@ def test_series_partitions_grow_with_the_stored_history(spark, scratch, monkeypa
     collapsed = series.by_variant(series.collapse_snapshot(history, attributes=()))
     assert collapsed.rdd.getNumPartitions() == series.partition_count(history) > 16
     assert collapsed.count() == 20_000
+
+
+def test_a_large_history_is_dealt_out_without_gathering_whole_scan_tasks(spark, sf0001, monkeypatch):
+    history = history_reports.read_history(spark, sf0001)
+    monkeypatch.setattr(series, "PARTITION_BYTES", 1)
+    assert series.partition_count(history) == series.DIRECT_PARTITIONS
+    monkeypatch.setattr(series, "LARGE_PARTITION_BYTES", 10)
+    assert series.partition_count(history) > series.DIRECT_PARTITIONS
