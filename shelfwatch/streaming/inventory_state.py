@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from shelfwatch.functions.expressions import last_non_null, units_added, units_sold
 from shelfwatch.operators import reports, series
-from shelfwatch.schemas import HISTORY_SCHEMA, KEY, STAMP
+from shelfwatch.schemas import HISTORY_SCHEMA, KEY, ORDER, SOURCE, STAMP
 from shelfwatch.session import checkpoint_root
 
 BUCKET = "key_bucket"
@@ -72,10 +72,10 @@ def store_batch(rows: DataFrame, bucket: Column, batch_id: int, path: str) -> Da
     """Store the listings of a batch by key bucket and return them as stored.
 
     The size of stored rows is known, that of rows from a stream isn't: what
-    follows can be dealt out by it.  Each task writes a limited number of rows.
+    follows can be dealt out by it.  Each task writes a part of the rows.
     """
     listings = rows.select(*series.LISTING_COLUMNS)
-    parts = -(-listings.count() // ROWS_PER_FILE)
+    parts = min(-(-listings.count() // ROWS_PER_FILE), series.DIRECT_PARTITIONS)
     staged = listings.withColumn(BUCKET, bucket).withColumn(BATCH, F.lit(batch_id).cast("long"))
     share = F.pmod(F.hash("Product_ID", STAMP), F.lit(-(-parts // 32)))
     dealt = staged.repartition(max(parts, 8), BUCKET, share)
@@ -102,24 +102,32 @@ def state_from_points(points: DataFrame) -> DataFrame:
     ).select(*STATE_COLUMNS)
 
 
-def advance_state(old: DataFrame, points: DataFrame) -> DataFrame:
-    """Fold collapsed snapshots into the variants' states ``old`` in one pass.
+def advance_state(old: DataFrame, listings: DataFrame) -> DataFrame:
+    """Fold the listings of new snapshots into the variants' states ``old`` in one pass.
 
+    Listings and states are shuffled once, by variant.  A variant's repeated
+    listings in a snapshot are merged there, as ``series.collapse_snapshot`` does.
     Variants without new snapshots keep their state.  ``late`` marks those whose
     new snapshots don't all lie after their last stamp: they need a rebuild.
     """
     seen_at = [f"{c}_at" for c in LATEST]
     seed = old.select(
         *KEY, F.col("last_stamp").alias(STAMP), F.col("last_qty").alias("Variant_Qty"),
-        "Total_Sales", "Total_Added", *LATEST, *seen_at, F.lit(True).alias("seed"),
+        "Total_Sales", "Total_Added", *LATEST, *seen_at, F.lit(0).cast("long").alias(ORDER), F.lit(True).alias("seed"),
     )
-    none = F.lit(None).cast("long")
-    fresh = points.select(
-        *KEY, STAMP, "Variant_Qty", none.alias("Total_Sales"), none.alias("Total_Added"),
-        *LATEST, *[F.col(STAMP).alias(at) for at in seen_at], F.lit(False).alias("seed"),
+    place = [c for c in (ORDER, SOURCE) if c in listings.columns]
+    fresh = listings.select(*KEY, STAMP, "Variant_Qty", *LATEST, *place, F.lit(False).alias("seed"))
+    together = series.by_variant(fresh.unionByName(seed, allowMissingColumns=True))
+    order = series.listing_order(together)
+    points = together.groupBy(*KEY, STAMP, "seed").agg(
+        F.coalesce(F.sum("Variant_Qty"), F.lit(0)).alias("Variant_Qty"),
+        F.max("Total_Sales").alias("Total_Sales"),
+        F.max("Total_Added").alias("Total_Added"),
+        *[last_non_null(c, order).alias(c) for c in LATEST],
+        *[F.coalesce(F.max(at), F.col(STAMP)).alias(at) for at in seen_at],
     )
     change = F.col("Variant_Qty") - F.lag("Variant_Qty").over(series.variant_window())
-    chained = series.by_variant(seed.unionByName(fresh)).withColumn("change", F.when(~F.col("seed"), change))
+    chained = points.withColumn("change", F.when(~F.col("seed"), change))
     last_before, first_new = F.max(F.when(F.col("seed"), F.col(STAMP))), F.min(F.when(~F.col("seed"), F.col(STAMP)))
     return chained.groupBy(*KEY).agg(
         F.max(STAMP).alias("last_stamp"),
@@ -204,7 +212,7 @@ class InventoryState:
             current = self._state().join(F.broadcast(buckets), BUCKET, "left_semi").where(F.col(LIVE)).drop(LIVE, BUCKET)
         else:
             current = self.spark.createDataFrame([], STATE_SCHEMA)
-        folded = advance_state(current, series.collapse_snapshot(rows)).checkpoint(eager=True)
+        folded = advance_state(current, rows).checkpoint(eager=True)
 
         late = folded.where("late").select(*KEY)
         rebuild_keys = (late.unionByName(forced) if forced is not None else late).distinct().checkpoint(eager=True)

@@ -128,3 +128,20 @@ def test_streams_store_only_series_columns(spark, sf0001, scratch, keeper):
     state.handle_batch(history_reports.read_history(spark, sf0001), 0)
     stored = spark.read.parquet(state.rows_path).columns
     assert "Variant_Qty" in stored and not {"Product_Page", "Tags_List", "Published_At"} & set(stored)
+
+
+def test_inventory_state_merges_listings_in_the_shuffle_by_variant(spark):
+    import datetime as dt
+
+    from shelfwatch.schemas import HISTORY_SCHEMA
+    from shelfwatch.streaming.inventory_state import STATE_SCHEMA, advance_state
+
+    day = [dt.datetime(2024, 5, d) for d in (1, 2, 3)]
+    old = spark.createDataFrame([(1, "S", day[0], 10, 4, 2, None, None, "cap", day[0], None, None)], STATE_SCHEMA)
+    listings = [(day[1], 1, 3, "hat"), (day[1], 2, 4, None), (day[2], 1, 9, None)]
+    fields = ("Snapshot_Timestamp", "row_seq", "Variant_Qty", "Product_Handle")
+    rows = [{"Product_ID": 1, "Variant_Title": "S", **dict(zip(fields, listing))} for listing in listings]
+    state = advance_state(old, spark.createDataFrame([tuple(r.get(f) for f in HISTORY_SCHEMA.names) for r in rows], HISTORY_SCHEMA))
+    assert state._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    (row,) = state.collect()
+    assert (row.last_qty, row.Total_Sales, row.Total_Added, row.Product_Handle, row.late) == (9, 7, 4, "hat", False)
