@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 
 from shelfwatch.operators import series
 from shelfwatch.schemas import HISTORY_SCHEMA, KEY, STAMP
-from shelfwatch.session import checkpoint_root
+from shelfwatch.session import checkpoint_root, stored
+from shelfwatch.streaming.inventory_state import store_batch
 
 BUCKET = "key_bucket"
 BATCH = "batch_id"
@@ -136,7 +137,7 @@ class TailState:
     def _last_units(self, points: DataFrame) -> DataFrame:
         """Points of each variant's last ``keep_units`` observed units."""
         u = self.unit(F.col(STAMP))
-        ranked = points.withColumn("_u", u).withColumn(
+        ranked = series.by_variant(points).withColumn("_u", u).withColumn(
             "_rank", F.dense_rank().over(Window.partitionBy(*KEY).orderBy(F.col("_u").desc()))
         )
         return ranked.where(F.col("_rank") <= self.keep_units).drop("_u", "_rank")
@@ -145,10 +146,10 @@ class TailState:
         rows = series.key_complete(batch.select(*HISTORY_SCHEMA.fieldNames()))
         if rows.isEmpty():
             return
-        staged = rows.select(*series.LISTING_COLUMNS).withColumn(BUCKET, self.bucket())
-        _overwrite(staged.withColumn(BATCH, F.lit(batch_id).cast("long")), [BUCKET, BATCH], self.rows_path)
+        rows = store_batch(rows, self.bucket(), batch_id, self.rows_path)
 
-        points = series.collapse_snapshot(rows).checkpoint(eager=True)
+        # Stored, so that their size is known and later steps are dealt out by it.
+        points = stored(_as_rows(series.collapse_snapshot(rows)), "new-points")
         touched = points.select(*KEY).distinct().withColumn(BUCKET, self.bucket()).checkpoint(eager=True)
         buckets = touched.select(BUCKET).distinct()
         keys = touched.drop(BUCKET)
@@ -163,34 +164,30 @@ class TailState:
         rebuild = (
             points.join(last, list(KEY), "inner").where(F.col(STAMP) <= F.col("_last")).select(*KEY).distinct()
         ).checkpoint(eager=True)
-        fast_keys = keys.join(rebuild, list(KEY), "left_anti")
+        in_order = points
+        if not rebuild.isEmpty():
+            anchors = anchors.join(rebuild, list(KEY), "left_anti")
+            in_order = series.by_variant(points).join(rebuild, list(KEY), "left_anti")
 
         # In-order variants: anchor + new rows, results from the first new unit on.
-        first_new = points.join(fast_keys, list(KEY), "left_semi").groupBy(*KEY).agg(
-            F.min(self.unit(F.col(STAMP))).alias("_u0")
-        )
-        fast_input = anchors.join(fast_keys, list(KEY), "left_semi").unionByName(
-            rows.join(fast_keys, list(KEY), "left_semi")
-        )
+        first_new = in_order.groupBy(*KEY).agg(F.min(self.unit(F.col(STAMP))).alias("_u0"))
+        fast_points = anchors.unionByName(in_order)
         fast_results = (
-            self.compute(fast_input)
+            self.compute(fast_points)
             .join(first_new, list(KEY), "inner")
             .where(F.col(self.result_unit) >= F.col("_u0"))
             .drop("_u0")
         )
-        fast_points = anchors.join(fast_keys, list(KEY), "left_semi").unionByName(
-            _as_rows(points.join(fast_keys, list(KEY), "left_semi"))
-        )
 
         # Late or repeated snapshots: rebuild those variants from every stored row.
-        stored = (
+        listings = (
             self._stored_rows()
             .join(rebuild.withColumn(BUCKET, self.bucket()).select(BUCKET).distinct(), BUCKET, "left_semi")
             .join(rebuild, list(KEY), "left_semi")
             .select(*HISTORY_SCHEMA.fieldNames())
         )
-        rebuild_results = self.compute(stored)
-        rebuild_points = _as_rows(series.collapse_snapshot(stored))
+        rebuild_results = self.compute(listings)
+        rebuild_points = _as_rows(series.collapse_snapshot(listings))
 
         fresh = fast_results.unionByName(rebuild_results).select(*self.result_schema.fieldNames()).checkpoint(eager=True)
 

@@ -130,6 +130,18 @@ def test_streams_store_only_series_columns(spark, sf0001, scratch, keeper):
     assert "Variant_Qty" in stored and not {"Product_Page", "Tags_List", "Published_At"} & set(stored)
 
 
+def test_daily_sales_of_a_large_batch_are_worked_out_in_more_partitions(spark, sf0001, scratch, monkeypatch):
+    from shelfwatch.operators import series
+
+    monkeypatch.setattr(series, "PARTITION_BYTES", 2_000)
+    keeper, counts = jobs.daily_sales_keeper(spark, f"{scratch}/daily"), []
+    compute = keeper.compute
+    keeper.compute = lambda rows: counts.append(series.partition_count(rows)) or compute(rows)
+    # Like the rows of a stream, these have no known size.
+    keeper.handle_batch(history_reports.read_history(spark, sf0001).localCheckpoint(), 0)
+    assert counts[0] > 16
+
+
 def test_inventory_state_merges_listings_in_the_shuffle_by_variant(spark):
     import datetime as dt
 
