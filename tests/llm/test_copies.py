@@ -152,5 +152,31 @@ def test_many_edited_copies_are_all_found_with_few_comparisons(make_docs, monkey
     assert sum(compared) < 30 * len(rows)
 
 
+def test_a_heavily_edited_copy_is_not_compared_with_every_lighter_one(make_docs, monkeypatch):
+    # Invented texts: an original, copies that lack a few of its words, and copies edited too much to belong to it.
+    base, draw = words(9, 300), random.Random(9)
+    rows = [(0, " ".join(base))]
+    for copy in range(1, 121):
+        gone = set(draw.sample(range(300), 3))
+        rows.append((copy, " ".join(word for at, word in enumerate(base) if at not in gone)))
+    for copy in range(200, 240):
+        edited = list(base)
+        for at in range(draw.randrange(20), 300, 37):
+            edited[at] = f"new{draw.randrange(10**9)}"
+        rows.append((copy, " ".join(edited)))
+    shingles = {i: np.array([hash(tuple(t.split()[k : k + 5])) for k in range(len(t.split()) - 4)]) for i, t in rows}
+    group = {i: i for i in shingles}
+    for a, b in itertools.combinations(shingles, 2):
+        if group[a] != group[b] and near_copies.aligned_similarity(shingles[a], shingles[b]) >= 0.8:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    compared, possible = [], near_copies._still_possible
+    monkeypatch.setattr(near_copies, "_still_possible", lambda *of: compared.append(possible(*of)) or compared[-1])
+    found = near_copies.near_copies(make_docs(rows)).collect()
+    assert {r.doc_id: r.group_id for r in found} == group
+    assert len(set(group.values())) > 10
+    assert compared[0].count() < len(rows)
+
+
 def test_no_documents_have_no_near_copies(make_docs):
     assert near_copies.near_copies(make_docs([])).count() == 0
